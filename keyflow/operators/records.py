@@ -277,3 +277,29 @@ def map_values(records: DataFrame, fn: Callable[[Column], Column]) -> DataFrame:
     """Apply a Column function to every value; the key stays fixed and the
     function may also read the record's columns (``F.col("topic")``, ...)."""
     return records.select("topic", "partition", "offset", "timestamp", "key", fn(F.col("value")).alias("value"))
+
+
+MISSING_TAG, TAG_NOT_TEXT = "missing_tag", "tag_not_text"
+
+
+def tagged_rows(objects: DataFrame, registry: DataFrame, tag: str = "$type") -> DataFrame:
+    """Split a mixed topic of JSON objects by the type tag each carries.
+
+    ``objects`` has topic, partition, offset and the object text as ``value``;
+    ``registry`` lists the known types in ``type`` (a small catalog, broadcast).
+    A missing tag, a tag that is not text and an unregistered tag are
+    rejected; accepted rows carry their ``id`` member when it is a string."""
+    doc = js.parse("value")
+    parsed = objects.select("topic", "partition", "offset", doc.alias("doc"))
+    t = js.member_type(F.col("doc"), tag)
+    rows = parsed.select(
+        "topic", "partition", "offset",
+        F.when(t == "STRING", F.try_variant_get(F.col("doc"), js.path(tag), "string")).alias("tag"),
+        F.when(t.isNull(), F.lit(MISSING_TAG)).when(t != "STRING", F.lit(TAG_NOT_TEXT)).alias("_err"),
+        js.string_member(F.col("doc"), "id").alias("_id"),
+    )
+    known = F.broadcast(registry.select(F.col("type").alias("tag")).distinct().withColumn("_known", F.lit(True)))
+    joined = rows.join(known, "tag", "left")
+    err = F.coalesce(F.col("_err"), F.when(F.col("_known").isNull(), F.lit(UNKNOWN_TYPE)))
+    return joined.select("topic", "partition", "offset", "tag", err.alias("error"),
+                         F.when(err.isNull(), F.col("_id")).alias("id"))
