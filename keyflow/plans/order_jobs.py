@@ -21,6 +21,29 @@ SELECT storeId, CAST(("timestamp" AT TIME ZONE 'UTC') AS DATE) AS day,
 FROM r GROUP BY 1, 2
 """
 
+PURCHASE_ORDERS_SQL = """
+-- Priced purchase orders, one per distinct record; positions count from 0.
+WITH r AS (SELECT DISTINCT partition, "offset", key, orderId, storeId, userId, lineItems FROM order_records)
+SELECT partition, "offset", key, orderId, storeId, userId,
+  list_transform(lineItems, lambda it, i: {
+    'sku': it.sku, 'quantity': it.quantity,
+    'price': CAST((orderId * 7919 + (i - 1) * 104729 + CAST(it.sku AS BIGINT) * 31) % 10000 AS DOUBLE) / 100.0::DOUBLE,
+    'retailPrice': floor(CAST((orderId * 7919 + (i - 1) * 104729 + CAST(it.sku AS BIGINT) * 31) % 10000 AS DOUBLE)
+                         / 100.0::DOUBLE * 1.10::DOUBLE * 100.0::DOUBLE) / 100.0::DOUBLE}) AS lineItems
+FROM r
+"""
+
+SKU_SALES_TOTALS_SQL = """
+-- Units, distinct orders and retail value per SKU over priced orders.
+WITH r AS (SELECT DISTINCT partition, "offset", orderId, lineItems FROM order_records),
+items AS (SELECT orderId, u.it AS it, u.pos AS pos
+          FROM r, LATERAL (SELECT unnest(lineItems) AS it, generate_subscripts(lineItems, 1) - 1 AS pos) u)
+SELECT it.sku AS sku, CAST(SUM(it.quantity) AS BIGINT) AS units, COUNT(DISTINCT orderId) AS orders,
+       SUM(it.quantity * floor(CAST((orderId * 7919 + pos * 104729 + CAST(it.sku AS BIGINT) * 31) % 10000 AS DOUBLE)
+           / 100.0::DOUBLE * 1.10::DOUBLE * 100.0::DOUBLE) / 100.0::DOUBLE) AS retail_value
+FROM items GROUP BY 1
+"""
+
 ORDER_REKEY_SQL = """
 -- The key rebuilt from the value's orderId and cast to text.
 SELECT partition, "offset", CAST(orderId AS VARCHAR) AS key_orderId, orderId, storeId, userId FROM order_records

@@ -32,7 +32,34 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """One table of a data folder, stored as <base>/<name>.parquet."""
-    return spark.read.parquet(table_path(base, name))
+    return widen(spark.read.parquet(table_path(base, name)))
+
+
+def widen(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when its files give fewer splits than
+    the cluster's parallelism (a few large row groups).  Large tables already
+    have more splits than cores and are left alone, so no shuffle is added
+    there; filters and column pruning still reach the scan below."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
+def configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared folder the cluster names in spark.checkpoint.dir, if any."""
+    sc = spark.sparkContext
+    return sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+
+
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
+    """Use the cluster's checkpoint folder; only where none is configured
+    (local runs, tests) fall back to the given folder."""
+    current = configured_checkpoint_dir(spark)
+    if not current:
+        spark.sparkContext.setCheckpointDir(fallback)
+        current = fallback
+    return current
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -40,12 +67,11 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep side tables write below it, so that a lost
     executor never takes the only copy with it."""
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = spark.sparkContext.getCheckpointDir()
+    conf = configured_checkpoint_dir(spark)
     if not conf:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their work tables")
-    spark.sparkContext.setCheckpointDir(conf)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(conf)
     return conf.rstrip("/")
 
 

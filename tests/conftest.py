@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from keyflow.session import build_session
+from keyflow.session import build_session, ensure_checkpoint_dir
 
 
 def data_dir(scale: str) -> str:
@@ -15,8 +15,7 @@ def data_dir(scale: str) -> str:
 def spark():
     s = build_session("local[*]", shuffle_partitions=8, app="keyflow-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="keyflow-ckpt-"))
+    ensure_checkpoint_dir(s, tempfile.mkdtemp(prefix="keyflow-ckpt-"))
     yield s
     s.stop()
 
