@@ -130,6 +130,26 @@ class InsertTimestamp:
         return df.withColumn("value", F.col("value").withField(self.field, F.col("timestamp")))
 
 
+@dataclass(frozen=True)
+class ConvertTimestamp:
+    """Convert a value field to a timestamp: text by a pattern (whole text
+    must match), numbers as epoch milliseconds; unparseable values become null."""
+
+    field: str
+    pattern: str = "yyyy-MM-dd HH:mm:ss"
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        src = F.col("value")[self.field]
+        dtype = df.schema["value"].dataType[self.field].dataType
+        if isinstance(dtype, T.StringType):
+            converted = F.try_to_timestamp(src, F.lit(self.pattern))
+        elif isinstance(dtype, (T.LongType, T.IntegerType)):
+            converted = F.timestamp_millis(src.cast("bigint"))
+        else:
+            converted = src.cast("timestamp")
+        return df.withColumn("value", F.col("value").withField(self.field, converted))
+
+
 @dataclass(frozen=True)
 class RegexRoute:
     """Rename the topic by a pattern, only when the whole name matches."""

@@ -153,6 +153,24 @@ def topic_scan(spark: SparkSession, source: str, sink: str, checkpoint: str, top
     return _trigger(w, available_now).start()
 
 
+def entity_tables(spark: SparkSession, source: str, tables_root: str, checkpoint: str, available_now: bool = True,
+                  max_files: int | None = None) -> StreamingQuery:
+    """The nine entity tables from one streaming read of the log: each
+    micro-batch is persisted once, split by topic and written to every table
+    under its batch id, so a replayed batch overwrites its own files."""
+    stream = read_log_stream(spark, source, "music_records", max_files)
+
+    def fan_out(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        for spec in tables.CATALOG.values():
+            rows = tables.with_roles(tables.ingest(batch, spec), spec)
+            rows.write.mode("overwrite").parquet(f"{tables_root}/{spec.name}/batch_id={batch_id}")
+        batch.unpersist()
+
+    w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fan_out)
+    return _trigger(w, available_now).start()
+
+
 class RejectRateExceeded(RuntimeError):
     """Raised by the guarded stream at the first reject over the rate threshold."""
 

@@ -68,3 +68,16 @@ def test_flatten_rejects_collisions(spark):
     df = spark.createDataFrame([((1,), 2)], "a struct<b:int>, a_b int")
     with pytest.raises(ValueError):
         orders.flatten(df)
+
+
+def test_transforms_run_in_listed_order(spark):
+    # Made-up record for the test.
+    df = spark.createDataFrame([("in-x", 7, "2026-05-01 10:00:00")], "topic string, orderId long, at string").selectExpr(
+        "topic", "named_struct('orderId', orderId, 'at', at) as value")
+    steps = [orders.ValueToKey(["orderId"]), orders.CastKey({"orderId": "string"}), orders.ConvertTimestamp("at"),
+             orders.RegexRoute("in-(.*)", "$1")]
+    row = orders.transform_chain(df, steps).first()
+    assert row["key"]["orderId"] == "7" and row["value"]["orderId"] == 7
+    assert str(row["value"]["at"]) == "2026-05-01 10:00:00" and row["topic"] == "x"
+    kept = orders.transform_chain(spark.createDataFrame([("OUT-in-x",)], "topic string"), [orders.RegexRoute("in-(.*)", "$1")])
+    assert kept.first()["topic"] == "OUT-in-x"

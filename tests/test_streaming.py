@@ -96,3 +96,16 @@ def test_guard_stops_at_first_fail(spark, scratch):
     else:
         with pytest.raises(Exception):
             q.awaitTermination()
+
+
+def test_entity_tables_stream_equals_batch(spark, scratch):
+    from keyflow.operators import tables
+
+    base = data_dir("odd")
+    src = f"{scratch}/src"
+    split_table(spark, base, "music_records", src, 2)
+    jobs.entity_tables(spark, src, f"{scratch}/tables", f"{scratch}/ck", max_files=1).awaitTermination()
+    for name in tables.CATALOG:
+        got = spark.read.parquet(f"{scratch}/tables/{name}")
+        assert tables.read_roles(got)["timestamp"] == "time"
+        assert got.count() == olap_jobs.table_rows(spark, base, name).count()
