@@ -69,7 +69,7 @@ def _assign_ids(pending: DataFrame, taken: DataFrame, attempts: int = 4) -> Data
     return out
 
 
-def judge_arrivals(arrivals: DataFrame) -> DataFrame:
+def classify_arrivals(arrivals: DataFrame) -> DataFrame:
     """Arrivals with ``reason`` null_doc, invalid_doc or null (valid)."""
     reason = F.when(F.col("doc").isNull(), F.lit("null_doc")).when(~js.is_object(F.col("doc")), F.lit("invalid_doc"))
     return arrivals.select("seq", "_id", "doc", reason.alias("reason"))
@@ -78,11 +78,11 @@ def judge_arrivals(arrivals: DataFrame) -> DataFrame:
 def insert(coll: DataFrame, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(resulting collection with origin, rejected arrivals with seq and reason).
 
-    Arrivals are judged alone in seq order: a valid arrival whose id exists, or
+    Arrivals are taken alone in seq order: a valid arrival whose id exists, or
     was taken by an earlier accepted arrival, is a duplicate.  Missing ids are
     generated."""
-    judged = judge_arrivals(arrivals)
-    valid = judged.filter(F.col("reason").isNull())
+    assessed = classify_arrivals(arrivals)
+    valid = assessed.filter(F.col("reason").isNull())
     existing_ids = coll.select("_id")
     explicit = valid.filter(F.col("_id").isNotNull())
     first = explicit.groupBy("_id").agg(F.min("seq").alias("first_seq"))
@@ -95,7 +95,7 @@ def insert(coll: DataFrame, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
     inserted = accepted_explicit.unionByName(generated)
     result = coll.select("_id", "doc", F.lit("existing").alias("origin")).unionByName(
         inserted.select("_id", "doc", F.lit("inserted").alias("origin")))
-    rejected = judged.filter(F.col("reason").isNotNull()).select("seq", "reason").unionByName(dup)
+    rejected = assessed.filter(F.col("reason").isNotNull()).select("seq", "reason").unionByName(dup)
     return result, rejected
 
 
@@ -104,7 +104,7 @@ def upsert(coll: DataFrame, arrivals: DataFrame) -> DataFrame:
     existing document whole or is inserted; arrivals without an id get a
     generated one.  Invalid arrivals are ignored.  A rerun with the same
     arrivals leaves the documents unchanged."""
-    valid = judge_arrivals(arrivals).filter(F.col("reason").isNull())
+    valid = classify_arrivals(arrivals).filter(F.col("reason").isNull())
     with_id = valid.withColumn("_id", F.coalesce(F.col("_id"), generated_id(F.col("seq"), F.col("doc"))))
     latest = with_id.groupBy("_id").agg(F.max_by("doc", "seq").alias("new_doc"))
     merged = coll.select("_id", "doc").join(latest, "_id", "full_outer")

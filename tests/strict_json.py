@@ -1,4 +1,4 @@
-"""A strict JSON reader used as an independent reference in tests."""
+"""A strict JSON reader, independent of Spark, for checking results in tests."""
 
 import json
 

@@ -5,7 +5,7 @@ import re
 from keyflow.operators import documents as docs
 from keyflow.plans import document_jobs
 from tests.conftest import data_dir
-from tests.reference_json import is_object, loads
+from tests.strict_json import is_object, loads
 
 
 def collection(spark, scale):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyflow.functions import json as js
-from tests.reference_json import Malformed, loads
+from tests.strict_json import Malformed, loads
 
 # Made-up JSON texts for the test, including malformed ones on purpose.
 CASES = [
@@ -35,7 +35,7 @@ def expected_kind(text):
 
 
 @pytest.fixture(scope="module")
-def judged(spark):
+def assessed(spark):
     df = spark.createDataFrame([(t,) for t in CASES], "value string")
     rows = df.select("value", js.well_formed("value").alias("ok"), js.kind("value").alias("kind"),
                      js.is_object("value").alias("obj"), js.compact("value").alias("compact")).collect()
@@ -43,8 +43,8 @@ def judged(spark):
 
 
 @pytest.mark.parametrize("text", CASES)
-def test_well_formed_matches_strict_reader(judged, text):
-    r = judged[text]
+def test_well_formed_matches_strict_reader(assessed, text):
+    r = assessed[text]
     assert r["ok"] == (expected_kind(text) is not None)
     assert r["kind"] == expected_kind(text)
     assert r["obj"] == (expected_kind(text) == "object")

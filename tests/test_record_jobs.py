@@ -7,7 +7,7 @@ from keyflow.operators import records
 from keyflow.plans import record_jobs
 from keyflow.sources.topics import read_log
 from tests.conftest import data_dir
-from tests.reference_json import Malformed, loads
+from tests.strict_json import Malformed, loads
 from tests.test_table_jobs import distinct_log
 
 

@@ -9,7 +9,7 @@ import pytest
 from keyflow.operators import tables
 from keyflow.plans import olap_jobs
 from tests.conftest import data_dir
-from tests.reference_json import is_object, loads
+from tests.strict_json import is_object, loads
 
 INT_TEXT = re.compile(r"^-?[0-9]+$")
 
