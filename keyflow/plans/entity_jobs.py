@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions import json as js
 from keyflow.functions.rows import select_where
+from keyflow.functions.time import parse_time
 from keyflow.operators import olap, records, tables, wire
 from keyflow.plans.olap_jobs import concert_table_ingest, play_table_ingest
 from keyflow.session import read_table
@@ -178,11 +179,7 @@ def artist_inverted_index(spark: SparkSession, base: str) -> DataFrame:
 
 def concert_time_parse(spark: SparkSession, base: str) -> DataFrame:
     c = concert_table_ingest(spark, base)
-    d = F.col("eventdate")
-    with_ms = F.when(d.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$"),
-                     F.try_to_timestamp(d, F.lit("yyyy-MM-dd HH:mm:ss.SSS")))
-    day_only = F.when(d.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_timestamp(d, F.lit("yyyy-MM-dd")))
-    t = F.coalesce(with_ms, day_only)
+    t = parse_time(F.col("eventdate"))
     return c.select("partition", "offset", t.alias("event_time"), F.to_date(t).alias("event_day"),
                     olap.record_time(F.col("timestamp")).alias("record_time"))
 

@@ -94,3 +94,17 @@ def test_rollup_preserves_play_count(spark):
     base = data_dir("sf0.01")
     total = entity_jobs.play_rollup_hourly(spark, base).agg(F.sum("plays")).first()[0]
     assert total == olap_jobs.play_table_ingest(spark, base).count()
+
+
+def test_concert_dates_parse_strictly(spark):
+    import datetime as dt
+
+    from keyflow.functions.time import parse_time
+
+    # Made-up date texts for the test, invalid ones on purpose.
+    vals = {"2031-02-30 10:00:00.000": None, "2026-05-01": dt.datetime(2026, 5, 1),
+            "2026-05-01 23:59:59.999": dt.datetime(2026, 5, 1, 23, 59, 59, 999000), " 2026-05-01": None,
+            "2026-05-01 25:00:00.000": None, "2023-02-29": None, "unknown": None, "null": None}
+    df = spark.createDataFrame([(v,) for v in vals], "d string")
+    got = {r["d"]: r["t"] for r in df.select("d", parse_time(F.col("d")).alias("t")).collect()}
+    assert got == vals
