@@ -142,6 +142,28 @@ def ingest(records: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def ingest_all(records: DataFrame, catalog: dict[str, TableSpec] | None = None) -> DataFrame:
+    """Rows of every table of the catalog from one pass over the log: the
+    table is chosen by topic inside a single projection, so the log is read
+    and parsed once whatever the number of tables."""
+    catalog = catalog or CATALOG
+    doc = F.col("doc")
+    topic = F.col("topic")
+    table = F.lit(None).cast("string")
+    row = F.lit(None).cast("string")
+    for spec in catalog.values():
+        hit = topic == F.lit(spec.topic)
+        conformed = F.struct(*[conform(doc, f) for f in spec.fields], F.lit(1).alias("count"),
+                             epoch_millis(F.col("timestamp")).alias("timestamp"))
+        table = F.when(hit, F.lit(spec.name)).otherwise(table)
+        row = F.when(hit, F.to_json(conformed, {"ignoreNullFields": "false"})).otherwise(row)
+    wanted = records.filter(topic.isin([s.topic for s in catalog.values()]))
+    parsed = with_doc(wanted)
+    rows = select_where(parsed, js.is_object(F.col("value"), doc), table.alias("table"), F.col("partition"),
+                        F.col("offset"), F.col("timestamp"), row.alias("row"))
+    return distinct_records(rows)
+
+
 def roles(spec: TableSpec) -> dict[str, str]:
     out = {f.name: f.role for f in spec.fields}
     out.update({"count": "metric", "timestamp": "time", "partition": "source", "offset": "source"})

@@ -69,16 +69,7 @@ def capacity_by_venue(spark: SparkSession, base: str) -> DataFrame:
 
 
 def entity_tables_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """All nine tables from one template in one pass over the log: one row
-    per ingested record, naming its table and carrying the conformed columns
-    as JSON text."""
-    records = read_log(spark, base)
-    parts = []
-    for spec in tables.CATALOG.values():
-        rows = tables.ingest(records, spec)
-        parts.append(rows.select(F.lit(spec.name).alias("table"), "partition", "offset", "timestamp",
-                                 tables.conformed_json(spec).alias("row")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """All nine tables from one template in one pass over the log: one scan
+    and one parse per record; each row names its table and carries the
+    conformed columns as JSON text (nulls kept)."""
+    return tables.ingest_all(read_log(spark, base))
