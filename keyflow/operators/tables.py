@@ -116,19 +116,20 @@ def with_doc(records: DataFrame, topic: str | None = None) -> DataFrame:
     return records.select("topic", "partition", "offset", "timestamp", "key", "value", js.parse("value").alias("doc"))
 
 
-def object_rows(records: DataFrame, topic: str | None, *cols: Column) -> DataFrame:
+def object_rows(records: DataFrame, topic: str | None, *cols: Column, distinct: bool = True) -> DataFrame:
     """``cols`` of every record whose value is one well-formed JSON object.
 
     ``cols`` may read the frame columns and the parsed value ``doc``; the value
     is parsed once.  Copies of a message are removed after the projection, so
     the dedup shuffle carries only the projected columns, which must keep the
-    record identity (partition and offset, plus topic across topics)."""
+    record identity (partition and offset, plus topic across topics).  Streams
+    that already dropped copies by record identity pass ``distinct=False``."""
     parsed = with_doc(records, topic)
     rows = select_where(parsed, js.is_object(F.col("value"), F.col("doc")), *cols)
-    return distinct_records(rows)
+    return distinct_records(rows) if distinct else rows
 
 
-def ingest(records: DataFrame, spec: TableSpec) -> DataFrame:
+def ingest(records: DataFrame, spec: TableSpec, distinct: bool = True) -> DataFrame:
     """Append-only rows of one analytical table from its topic."""
     doc = F.col("doc")
     return object_rows(
@@ -139,6 +140,7 @@ def ingest(records: DataFrame, spec: TableSpec) -> DataFrame:
         *[conform(doc, f) for f in spec.fields],
         F.lit(1).alias("count"),
         epoch_millis(F.col("timestamp")).alias("timestamp"),
+        distinct=distinct,
     )
 
 

@@ -8,10 +8,15 @@ DataFrame; nothing is collected.  Writers that persist the tables live in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from keyflow.operators import tables
+from keyflow.session import new_work_path
 from keyflow.sources.topics import read_log
+from keyflow.streaming.jobs import live_capacity
+
+LIVE_CAPACITY_SCHEMA = "venueid string, total_capacity bigint"
 
 CAPACITY_BY_VENUE_SQL = """
 -- Total concert capacity per venue from the concert table.
@@ -68,6 +73,23 @@ def capacity_by_venue(spark: SparkSession, base: str) -> DataFrame:
     return concert.groupBy("venueid").agg(F.sum("capacity").cast("bigint").alias("total_capacity"))
 
 
+def live_capacity_by_venue(spark: SparkSession, base: str) -> DataFrame:
+    """Capacity per venue as the streaming run keeps it: the events topic is
+    read as a stream from its earliest record, the running totals live in the
+    checkpoint, and every micro-batch rewrites the result table.  Both sit in
+    a fresh folder below the cluster's shared work folder; the finished table
+    is returned.  Restarting the run on the same checkpoint resumes after the
+    last committed micro-batch (``keyflow.streaming.jobs.live_capacity``)."""
+    work = new_work_path(spark, "live-capacity")
+    table = f"{work}/table"
+    live_capacity(spark, base, table, f"{work}/checkpoint", available_now=True).awaitTermination()
+    try:
+        return spark.read.parquet(table)
+    except AnalysisException:
+        # No micro-batch ran: the log folder held no files yet.
+        return spark.createDataFrame([], LIVE_CAPACITY_SCHEMA)
+
+
 def entity_tables_ingest(spark: SparkSession, base: str) -> DataFrame:
     """All nine tables from one template in one pass over the log: one scan
     and one parse per record; each row names its table and carries the

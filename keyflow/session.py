@@ -8,9 +8,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "keyflow") -> SparkSession:
     """A session with the settings the jobs expect: UTC time, AQE with skew
-    handling, no web UI.  Cluster deployments pass their own master and settings."""
+    handling, no web UI, and streaming state kept in RocksDB (on local disk,
+    snapshotted to the checkpoint) rather than on the JVM heap, since exact
+    deduplication of redelivered records keeps every record identity.
+    Cluster deployments pass their own master and settings."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -22,6 +28,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .getOrCreate()
     )
 

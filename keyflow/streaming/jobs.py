@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.operators import olap, orders, records, tables
 from keyflow.session import read_table
-from keyflow.sources.topics import read_log_stream
+from keyflow.sources.topics import of_topic, read_log_stream
 
 CHECKPOINT_INTERVAL = "5 seconds"
 ALLOWED_DISORDER = "5 seconds"
@@ -68,9 +68,16 @@ def order_pricing(spark: SparkSession, source: str, sink: str, checkpoint: str,
 def live_capacity(spark: SparkSession, source: str, table_path: str, checkpoint: str, available_now: bool = True,
                   max_files: int | None = None) -> StreamingQuery:
     """Total capacity per venue kept current: the streaming aggregate's state
-    lives in the checkpoint and each micro-batch rewrites the result table."""
+    lives in the checkpoint and each micro-batch rewrites the result table.
+
+    Copies of a message are dropped by record identity before parsing, so the
+    dedup state holds two numbers per concert record and a replayed or
+    redelivered record is never summed twice; the aggregate state holds one
+    row per venue."""
+    spec = tables.CATALOG["concert"]
     stream = read_log_stream(spark, source, "music_records", max_files)
-    concert = tables.ingest(stream, tables.CATALOG["concert"])
+    events = of_topic(stream, spec.topic).dropDuplicates(["partition", "offset"])
+    concert = tables.ingest(events, spec, distinct=False)
     totals = concert.groupBy("venueid").agg(F.sum("capacity").cast("bigint").alias("total_capacity"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -50,6 +50,34 @@ def test_live_capacity_equals_batch(spark, scratch):
     assert got == rows(olap_jobs.capacity_by_venue(spark, base), ["venueid", "total_capacity"])
 
 
+def test_live_capacity_restart_counts_each_record_once(spark, scratch):
+    base = data_dir("odd")
+    src, cap, ck = f"{scratch}/src", f"{scratch}/cap", f"{scratch}/ck"
+    cols = ["venueid", "total_capacity"]
+    split_table(spark, base, "music_records", src, 3, upto=2)
+    jobs.live_capacity(spark, src, cap, ck, max_files=1).awaitTermination()
+    first = rows(spark.read.parquet(cap), cols)
+    assert first == rows(olap_jobs.capacity_by_venue(spark, src), cols)
+    # The last part arrives, and with it a second copy of every record already read.
+    df = spark.read.parquet(f"{base}/music_records.parquet").withColumn("_part", F.pmod(F.col("offset"), F.lit(3)))
+    df.filter("_part = 2").drop("_part").coalesce(1).write.mode("append").parquet(f"{src}/music_records.parquet")
+    df.filter("_part < 2").drop("_part").coalesce(1).write.mode("append").parquet(f"{src}/music_records.parquet")
+    jobs.live_capacity(spark, src, cap, ck, max_files=1).awaitTermination()
+    expected = rows(olap_jobs.capacity_by_venue(spark, base), cols)
+    assert rows(spark.read.parquet(cap), cols) == expected
+    # A run with nothing new leaves the table as it was.
+    jobs.live_capacity(spark, src, cap, ck).awaitTermination()
+    assert rows(spark.read.parquet(cap), cols) == expected
+
+
+def test_live_capacity_query_equals_batch(spark):
+    base = data_dir("odd")
+    cols = ["venueid", "total_capacity"]
+    got = olap_jobs.live_capacity_by_venue(spark, base)
+    assert got.columns == cols
+    assert rows(got, cols) == rows(olap_jobs.capacity_by_venue(spark, base), cols)
+
+
 def test_window_join_stream_equals_batch(spark, scratch):
     base = data_dir("odd")
     src = f"{scratch}/src"
