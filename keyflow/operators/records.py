@@ -6,8 +6,10 @@ shuffles are the copy-removing ``distinct`` and the keyed aggregations.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -216,31 +218,107 @@ def late_records(records: DataFrame, delay_ms: int = 5000, block: int = OFFSET_B
     )
 
 
+def earlier_in_window(cand_order: np.ndarray, cand_time: np.ndarray, probe_order: np.ndarray,
+                      probe_time: np.ndarray, window: int) -> np.ndarray:
+    """For each probe, the number of candidates with a smaller order key and
+    a time in [probe time - window, probe time].
+
+    Candidates are laid out by order key, so "smaller key" is a prefix of that
+    order; the prefix splits into at most log2(n) power-of-two blocks, and in
+    each block the candidates are kept sorted by time rank, where the time
+    range is two binary searches.  Exact, O(n log^2 n), no pairs."""
+    counts = np.zeros(len(probe_order), dtype=np.int64)
+    n = len(cand_order)
+    if n == 0 or len(probe_order) == 0:
+        return counts
+    order = np.argsort(cand_order, kind="stable")
+    times = cand_time[order]
+    sorted_times = np.sort(times)
+    rank = np.searchsorted(sorted_times, times, "left")
+    prefix = np.searchsorted(cand_order[order], probe_order, "left")
+    lo = np.searchsorted(sorted_times, probe_time - window, "left")
+    hi = np.searchsorted(sorted_times, probe_time, "right")
+    position = np.arange(n, dtype=np.int64)
+    level = 0
+    while (1 << level) <= n:
+        keyed = np.sort((position >> level) * (n + 1) + rank)
+        use = ((prefix >> level) & 1) == 1
+        base = ((prefix[use] >> level) - 1) * (n + 1)
+        counts[use] += np.searchsorted(keyed, base + hi[use], "left") - np.searchsorted(keyed, base + lo[use], "left")
+        level += 1
+    return counts
+
+
+RATE_SCHEMA = "topic string, partition int, offset bigint, rate bigint"
+_SLOT_KEY = ["topic", "partition", "slot"]
+
+
+def slot_group_rates(rows: pd.DataFrame, window: int) -> pd.DataFrame:
+    """Rates of the probe rows of whole (topic, partition, slot) groups.
+
+    Groups are answered together: each gets its own band of the time axis
+    (three windows wide, holding its two windows of records) and its own band
+    of order keys, so no count reaches across groups.  Rows without a time
+    count 0."""
+    probes = rows["probe"].to_numpy(bool)
+    rate = np.zeros(int(probes.sum()), dtype=np.int64)
+    timed = rows["t_us"].notna().to_numpy()
+    if timed.any():
+        r = rows[timed]
+        group = r.groupby(_SLOT_KEY, sort=False).ngroup().to_numpy(np.int64)
+        _, offset_rank = np.unique(r["offset"].to_numpy(np.int64), return_inverse=True)
+        order = group * (len(r) + 1) + offset_rank
+        t = r["t_us"].to_numpy(np.int64)
+        band = group * (3 * window) + (t - (r["slot"].to_numpy(np.int64) - 1) * window)
+        p = r["probe"].to_numpy(bool)
+        rate[timed[probes]] = earlier_in_window(order, band, order[p], band[p], window)
+    out = rows[probes]
+    return pd.DataFrame({"topic": out["topic"].to_numpy(), "partition": out["partition"].to_numpy(),
+                         "offset": out["offset"].to_numpy(), "rate": rate})
+
+
+def _rates_in_batches(window: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Rows arrive sorted by group; each batch's complete groups are answered
+    at once and the last, possibly unfinished group waits for the next batch."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pending = None
+        for batch in batches:
+            rows = batch if pending is None else pd.concat([pending, batch], ignore_index=True)
+            if rows.empty:
+                continue
+            last = rows.iloc[-1]
+            open_group = ((rows["topic"] == last["topic"]) & (rows["partition"] == last["partition"])
+                          & (rows["slot"].eq(last["slot"]) | (rows["slot"].isna() & pd.isna(last["slot"]))))
+            pending = rows[open_group]
+            if (~open_group).any():
+                yield slot_group_rates(rows[~open_group], window)
+        if pending is not None and not pending.empty:
+            yield slot_group_rates(pending, window)
+    return run
+
+
 def reject_rates(rejected: DataFrame, window_ms: int = 1000, threshold: float = 0.0) -> DataFrame:
     """For each rejected record, the number of other rejects in its topic
     partition with a smaller offset and a time within the preceding window,
     and the decision: fail when that rate exceeds the threshold, else skip.
-
-    Rejects are bucketed by window-sized time slots and matched with their own
-    and the previous slot on (topic, partition, slot), an equi-join whose
-    groups hold only one second of rejects."""
-    r = rejected.select("topic", "partition", "offset", "timestamp").withColumn(
-        "slot", F.floor(F.unix_micros("timestamp") / F.lit(window_ms * 1000)).cast("bigint")
-    )
-    others = r.select(
-        "topic", "partition",
-        F.col("offset").alias("o_offset"), F.col("timestamp").alias("o_ts"),
-        F.explode(F.array(F.col("slot"), F.col("slot") + 1)).alias("slot"),
-    )
-    t_us, o_us = F.unix_micros(F.col("timestamp")), F.unix_micros(F.col("o_ts"))
-    cond = (F.col("o_offset") < F.col("offset")) & (o_us >= t_us - F.lit(window_ms * 1000)) & (o_us <= t_us)
-    counted = (
-        r.join(others, ["topic", "partition", "slot"], "left")
-        .groupBy("topic", "partition", "offset")
-        .agg(F.count_if(F.coalesce(cond, F.lit(False))).alias("rate"))
-    )
+    Input records must be distinct.
+
+    Rejects are bucketed into window-sized time slots; a record is counted
+    in its own slot and sent on as a candidate to the next one, so each
+    (topic, partition, slot) group holds two windows of one partition's
+    rejects and answers its own records exactly.  Groups are hashed across
+    tasks and sorted, and every Arrow batch answers all its groups in one
+    vectorised pass (``slot_group_rates``)."""
+    window_us = window_ms * 1000
+    t_us = F.unix_micros(F.col("timestamp"))
+    slot = F.floor(t_us / F.lit(window_us)).cast("bigint")
+    slots = F.when(t_us.isNull(), F.array(F.lit(None).cast("bigint"))).otherwise(F.array(slot, slot + 1))
+    r = rejected.select("topic", "partition", "offset", t_us.alias("t_us"), slot.alias("own_slot"), F.explode(slots).alias("slot"))
+    r = r.select("topic", "partition", "slot", "offset", "t_us", F.col("slot").eqNullSafe(F.col("own_slot")).alias("probe"))
+    grouped = r.repartition(*_SLOT_KEY).sortWithinPartitions(*_SLOT_KEY)
+    counted = grouped.mapInPandas(_rates_in_batches(window_us), RATE_SCHEMA)
     return counted.select(
-        "topic", "partition", "offset", F.col("rate").cast("bigint").alias("rate"),
+        "topic", "partition", "offset", "rate",
         F.when(F.col("rate") > F.lit(threshold), F.lit("fail")).otherwise(F.lit("skip")).alias("decision"),
     )
 

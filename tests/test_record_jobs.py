@@ -1,6 +1,7 @@
 """Record validation, routing and log scans against Python readings of the log."""
 
 import duckdb
+import numpy as np
 import pytest
 
 from keyflow.operators import records
@@ -91,6 +92,61 @@ def test_reject_rates_first_skip_then_fail(spark):
     assert got == {(0, 1): (0, "skip"), (0, 2): (1, "fail"), (1, 3): (0, "skip"), (0, 3): (0, "skip")}
 
 
+def test_earlier_in_window_matches_pairwise_count():
+    rng = np.random.default_rng(7)
+    for _ in range(200):
+        n = int(rng.integers(0, 80))
+        offsets = rng.permutation(10_000)[:n].astype(np.int64)
+        times = rng.integers(0, 6, n).astype(np.int64) * int(rng.integers(1, 5))
+        probes = int(rng.integers(0, n + 1))
+        window = int(rng.integers(0, 5))
+        got = records.earlier_in_window(offsets, times, offsets[:probes], times[:probes], window)
+        expected = [sum(1 for o, t in zip(offsets, times) if o < po and pt - window <= t <= pt)
+                    for po, pt in zip(offsets[:probes], times[:probes])]
+        assert got.tolist() == expected
+
+
+def test_reject_rates_burst_in_one_second(spark):
+    # 400 rejects in one partition inside one second, offsets out of time order.
+    rng = np.random.default_rng(3)
+    offsets = rng.permutation(400)
+    millis = rng.integers(0, 1000, 400)
+    rows = [("t", 0, int(o), f"2026-05-01 00:00:00.{int(m):03d}") for o, m in zip(offsets, millis)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, ts string").selectExpr(
+        "topic", "partition", "offset", "cast(ts as timestamp) as timestamp")
+    got = {r["offset"]: r["rate"] for r in records.reject_rates(df).collect()}
+    expected = {int(o): sum(1 for o2, m2 in zip(offsets, millis) if o2 < o and m2 <= m) for o, m in zip(offsets, millis)}
+    assert got == expected
+
+
+def test_error_rate_guard_matches_pairwise_count(spark):
+    base = data_dir("odd")
+    log = distinct_log(spark, base)
+    log = log[[reason_of(v) is not None for v in log["value"]]]
+    expected = {}
+    for (topic, partition), g in log.groupby(["topic", "partition"]):
+        offsets, times = g["offset"].tolist(), g["timestamp"].tolist()
+        for o, t in zip(offsets, times):
+            rate = sum(1 for o2, t2 in zip(offsets, times)
+                       if o2 < o and t - np.timedelta64(1, "s") <= t2 <= t)
+            expected[(topic, partition, o)] = (rate, "fail" if rate > 0 else "skip")
+    got = {(r["topic"], r["partition"], r["offset"]): (r["rate"], r["decision"])
+           for r in record_jobs.error_rate_guard(spark, base).collect()}
+    assert got == expected
+
+
+def test_reject_rates_groups_split_across_batches(spark):
+    base = data_dir("odd")
+    cols = ["topic", "partition", "offset", "rate", "decision"]
+    whole = sorted(tuple(r) for r in record_jobs.error_rate_guard(spark, base).select(*cols).collect())
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        split = sorted(tuple(r) for r in record_jobs.error_rate_guard(spark, base).select(*cols).collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert split == whole
+
+
 def test_entity_compaction_latest_and_tombstones(spark):
     base = data_dir("odd")
     log = distinct_log(spark, base)
