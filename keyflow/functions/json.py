@@ -53,8 +53,8 @@ def well_formed(value: Column | str, parsed: Column | None = None) -> Column:
     """True when the text is exactly one JSON value with no repeated names; never null."""
     value = _col(value)
     parsed = parse(value) if parsed is None else parsed
-    single = _collapsed(value)
-    one_value = (single == F.lit("0")) | single.rlike(_ONE_TOKEN)
+    # A collapsed container is "0", which the number alternative accepts.
+    one_value = _collapsed(value).rlike(_ONE_TOKEN)
     return F.coalesce(parsed.isNotNull() & one_value, F.lit(False))
 
 
