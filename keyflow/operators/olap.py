@@ -155,6 +155,42 @@ def approx_quantiles(prices: DataFrame, group: str, value: str, k: int = 2000) -
     return merged.select(group, "tickets", q(0.5).alias("p50"), q(0.9).alias("p90"), q(0.99).alias("p99"))
 
 
+def approx_histogram(rows: DataFrame, group: str, value: str, bins: int = 10, k: int = 200) -> DataFrame:
+    """Per group, a histogram of an integer ``value`` over at most ``bins``
+    equal-width bins shared by all groups, from the smallest to the largest
+    value present, read from KLL sketches built per day and merged (so daily
+    sketches can be stored and combined, and histograms of groups added).
+
+    Bin i covers (lower, upper]; est_rows = rows * (rank(upper) - rank(lower)),
+    where rank is the sketch's fraction of values at or below a bound, so the
+    bins of a group add up to its rows.  Exact while a group holds at most k
+    values; beyond that each rank is off by about 1.7 % of the rows at k = 200.
+    The merged sketches (one row per group) are checkpointed; only the overall
+    minimum and maximum reach the driver, to fix the bin edges."""
+    v = F.col(value).cast("bigint")
+    daily = rows.filter(v.isNotNull()).groupBy(group, "day").agg(
+        F.expr(f"kll_sketch_agg_bigint(CAST({value} AS BIGINT), {k})").alias("sketch"),
+        F.count(F.lit(1)).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
+    merged = daily.groupBy(group).agg(F.expr("kll_merge_agg_bigint(sketch)").alias("sketch"),
+                                      F.sum("n").cast("bigint").alias("rows"), F.min("lo").alias("lo"),
+                                      F.max("hi").alias("hi")).checkpoint()
+    span = merged.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+    if span is None or span["lo"] is None:
+        return merged.select(group, "rows", F.lit(0).alias("bin"), F.lit(0).cast("bigint").alias("lower"),
+                             F.lit(0).cast("bigint").alias("upper"), F.lit(0.0).alias("est_rows")).limit(0)
+    lo, hi = int(span["lo"]), int(span["hi"])
+    width = hi - lo + 1
+    count = min(bins, width)
+    edges = [lo - 1 + -(-i * width // count) for i in range(count + 1)]
+    bounds = F.array(*[F.lit(e).cast("bigint") for e in edges])
+    ranks = F.expr(f"kll_sketch_get_rank_bigint(sketch, array({', '.join(f'CAST({e} AS BIGINT)' for e in edges)}))")
+    framed = merged.select(group, "rows", bounds.alias("edges"), ranks.alias("ranks"))
+    per_bin = framed.select(group, "rows", "edges", "ranks", F.posexplode(F.slice(F.col("edges"), 2, count)).alias("bin", "upper"))
+    return per_bin.select(
+        group, "rows", F.col("bin").cast("int").alias("bin"), F.col("edges")[F.col("bin")].alias("lower"), "upper",
+        (F.col("rows") * (F.col("ranks")[F.col("bin") + 1] - F.col("ranks")[F.col("bin")])).alias("est_rows"))
+
+
 # ---- segments ----
 
 PROFILE_COLUMNS = (("id", "STRING"), ("customerid", "STRING"), ("artistid", "STRING"), ("streamtime", "STRING"),

@@ -169,6 +169,18 @@ def approx_ticket_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return olap.approx_quantiles(t, "eventid", "price")
 
 
+def concert_capacity_histogram(spark: SparkSession, base: str, bins: int = 10) -> DataFrame:
+    """Per venue, how concert capacities are spread: a histogram over at most
+    ``bins`` integer bins shared by all venues, from the smallest to the
+    largest capacity, estimated from daily distribution sketches of the
+    concert table (every row, re-sent versions included, as
+    capacity_by_venue counts them)."""
+    c = concert_table_ingest(spark, base).withColumn("day", olap.segment_day(F.col("timestamp")))
+    h = olap.approx_histogram(c, "venueid", "capacity", bins)
+    return h.select("venueid", F.col("rows").alias("concerts"), "bin", "lower", "upper",
+                    F.col("est_rows").alias("est_concerts"))
+
+
 def segment_profile(spark: SparkSession, base: str) -> DataFrame:
     return olap.segment_profile(play_table_ingest(spark, base))
 

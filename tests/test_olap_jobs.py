@@ -108,3 +108,32 @@ def test_concert_dates_parse_strictly(spark):
     df = spark.createDataFrame([(v,) for v in vals], "d string")
     got = {r["d"]: r["t"] for r in df.select("d", parse_time(F.col("d")).alias("t")).collect()}
     assert got == vals
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_capacity_histogram_against_exact_counts(spark, scale):
+    base = data_dir(scale)
+    got = entity_jobs.concert_capacity_histogram(spark, base).collect()
+    rows = olap_jobs.concert_table_ingest(spark, base).select("venueid", "capacity").collect()
+    per_venue = {}
+    for r in rows:
+        per_venue.setdefault(r["venueid"], []).append(r["capacity"])
+    assert {g["venueid"] for g in got} == set(per_venue)
+    by_venue = {}
+    for g in got:
+        by_venue.setdefault(g["venueid"], []).append(g)
+    everything = [c for cs in per_venue.values() for c in cs]
+    for venue, hist in by_venue.items():
+        caps = per_venue[venue]
+        n = len(caps)
+        hist.sort(key=lambda g: g["bin"])
+        assert [g["bin"] for g in hist] == list(range(len(hist)))
+        assert hist[0]["lower"] == min(everything) - 1 and hist[-1]["upper"] == max(everything)
+        assert all(a["upper"] == b["lower"] for a, b in zip(hist, hist[1:]))
+        assert all(g["concerts"] == n for g in hist)
+        assert sum(g["est_concerts"] for g in hist) == pytest.approx(n)
+        for g in hist:
+            exact = sum(1 for c in caps if g["lower"] < c <= g["upper"])
+            # The sketch keeps every value up to 200 of them, then ranks are within a few percent.
+            tolerance = 1e-9 if n <= 200 else 0.05 * n
+            assert abs(g["est_concerts"] - exact) <= tolerance
