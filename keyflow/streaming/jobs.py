@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -100,28 +101,51 @@ def enrichment_window_join(spark: SparkSession, source: str, sink: str, checkpoi
     return _trigger(w, available_now).start()
 
 
+def rows_before(spark: SparkSession, table_path: str, batch_id: int) -> DataFrame:
+    """Rows per partition stored by the micro-batches before ``batch_id``.
+
+    Each batch leaves its running totals in ``<table>/_rows/batch_id=N`` (a
+    hidden folder, one row per partition), so a batch reads only its
+    predecessor's totals, not the table.  A table without them is counted
+    once."""
+    empty = spark.createDataFrame([], "partition int, _base bigint")
+    if batch_id == 0:
+        return empty
+    try:
+        return spark.read.parquet(f"{table_path}/_rows/batch_id={batch_id - 1}")
+    except AnalysisException:
+        pass
+    try:
+        stored = spark.read.parquet(table_path).filter(F.col("batch_id") < batch_id)
+    except AnalysisException:
+        return empty
+    return stored.groupBy("partition").agg(F.count(F.lit(1)).alias("_base"))
+
+
 def event_segments(spark: SparkSession, source: str, table_path: str, checkpoint: str, rows_per_segment: int = 5000,
                    available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Append the events topic to a segmented concert table.  Each micro-batch
-    continues every partition's row count from the rows already stored, so a
-    restart carries on the segment sequence; files hold at most one segment's
-    rows."""
+    continues every partition's row count from the totals the previous batch
+    left (``rows_before``), so a restart carries on the segment sequence and a
+    replayed batch renumbers exactly as before; files hold at most one
+    segment's rows."""
     stream = read_log_stream(spark, source, "music_records", max_files)
     concert = tables.ingest(stream, tables.CATALOG["concert"])
 
     def append(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
-        target = f"{table_path}/batch_id={batch_id}"
-        try:
-            stored = bs.read.parquet(table_path).filter(F.col("batch_id") < batch_id)
-            seen = stored.groupBy("partition").agg(F.count(F.lit(1)).alias("_base"))
-        except Exception:
-            seen = bs.createDataFrame([], "partition int, _base bigint")
+        batch.persist()
+        seen = rows_before(bs, table_path, batch_id)
         numbered = olap.ordinals(batch, ["partition"], ["offset"], name="_k").join(seen, "partition", "left")
         k = F.col("_k") + F.coalesce(F.col("_base"), F.lit(0))
         out = numbered.withColumn("segment_seq", F.floor(k / F.lit(rows_per_segment)).cast("int")).drop("_k", "_base")
         (out.repartition("partition", "segment_seq").write.mode("overwrite")
-         .option("maxRecordsPerFile", rows_per_segment).partitionBy("partition", "segment_seq").parquet(target))
+         .option("maxRecordsPerFile", rows_per_segment).partitionBy("partition", "segment_seq")
+         .parquet(f"{table_path}/batch_id={batch_id}"))
+        added = batch.groupBy("partition").agg(F.count(F.lit(1)).alias("_base"))
+        totals = seen.unionByName(added).groupBy("partition").agg(F.sum("_base").cast("bigint").alias("_base"))
+        totals.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/_rows/batch_id={batch_id}")
+        batch.unpersist()
 
     w = concert.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
     return _trigger(w, available_now).start()

@@ -113,6 +113,23 @@ def test_event_segments_continue_after_restart(spark, scratch):
     assert got.groupBy("partition", "segment_seq").count().filter("count > 50").count() == 0
 
 
+def test_event_segments_restart_numbers_like_batch(spark, scratch):
+    base = data_dir("odd")
+    src, seg, ck = f"{scratch}/src", f"{scratch}/seg", f"{scratch}/ck"
+    log = spark.read.parquet(f"{base}/music_records.parquet")
+    cut = log.filter("topic = 'live-events'").approxQuantile("offset", [0.4, 0.7], 0.0)
+    parts = [F.col("offset") < cut[0], (F.col("offset") >= cut[0]) & (F.col("offset") < cut[1]), F.col("offset") >= cut[1]]
+    for part in parts[:2]:
+        log.filter(part).coalesce(1).write.mode("append").parquet(f"{src}/music_records.parquet")
+    jobs.event_segments(spark, src, seg, ck, rows_per_segment=7, max_files=1).awaitTermination()
+    log.filter(parts[2]).coalesce(1).write.mode("append").parquet(f"{src}/music_records.parquet")
+    jobs.event_segments(spark, src, seg, ck, rows_per_segment=7, max_files=1).awaitTermination()
+    from keyflow.plans import entity_jobs
+
+    cols = ["partition", "offset", "segment_seq", "id", "capacity"]
+    assert rows(spark.read.parquet(seg), cols) == rows(entity_jobs.event_table_segments(spark, base, rows_per_segment=7), cols)
+
+
 def test_guard_stops_at_first_fail(spark, scratch):
     base = data_dir("odd")
     src = f"{scratch}/src"
