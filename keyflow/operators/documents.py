@@ -51,22 +51,28 @@ def update(coll: DataFrame, path: str, value_json: str, set_path: str, set_json:
     return parsed.select("_id", F.when(hit, new_doc).otherwise(F.col("doc")).alias("doc"), hit.alias("matched"))
 
 
-def generated_id(seq: Column, doc: Column, attempt: int = 0) -> Column:
-    """A 24-digit lowercase hex id derived from the arrival, the same on a rerun."""
-    salt = F.lit(f":{attempt}") if attempt else F.lit("")
+def generated_id(seq: Column, doc: Column, attempt: int | Column = 0) -> Column:
+    """A 24-digit lowercase hex id derived from the arrival and the attempt
+    number, the same on a rerun."""
+    n = F.lit(attempt) if isinstance(attempt, int) else attempt
+    salt = F.when(n == 0, F.lit("")).otherwise(F.concat(F.lit(":"), n.cast("string")))
     return F.substring(F.sha2(F.concat(F.lit("arrival:"), seq.cast("string"), F.lit(":"), F.coalesce(doc, F.lit("")), salt), 256),
                        1, ID_HEX_DIGITS)
 
 
-def _assign_ids(pending: DataFrame, taken: DataFrame, attempts: int = 4) -> DataFrame:
-    """Generated ids for arrivals without one, re-derived while an id is taken."""
-    out = pending.withColumn("_id", generated_id(F.col("seq"), F.col("doc")))
-    for attempt in range(1, attempts + 1):
-        clash = out.join(taken.select(F.col("_id").alias("_taken")), F.col("_id") == F.col("_taken"), "left") \
-            .withColumn("_clash", F.col("_taken").isNotNull()).drop("_taken")
-        out = clash.withColumn("_id", F.when(F.col("_clash"), generated_id(F.col("seq"), F.col("doc"), attempt))
-                               .otherwise(F.col("_id"))).drop("_clash")
-    return out
+ID_ATTEMPTS = 8
+
+
+def _assign_ids(pending: DataFrame, taken: DataFrame, attempts: int = ID_ATTEMPTS) -> DataFrame:
+    """Generated ids for arrivals without one: the first of the arrival's
+    candidate ids (attempt 0, 1, ...) that no document or accepted arrival
+    holds.  All candidates meet the ids in use in one anti-join, so the
+    collection is shuffled once whatever the number of attempts."""
+    tries = F.explode(F.sequence(F.lit(0), F.lit(attempts - 1))).alias("attempt")
+    cands = pending.select("seq", "doc", tries)
+    cands = cands.withColumn("_id", generated_id(F.col("seq"), F.col("doc"), F.col("attempt")))
+    free = cands.join(taken.select("_id").distinct(), "_id", "left_anti")
+    return free.groupBy("seq").agg(F.min_by("_id", "attempt").alias("_id"), F.any_value("doc").alias("doc"))
 
 
 def classify_arrivals(arrivals: DataFrame) -> DataFrame:
