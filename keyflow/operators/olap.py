@@ -237,24 +237,24 @@ def inverted_index(table: DataFrame, dim: str) -> DataFrame:
         F.sort_array(F.collect_list(F.col("row_id").cast("int"))).alias("row_ids"))
 
 
-BITMAP_BITS = 32768  # row positions per bitmap chunk of Spark's bitmap functions (4 KB)
+CHUNK_ROWS = 32768
 
 
-def bitmap_postings(table: DataFrame, dim: str) -> DataFrame:
-    """The postings of ``inverted_index`` cut into fixed-size chunks: per
-    daily segment, value of ``dim`` and chunk of 32,768 row numbers, a bitmap
-    of the rows holding the value (bit i of the chunk starting at
-    ``first_row`` is row first_row + i) and their count.
+def chunked_postings(table: DataFrame, dim: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """The postings of ``inverted_index`` cut at fixed row boundaries: per
+    daily segment, value of ``dim`` and chunk of ``chunk_rows`` row numbers
+    (starting at ``first_row``), the ascending row numbers holding the value.
 
-    Bitmaps are merged with a bitwise OR inside each task before the shuffle,
-    and no row exceeds 4 KB however many rows a hot value holds."""
+    Concatenated in chunk order they are the full list, but no row holds
+    more than ``chunk_rows`` numbers however many rows a hot value holds, and
+    a chunk groups at most that many rows in one task.  Lists combine
+    partially inside each task before the shuffle."""
     seg = table.withColumn("segment_day", segment_day(F.col("timestamp")))
     numbered = ordinals(seg, ["segment_day"], ["partition", "offset"], name="row_id")
-    n = F.col("row_id") + 1
-    chunks = numbered.groupBy("segment_day", dim, F.bitmap_bucket_number(n).alias("chunk")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(n)).alias("bitmap"))
-    return chunks.select("segment_day", dim, "chunk", ((F.col("chunk") - 1) * BITMAP_BITS).alias("first_row"),
-                         F.bitmap_count("bitmap").alias("rows"), "bitmap")
+    chunk = F.floor(F.col("row_id") / F.lit(chunk_rows)).cast("bigint")
+    chunks = numbered.groupBy("segment_day", dim, chunk.alias("chunk")).agg(
+        F.sort_array(F.collect_list(F.col("row_id").cast("int"))).alias("row_ids"))
+    return chunks.select("segment_day", dim, "chunk", (F.col("chunk") * chunk_rows).alias("first_row"), "row_ids")
 
 
 def with_segments(table: DataFrame, rows_per_segment: int = 5000) -> DataFrame:

@@ -189,11 +189,11 @@ def artist_inverted_index(spark: SparkSession, base: str) -> DataFrame:
     return olap.inverted_index(play_table_ingest(spark, base), "artistid")
 
 
-def artist_bitmap_postings(spark: SparkSession, base: str) -> DataFrame:
-    """The artist postings of the play table as bitmaps of at most 32,768 row
-    numbers each, the form to store when one artist holds a large share of
-    a day's plays."""
-    return olap.bitmap_postings(play_table_ingest(spark, base), "artistid")
+def artist_chunked_postings(spark: SparkSession, base: str) -> DataFrame:
+    """The artist postings of the play table in chunks of at most 32,768 row
+    numbers, the form to store when one artist holds a large share of a
+    day's plays."""
+    return olap.chunked_postings(play_table_ingest(spark, base), "artistid")
 
 
 def concert_time_parse(spark: SparkSession, base: str) -> DataFrame:

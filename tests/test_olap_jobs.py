@@ -139,33 +139,27 @@ def test_capacity_histogram_against_exact_counts(spark, scale):
             assert abs(g["est_concerts"] - exact) <= tolerance
 
 
-def bitmap_rows(first_row, bitmap):
-    return [first_row + 8 * i + b for i, byte in enumerate(bitmap) for b in range(8) if byte >> b & 1]
-
-
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_bitmap_postings_round_trip_to_lists(spark, scale):
+def test_chunked_postings_concatenate_to_lists(spark, scale):
     base = data_dir(scale)
     lists = {(r["segment_day"], r["artistid"]): r["row_ids"]
              for r in entity_jobs.artist_inverted_index(spark, base).collect()}
-    decoded = {}
-    for r in entity_jobs.artist_bitmap_postings(spark, base).collect():
-        got = bitmap_rows(r["first_row"], r["bitmap"])
-        assert len(got) == r["rows"] > 0
-        assert all(r["first_row"] <= g < r["first_row"] + olap.BITMAP_BITS for g in got)
-        decoded.setdefault((r["segment_day"], r["artistid"]), []).extend(got)
-    assert {k: sorted(v) for k, v in decoded.items()} == lists
+    joined = {}
+    for r in sorted(entity_jobs.artist_chunked_postings(spark, base).collect(), key=lambda r: r["chunk"]):
+        assert r["row_ids"] and all(r["first_row"] <= i < r["first_row"] + olap.CHUNK_ROWS for i in r["row_ids"])
+        joined.setdefault((r["segment_day"], r["artistid"]), []).extend(r["row_ids"])
+    assert joined == lists
 
 
-def test_bitmap_postings_span_chunks(spark):
+def test_chunked_postings_span_chunks(spark):
     day_ms = 1_777_593_600_000
     table = spark.range(70_000).select(
         F.lit(0).alias("partition"), F.col("id").alias("offset"),
         F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("artistid"), F.lit(day_ms).alias("timestamp"))
-    rows = {}
-    for r in olap.bitmap_postings(table, "artistid").collect():
-        rows.setdefault(r["artistid"], []).extend(bitmap_rows(r["first_row"], r["bitmap"]))
-    assert sorted(rows["a"]) == [i for i in range(70_000) if i % 3 == 0]
-    assert sorted(rows["b"]) == [i for i in range(70_000) if i % 3 != 0]
-    chunks = olap.bitmap_postings(table, "artistid").groupBy("artistid").count().collect()
-    assert {r["artistid"]: r["count"] for r in chunks} == {"a": 3, "b": 3}
+    got = {}
+    for r in sorted(olap.chunked_postings(table, "artistid").collect(), key=lambda r: r["chunk"]):
+        assert len(r["row_ids"]) <= olap.CHUNK_ROWS
+        got.setdefault(r["artistid"], []).append(r["row_ids"])
+    assert [x for c in got["a"] for x in c] == [i for i in range(70_000) if i % 3 == 0]
+    assert [x for c in got["b"] for x in c] == [i for i in range(70_000) if i % 3 != 0]
+    assert len(got["a"]) == len(got["b"]) == 3
