@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions import json as js
+from keyflow.functions.rows import select_where
 from keyflow.operators.tables import with_doc
 from keyflow.sources.topics import anchored, distinct_records, entity_type, epoch_millis
 
@@ -141,23 +142,33 @@ def tap_counts(attached: DataFrame) -> DataFrame:
     )
 
 
-def search_documents(records: DataFrame, pattern: str = "live-(.*)") -> DataFrame:
-    """Values of matching topics as search documents: index from the topic's
-    first group, id from topic, partition and offset, record time inserted as
-    ``timestamp`` in epoch milliseconds.  Keys are ignored; records that are not
-    one JSON object are skipped (``exported`` false) and only counted."""
-    matched = records.filter(F.col("topic").rlike(anchored(pattern)))
-    parsed = with_doc(matched)
+def _search_columns(pattern: str) -> tuple[Column, list[Column]]:
     value, doc = F.col("value"), F.col("doc")
     ok = js.is_object(value, doc)
     stamp = F.parse_json(epoch_millis(F.col("timestamp")).cast("string"))
-    rows = parsed.select(
+    return ok, [
         F.regexp_replace(F.col("topic"), anchored(pattern), "$1").alias("index"),
         F.concat_ws("+", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string")).alias("doc_id"),
         F.when(ok, with_member(doc, "timestamp", stamp)).alias("doc"),
-        ok.alias("exported"),
-    )
-    return distinct_records(rows)
+    ]
+
+
+def search_documents(records: DataFrame, pattern: str = "live-(.*)") -> DataFrame:
+    """Values of matching topics as search documents: index from the topic's
+    first group, id from topic, partition and offset, record time inserted as
+    ``timestamp`` in epoch milliseconds.  Keys are ignored; records that are not
+    one JSON object are skipped (``exported`` false) and only counted."""
+    parsed = with_doc(records.filter(F.col("topic").rlike(anchored(pattern))))
+    ok, cols = _search_columns(pattern)
+    return distinct_records(parsed.select(*cols, ok.alias("exported")))
+
+
+def exported_documents(records: DataFrame, pattern: str = "live-(.*)") -> DataFrame:
+    """Only the exported documents of ``search_documents``, each value parsed
+    and checked once (no filter for the optimizer to push below the parse)."""
+    parsed = with_doc(records.filter(F.col("topic").rlike(anchored(pattern))))
+    ok, cols = _search_columns(pattern)
+    return distinct_records(select_where(parsed, ok, *cols))
 
 
 def write_search_index(docs: DataFrame, path: str, logger: Callable[[str], None] = print) -> int:

@@ -81,8 +81,7 @@ def stream_tap_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def search_index_export(spark: SparkSession, base: str) -> DataFrame:
-    docs = rec.search_documents(read_log(spark, base))
-    return docs.filter("exported").select("index", "doc_id", "doc")
+    return rec.exported_documents(read_log(spark, base))
 
 
 def topic_export(spark: SparkSession, base: str, topic: str = "live-venues") -> DataFrame:

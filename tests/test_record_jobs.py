@@ -1,5 +1,7 @@
 """Record validation, routing and log scans against Python readings of the log."""
 
+import json
+
 import duckdb
 import numpy as np
 import pytest
@@ -147,6 +149,24 @@ def test_reject_rates_groups_split_across_batches(spark):
     assert split == whole
 
 
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_search_index_export_matches_python(spark, scale):
+    base = data_dir(scale)
+    log = distinct_log(spark, base)
+    expected = {}
+    for r in log.itertuples():
+        if not r.topic.startswith("live-") or reason_of(r.value) is not None:
+            continue
+        doc = loads(r.value)
+        doc["timestamp"] = int(r.timestamp.value // 1_000_000)
+        expected[f"{r.topic}+{r.partition}+{r.offset}"] = (r.topic[len("live-"):], doc)
+    got = {r["doc_id"]: (r["index"], json.loads(r["doc"])) for r in record_jobs.search_index_export(spark, base).collect()}
+    assert got == expected
+    docs = records.search_documents(read_log(spark, base))
+    assert docs.filter(~docs["exported"]).count() == sum(
+        1 for r in log.itertuples() if r.topic.startswith("live-") and reason_of(r.value) is not None)
+
+
 def test_entity_compaction_latest_and_tombstones(spark):
     base = data_dir("odd")
     log = distinct_log(spark, base)
