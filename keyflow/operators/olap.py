@@ -227,12 +227,20 @@ def segment_profile(table: DataFrame, columns=PROFILE_COLUMNS) -> DataFrame:
     )
 
 
+def numbered_segment_rows(table: DataFrame, dim: str) -> DataFrame:
+    """(segment_day, dim, row_id): rows numbered from 0 by (partition, offset)
+    within each daily segment.  Numbering reads its input twice (block counts,
+    then positions), so the narrow input is checkpointed once rather than
+    ingested twice."""
+    seg = table.select(segment_day(F.col("timestamp")).alias("segment_day"), "partition", "offset", dim).checkpoint()
+    return ordinals(seg, ["segment_day"], ["partition", "offset"], name="row_id").select("segment_day", dim, "row_id")
+
+
 def inverted_index(table: DataFrame, dim: str) -> DataFrame:
     """Per daily segment and value of ``dim``, the ascending row numbers
     holding it; rows are numbered from 0 by (partition, offset) in each
     segment.  The lists of one segment partition its row numbers."""
-    seg = table.withColumn("segment_day", segment_day(F.col("timestamp")))
-    numbered = ordinals(seg, ["segment_day"], ["partition", "offset"], name="row_id")
+    numbered = numbered_segment_rows(table, dim)
     return numbered.groupBy("segment_day", dim).agg(
         F.sort_array(F.collect_list(F.col("row_id").cast("int"))).alias("row_ids"))
 
@@ -249,8 +257,7 @@ def chunked_postings(table: DataFrame, dim: str, chunk_rows: int = CHUNK_ROWS) -
     more than ``chunk_rows`` numbers however many rows a hot value holds, and
     a chunk groups at most that many rows in one task.  Lists combine
     partially inside each task before the shuffle."""
-    seg = table.withColumn("segment_day", segment_day(F.col("timestamp")))
-    numbered = ordinals(seg, ["segment_day"], ["partition", "offset"], name="row_id")
+    numbered = numbered_segment_rows(table, dim)
     chunk = F.floor(F.col("row_id") / F.lit(chunk_rows)).cast("bigint")
     chunks = numbered.groupBy("segment_day", dim, chunk.alias("chunk")).agg(
         F.sort_array(F.collect_list(F.col("row_id").cast("int"))).alias("row_ids"))
@@ -259,6 +266,7 @@ def chunked_postings(table: DataFrame, dim: str, chunk_rows: int = CHUNK_ROWS) -
 
 def with_segments(table: DataFrame, rows_per_segment: int = 5000) -> DataFrame:
     """Number rows by offset within each partition and cut them into segments
-    of ``rows_per_segment``."""
-    numbered = ordinals(table, ["partition"], ["offset"], name="k")
+    of ``rows_per_segment``.  The input is checkpointed once, since numbering
+    reads it twice."""
+    numbered = ordinals(table.checkpoint(), ["partition"], ["offset"], name="k")
     return numbered.withColumn("segment_seq", F.floor(F.col("k") / F.lit(rows_per_segment)).cast("int")).drop("k")
