@@ -55,8 +55,9 @@ def split_good_rejected(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = with_doc(records)
     reason = reject_reason(F.col("value"), F.col("doc"))
     tagged = parsed.select("topic", "partition", "offset", "timestamp", "key", "value", reason.alias("reason"))
-    good = distinct_records(tagged.filter(F.col("reason").isNull()).drop("reason"))
-    rejected = distinct_records(tagged.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "timestamp", "reason"))
+    frame = [F.col(c) for c in ("topic", "partition", "offset", "timestamp")]
+    good = distinct_records(select_where(tagged, F.col("reason").isNull(), *frame, F.col("key"), F.col("value")))
+    rejected = distinct_records(select_where(tagged, F.col("reason").isNotNull(), *frame, F.col("reason")))
     return good, rejected
 
 
