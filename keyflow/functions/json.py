@@ -50,7 +50,12 @@ def _collapsed(value: Column) -> Column:
 
 
 def well_formed(value: Column | str, parsed: Column | None = None) -> Column:
-    """True when the text is exactly one JSON value with no repeated names; never null."""
+    """True when the text is exactly one JSON value with no repeated names; never null.
+
+    The check holds a lambda, which Spark never shares between uses in one
+    projection; a caller needing it more than once computes it in a column
+    of its own first (Spark does not copy costly columns into the next
+    projection)."""
     value = _col(value)
     parsed = parse(value) if parsed is None else parsed
     # A collapsed container is "0", which the number alternative accepts.
@@ -68,11 +73,11 @@ def is_object(value: Column | str, parsed: Column | None = None) -> Column:
     return well_formed(value, parsed) & (first_char(value) == F.lit("{"))
 
 
-def kind(value: Column | str, parsed: Column | None = None) -> Column:
-    """object, array, string, number, boolean or null for well-formed text, else null."""
-    value = _col(value)
+def kind_of_valid(value: Column | str) -> Column:
+    """object, array, string, number, boolean or null, read from the first
+    character of text already known to be well formed."""
     c = first_char(value)
-    k = (
+    return (
         F.when(c == "{", "object")
         .when(c == "[", "array")
         .when(c == '"', "string")
@@ -80,7 +85,12 @@ def kind(value: Column | str, parsed: Column | None = None) -> Column:
         .when(c == "n", "null")
         .otherwise("number")
     )
-    return F.when(well_formed(value, parsed), k)
+
+
+def kind(value: Column | str, parsed: Column | None = None) -> Column:
+    """object, array, string, number, boolean or null for well-formed text, else null."""
+    value = _col(value)
+    return F.when(well_formed(value, parsed), kind_of_valid(value))
 
 
 def compact(value: Column | str) -> Column:

@@ -35,12 +35,11 @@ def reject_reason(value: Column, parsed: Column) -> Column:
 def classify(records: DataFrame) -> DataFrame:
     """Every distinct record with status good or rejected and the reason;
     the value itself is never carried into the output."""
-    parsed = with_doc(records)
-    reason = reject_reason(F.col("value"), F.col("doc"))
+    parsed = with_doc(records).withColumn("reason", reject_reason(F.col("value"), F.col("doc")))
     rows = parsed.select(
         "topic", "partition", "offset", "timestamp",
-        F.when(reason.isNull(), F.lit(GOOD)).otherwise(F.lit(REJECTED)).alias("status"),
-        reason.alias("reason"),
+        F.when(F.col("reason").isNull(), F.lit(GOOD)).otherwise(F.lit(REJECTED)).alias("status"),
+        "reason",
     )
     return distinct_records(rows)
 
@@ -71,12 +70,12 @@ def write_quarantine(records: DataFrame, good_path: str, rejected_path: str) ->
 def json_ingest(records: DataFrame) -> DataFrame:
     """Every record as arbitrary JSON: its kind, an error for malformed text
     and the value re-serialized compactly with members in original order."""
-    parsed = with_doc(records)
-    value, doc = F.col("value"), F.col("doc")
-    ok = js.well_formed(value, doc)
+    value = F.col("value")
+    parsed = with_doc(records).withColumn("ok", js.well_formed(value, F.col("doc")))
+    ok = F.col("ok")
     rows = parsed.select(
         "topic", "partition", "offset", "key",
-        F.when(value.isNull(), F.lit("absent")).otherwise(js.kind(value, doc)).alias("kind"),
+        F.when(value.isNull(), F.lit("absent")).when(ok, js.kind_of_valid(value)).alias("kind"),
         F.when(value.isNotNull() & ~ok, F.lit("malformed")).alias("error"),
         F.when(ok, js.compact(value)).alias("parsed"),
     )
@@ -116,10 +115,11 @@ def attach_schemas(records: DataFrame, schemas: DataFrame, pattern: str = "live-
     catalog = F.broadcast(schemas.select("type", F.col("schema").alias("schema")))
     joined = parsed.join(catalog, "type", "left")
     value, doc = F.col("value"), F.col("doc")
-    reason = F.coalesce(reject_reason(value, doc), F.when(F.col("schema").isNull(), F.lit(UNKNOWN_TYPE)))
+    joined = joined.withColumn(
+        "reason", F.coalesce(reject_reason(value, doc), F.when(F.col("schema").isNull(), F.lit(UNKNOWN_TYPE))))
+    reason = F.col("reason")
     rows = joined.select(
-        "topic", "partition", "offset", "key", "type", "schema",
-        reason.alias("reason"),
+        "topic", "partition", "offset", "key", "type", "schema", "reason",
         F.when(reason.isNull(), F.concat(F.lit(out_prefix), F.col("type"))).alias("out_topic"),
         F.when(reason.isNull(), without_member(value, doc, "_type")).alias("payload"),
     )
@@ -127,11 +127,15 @@ def attach_schemas(records: DataFrame, schemas: DataFrame, pattern: str = "live-
 
 
 def routed(attached: DataFrame) -> DataFrame:
-    return attached.filter(F.col("reason").isNull()).select("out_topic", "key", "partition", "offset", "type", "schema", "payload")
+    """The wrapped records; kept by a generator, not a filter, so the reason
+    is not computed again below the dedup."""
+    cols = [F.col(c) for c in ("out_topic", "key", "partition", "offset", "type", "schema", "payload")]
+    return select_where(attached, F.col("reason").isNull(), *cols)
 
 
 def quarantined(attached: DataFrame) -> DataFrame:
-    return attached.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
+    """Records that cannot be wrapped, with the reason and never the value."""
+    return select_where(attached, F.col("reason").isNotNull(), *[F.col(c) for c in ("topic", "partition", "offset", "reason")])
 
 
 def tap_counts(attached: DataFrame) -> DataFrame:
@@ -144,8 +148,9 @@ def tap_counts(attached: DataFrame) -> DataFrame:
 
 
 def _search_columns(pattern: str) -> tuple[Column, list[Column]]:
-    value, doc = F.col("value"), F.col("doc")
-    ok = js.is_object(value, doc)
+    """The exported test (read from column ``ok``) and the document columns."""
+    doc = F.col("doc")
+    ok = F.col("ok")
     stamp = F.parse_json(epoch_millis(F.col("timestamp")).cast("string"))
     return ok, [
         F.regexp_replace(F.col("topic"), anchored(pattern), "$1").alias("index"),
@@ -159,7 +164,7 @@ def search_documents(records: DataFrame, pattern: str = "live-(.*)") -> DataFram
     first group, id from topic, partition and offset, record time inserted as
     ``timestamp`` in epoch milliseconds.  Keys are ignored; records that are not
     one JSON object are skipped (``exported`` false) and only counted."""
-    parsed = with_doc(records.filter(F.col("topic").rlike(anchored(pattern))))
+    parsed = _search_input(records, pattern)
     ok, cols = _search_columns(pattern)
     return distinct_records(parsed.select(*cols, ok.alias("exported")))
 
@@ -167,11 +172,16 @@ def search_documents(records: DataFrame, pattern: str = "live-(.*)") -> DataFram
 def exported_documents(records: DataFrame, pattern: str = "live-(.*)") -> DataFrame:
     """Only the exported documents of ``search_documents``, each value parsed
     and checked once (no filter for the optimizer to push below the parse)."""
-    parsed = with_doc(records.filter(F.col("topic").rlike(anchored(pattern))))
+    parsed = _search_input(records, pattern)
     ok, cols = _search_columns(pattern)
     return distinct_records(select_where(parsed, ok, *cols))
 
 
+def _search_input(records: DataFrame, pattern: str) -> DataFrame:
+    parsed = with_doc(records.filter(F.col("topic").rlike(anchored(pattern))))
+    return parsed.withColumn("ok", js.is_object(F.col("value"), F.col("doc")))
+
+
 def write_search_index(docs: DataFrame, path: str, logger: Callable[[str], None] = print) -> int:
     """One output folder per index; the count of skipped records is reported
     as a warning, never as a failure.  Returns that count."""
