@@ -200,28 +200,34 @@ PROFILE_COLUMNS = (("id", "STRING"), ("customerid", "STRING"), ("artistid", "STR
 def segment_profile(table: DataFrame, columns=PROFILE_COLUMNS) -> DataFrame:
     """Per daily segment and column: type, rows, distinct values, defaulted
     nulls, minimum and maximum as text (strings by code point, numbers
-    numerically).  Columns are unpivoted into one aggregation."""
+    numerically).
+
+    Columns are unpivoted, then aggregated in two steps: rows per distinct
+    value (a hash aggregation that also folds repeated values inside each
+    task, such as a hot artist), then per column over the distinct values,
+    where the text minimum and maximum are taken from far fewer rows."""
     entries = []
     for name, typ in columns:
         numeric = typ != "STRING"
-        text = F.col(name).cast("string")
         is_null = (F.col(name) == 0) if name == "count" else (F.col(name) == "null") if not numeric else F.lit(False)
         entries.append(F.struct(
-            F.lit(name).alias("column"), F.lit(typ).alias("type"), text.alias("text"),
+            F.lit(name).alias("column"), F.lit(typ).alias("type"), F.col(name).cast("string").alias("text"),
             (F.col(name).cast("bigint") if numeric else F.lit(None).cast("bigint")).alias("num"),
             is_null.alias("is_null"),
         ))
     long = table.select(segment_day(F.col("timestamp")).alias("segment_day"), F.explode(F.array(*entries)).alias("e")) \
         .select("segment_day", "e.*")
-    agg = long.groupBy("segment_day", "column", "type").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("text").alias("cardinality"),
-        F.count_if("is_null").alias("nulls"),
+    values = long.groupBy("segment_day", "column", "type", "text").agg(
+        F.count(F.lit(1)).alias("n"), F.min("num").alias("num"), F.max("is_null").alias("is_null"))
+    agg = values.groupBy("segment_day", "column", "type").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("cardinality"),
+        F.sum(F.when(F.col("is_null"), F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("nulls"),
         F.min("text").alias("min_text"), F.max("text").alias("max_text"),
         F.min("num").alias("min_num"), F.max("num").alias("max_num"),
     )
     return agg.select(
-        "segment_day", "column", "type", "rows", "cardinality", F.col("nulls").cast("bigint").alias("nulls"),
+        "segment_day", "column", "type", "rows", "cardinality", "nulls",
         F.coalesce(F.col("min_num").cast("string"), F.col("min_text")).alias("min"),
         F.coalesce(F.col("max_num").cast("string"), F.col("max_text")).alias("max"),
     )

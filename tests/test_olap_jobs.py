@@ -1,5 +1,6 @@
 """Pre-aggregates, rollups, postings and sketches against exact answers."""
 
+import datetime
 import math
 
 import pytest
@@ -163,3 +164,21 @@ def test_chunked_postings_span_chunks(spark):
     assert [x for c in got["a"] for x in c] == [i for i in range(70_000) if i % 3 == 0]
     assert [x for c in got["b"] for x in c] == [i for i in range(70_000) if i % 3 != 0]
     assert len(got["a"]) == len(got["b"]) == 3
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_segment_profile_matches_pandas(spark, scale):
+    base = data_dir(scale)
+    plays = olap_jobs.play_table_ingest(spark, base).toPandas()
+    plays["segment_day"] = (plays["timestamp"] // 86_400_000).map(
+        lambda d: (datetime.date(1970, 1, 1) + datetime.timedelta(days=int(d))))
+    expected = {}
+    for day, seg in plays.groupby("segment_day"):
+        for column, typ in olap.PROFILE_COLUMNS:
+            values = seg[column].tolist()
+            nulls = sum(1 for v in values if (v == "null" if typ == "STRING" else (column == "count" and v == 0)))
+            lo, hi = min(values), max(values)
+            expected[(day, column)] = (typ, len(values), len(set(values)), nulls, str(lo), str(hi))
+    got = {(r["segment_day"], r["column"]): (r["type"], r["rows"], r["cardinality"], r["nulls"], r["min"], r["max"])
+           for r in entity_jobs.segment_profile(spark, base).collect()}
+    assert got == expected
