@@ -206,30 +206,56 @@ class RejectRateExceeded(RuntimeError):
     """Raised by the guarded stream at the first reject over the rate threshold."""
 
 
+MINUTE_US = 60_000_000
+
+
+def stored_rejects(spark: SparkSession, quarantine_path: str, minutes: list[int], batch_id: int) -> DataFrame | None:
+    """Rejects stored by earlier micro-batches in the given minutes of record
+    time.  The store is laid out as ``minute=M/batch_id=N``, so only those
+    minutes' folders are listed and read, however long the stream has run."""
+    if not minutes:
+        return None
+    glob = f"{quarantine_path}/minute={{{','.join(str(m) for m in sorted(minutes))}}}"
+    try:
+        stored = spark.read.option("basePath", quarantine_path).parquet(glob)
+    except AnalysisException:
+        return None
+    return stored.filter(F.col("batch_id") < batch_id)
+
+
 def guarded_quarantine(spark: SparkSession, source: str, quarantine_path: str, checkpoint: str, threshold: float = 0.0,
                        window_ms: int = 1000, available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
-    """Quarantine rejected records per micro-batch and stop the query with an
-    error when a reject's recent rate in its topic partition exceeds the
-    threshold.  Rates count the rejects already stored within the window."""
+    """Quarantine rejected records per micro-batch, each with its recent reject
+    rate, and stop the query with an error when a rate exceeds the threshold.
+
+    A batch's rejects are counted against the rejects stored by earlier
+    batches in the minutes their windows reach (``stored_rejects``) and
+    against each other; the store is written by minute of record time and
+    batch id with dynamic partition overwrite, so a replayed batch replaces
+    only its own files.  Rates equal the batch job's when each partition
+    arrives in offset order, as a topic delivers it."""
     stream = read_log_stream(spark, source, "music_records", max_files)
     _good, rejected = records.split_good_rejected(stream)
+    window_us = window_ms * 1000
+    frame = ["topic", "partition", "offset", "timestamp"]
 
     def guard(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
-        batch = batch.withColumn("batch_id", F.lit(batch_id))
-        try:
-            earlier = bs.read.parquet(quarantine_path).filter(F.col("batch_id") < batch_id)
-            lo = batch.agg(F.min("timestamp")).first()[0]
-            if lo is not None:
-                earlier = earlier.filter(F.col("timestamp") >= F.lit(lo) - F.expr(f"INTERVAL {window_ms} MILLISECONDS"))
-            pool = earlier.select("topic", "partition", "offset", "timestamp").unionByName(
-                batch.select("topic", "partition", "offset", "timestamp"))
-        except Exception:
-            pool = batch.select("topic", "partition", "offset", "timestamp")
-        rates = records.reject_rates(pool, window_ms, threshold).join(
-            batch.select("topic", "partition", "offset"), ["topic", "partition", "offset"])
-        batch.drop("batch_id").write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-        first_fail = rates.filter(F.col("decision") == "fail").orderBy("topic", "partition", "offset").first()
+        batch.persist()
+        t = F.unix_micros(F.col("timestamp"))
+        reach = F.sequence(F.floor((t - F.lit(window_us)) / F.lit(MINUTE_US)), F.floor(t / F.lit(MINUTE_US))).cast("array<bigint>")
+        minutes = [r["m"] for r in batch.select(F.explode(reach).alias("m")).distinct().collect()]
+        earlier = stored_rejects(bs, quarantine_path, minutes, batch_id)
+        pool = batch.select(*frame) if earlier is None else earlier.select(*frame).unionByName(batch.select(*frame))
+        rates = records.reject_rates(pool, window_ms, threshold)
+        out = batch.join(rates, ["topic", "partition", "offset"]).select(
+            *frame, "reason", "rate", "decision", F.floor(t / F.lit(MINUTE_US)).cast("bigint").alias("minute"),
+            F.lit(batch_id).alias("batch_id"))
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("minute", "batch_id").parquet(quarantine_path))
+        first_fail = (bs.read.parquet(quarantine_path).filter((F.col("batch_id") == batch_id) & (F.col("decision") == "fail"))
+                      .orderBy("topic", "partition", "offset").first())
+        batch.unpersist()
         if first_fail is not None:
             raise RejectRateExceeded(f"reject rate {first_fail['rate']} over {threshold} at {first_fail['topic']}/"
                                      f"{first_fail['partition']}/{first_fail['offset']}")

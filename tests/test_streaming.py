@@ -143,6 +143,20 @@ def test_guard_stops_at_first_fail(spark, scratch):
             q.awaitTermination()
 
 
+def test_guard_rates_across_batches_equal_batch(spark, scratch):
+    base = data_dir("odd")
+    src, q = f"{scratch}/src", f"{scratch}/q"
+    log = spark.read.parquet(f"{base}/music_records.parquet")
+    for lo, hi in ((0, 600), (600, 2000), (2000, None)):
+        part = log.filter(F.col("offset") >= lo) if hi is None else log.filter((F.col("offset") >= lo) & (F.col("offset") < hi))
+        part.coalesce(1).write.mode("append").parquet(f"{src}/music_records.parquet")
+    jobs.guarded_quarantine(spark, src, q, f"{scratch}/ck", threshold=1e9, max_files=1).awaitTermination()
+    cols = ["topic", "partition", "offset", "rate"]
+    stored = spark.read.parquet(q)
+    assert stored.select("batch_id").distinct().count() == 3
+    assert rows(stored, cols) == rows(record_jobs.error_rate_guard(spark, base, 1e9), cols)
+
+
 def test_entity_tables_stream_equals_batch(spark, scratch):
     from keyflow.operators import tables
 
