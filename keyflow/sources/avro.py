@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
