@@ -44,6 +44,23 @@ SELECT it.sku AS sku, CAST(SUM(it.quantity) AS BIGINT) AS units, COUNT(DISTINCT
 FROM items GROUP BY 1
 """
 
+ORDER_ENRICHMENT_WINDOW_JOIN_SQL = """
+-- Every pair of a distinct order and a distinct enrichment with equal orderId in
+-- the same UTC day, priced, with the enrichment appended to userId.
+WITH o AS (SELECT DISTINCT partition, "offset", "timestamp", orderId, storeId, userId, lineItems FROM order_records),
+e AS (SELECT DISTINCT partition, "offset", "timestamp", orderId, enriched FROM order_enrichments)
+SELECT o.partition AS order_partition, o."offset" AS order_offset, e.partition AS enrich_partition,
+       e."offset" AS enrich_offset, date_trunc('day', o."timestamp" AT TIME ZONE 'UTC') AS window_start,
+       o.orderId, o.storeId, o.userId || '_' || e.enriched AS userId,
+  list_transform(o.lineItems, lambda it, i: {
+    'sku': it.sku, 'quantity': it.quantity,
+    'price': CAST((o.orderId * 7919 + (i - 1) * 104729 + CAST(it.sku AS BIGINT) * 31) % 10000 AS DOUBLE) / 100.0::DOUBLE,
+    'retailPrice': floor(CAST((o.orderId * 7919 + (i - 1) * 104729 + CAST(it.sku AS BIGINT) * 31) % 10000 AS DOUBLE)
+                         / 100.0::DOUBLE * 1.10::DOUBLE * 100.0::DOUBLE) / 100.0::DOUBLE}) AS lineItems
+FROM o JOIN e ON o.orderId = e.orderId
+ AND date_trunc('day', o."timestamp" AT TIME ZONE 'UTC') = date_trunc('day', e."timestamp" AT TIME ZONE 'UTC')
+"""
+
 ORDER_REKEY_SQL = """
 -- The key rebuilt from the value's orderId and cast to text.
 SELECT partition, "offset", CAST(orderId AS VARCHAR) AS key_orderId, orderId, storeId, userId FROM order_records

@@ -43,6 +43,15 @@ SELECT topic, partition, "offset", "timestamp",
 FROM h WHERE high IS NOT NULL AND epoch_us("timestamp") < epoch_us(high) - 5000000
 """
 
+ENTITY_COMPACTION_SQL = """
+-- Current state per (topic, key) of the entity topics: the distinct record with
+-- the greatest (partition, offset); a null value deletes the key.
+WITH r AS (SELECT DISTINCT topic, partition, "offset", key, value FROM music_records
+           WHERE topic IN ('live-customers', 'live-artists', 'live-venues', 'live-events') AND key IS NOT NULL),
+latest AS (SELECT *, row_number() OVER (PARTITION BY topic, key ORDER BY partition DESC, "offset" DESC) AS rn FROM r)
+SELECT topic, key, partition, "offset", value FROM latest WHERE rn = 1 AND value IS NOT NULL
+"""
+
 
 def topic_scan(spark: SparkSession, base: str, names=DEFAULT_SCAN_TOPICS, start=None) -> DataFrame:
     return topics.topic_scan(read_log(spark, base), names, start)
