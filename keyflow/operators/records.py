@@ -109,21 +109,25 @@ def attach_schemas(records: DataFrame, schemas: DataFrame, pattern: str = "live-
     quarantine reason for anything that cannot be wrapped.
 
     The schema catalog holds one row per entity type, a fixed handful, so it
-    is broadcast: the record side, dominated by a few hot types, never shuffles."""
+    is broadcast: the record side, dominated by a few hot types, never
+    shuffles for it.  Copies are removed before the schema text is attached,
+    so the dedup shuffle carries a known-type flag, not a schema per record."""
     matched = records.filter(F.col("topic").rlike(anchored(pattern)))
     parsed = with_doc(matched).withColumn("type", entity_type(F.col("topic")))
-    catalog = F.broadcast(schemas.select("type", F.col("schema").alias("schema")))
-    joined = parsed.join(catalog, "type", "left")
+    known = F.broadcast(schemas.select("type", F.lit(True).alias("_known")))
+    joined = parsed.join(known, "type", "left")
     value, doc = F.col("value"), F.col("doc")
     joined = joined.withColumn(
-        "reason", F.coalesce(reject_reason(value, doc), F.when(F.col("schema").isNull(), F.lit(UNKNOWN_TYPE))))
+        "reason", F.coalesce(reject_reason(value, doc), F.when(F.col("_known").isNull(), F.lit(UNKNOWN_TYPE))))
     reason = F.col("reason")
-    rows = joined.select(
-        "topic", "partition", "offset", "key", "type", "schema", "reason",
+    rows = distinct_records(joined.select(
+        "topic", "partition", "offset", "key", "type", "reason",
         F.when(reason.isNull(), F.concat(F.lit(out_prefix), F.col("type"))).alias("out_topic"),
         F.when(reason.isNull(), without_member(value, doc, "_type")).alias("payload"),
-    )
-    return distinct_records(rows)
+    ))
+    catalog = F.broadcast(schemas.select("type", F.col("schema").alias("schema")))
+    return rows.join(catalog, "type", "left").select(
+        "topic", "partition", "offset", "key", "type", "schema", "reason", "out_topic", "payload")
 
 
 def routed(attached: DataFrame) -> DataFrame:
