@@ -81,3 +81,18 @@ def test_transforms_run_in_listed_order(spark):
     assert str(row["value"]["at"]) == "2026-05-01 10:00:00" and row["topic"] == "x"
     kept = orders.transform_chain(spark.createDataFrame([("OUT-in-x",)], "topic string"), [orders.RegexRoute("in-(.*)", "$1")])
     assert kept.first()["topic"] == "OUT-in-x"
+
+
+def test_json_publish_parses_back_to_the_rows(spark):
+    import json
+
+    base = data_dir("odd")
+    rows = {(r["partition"], r["offset"]): r for r in order_jobs.order_pricing_stream(spark, base).collect()}
+    published = order_jobs.json_publish_purchase_orders(spark, base).collect()
+    assert len(published) == len(rows)
+    for p in published:
+        row = rows[(p["partition"], p["offset"])]
+        assert p["key"] == row["key"]
+        assert json.loads(p["value"]) == {
+            "orderId": row["orderId"], "storeId": row["storeId"], "userId": row["userId"],
+            "lineItems": [item.asDict() for item in row["lineItems"]]}

@@ -175,3 +175,23 @@ def test_entity_compaction_latest_and_tombstones(spark):
     expected = {(r.topic, r.key): r.value for r in latest.itertuples() if r.value is not None}
     got = {(r["topic"], r["key"]): r["value"] for r in record_jobs.entity_compaction(spark, base).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_segment_row_export_matches_python(spark, scale):
+    from keyflow.plans import entity_jobs
+    from tests.strict_json import string_member
+
+    base = data_dir(scale)
+    expected = {}
+    for r in distinct_log(spark, base, "live-streams").itertuples():
+        if r.value is None or reason_of(r.value) is not None:
+            continue
+        o = loads(r.value)
+        ts = r.timestamp.to_pydatetime()
+        time = ts.strftime("%Y-%m-%dT%H:%M:%S.") + f"{ts.microsecond // 1000:03d}Z"
+        expected[(r.partition, r.offset)] = (ts.replace(minute=0, second=0, microsecond=0), time,
+                                             *(string_member(o, n, "null") for n in ("id", "customerid", "artistid")))
+    got = {(g["partition"], g["offset"]): (g["segment_start"], g["time"], g["id"], g["customerid"], g["artistid"])
+           for g in entity_jobs.segment_row_export(spark, base).collect()}
+    assert got == expected
