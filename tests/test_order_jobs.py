@@ -96,3 +96,36 @@ def test_json_publish_parses_back_to_the_rows(spark):
         assert json.loads(p["value"]) == {
             "orderId": row["orderId"], "storeId": row["storeId"], "userId": row["userId"],
             "lineItems": [item.asDict() for item in row["lineItems"]]}
+
+
+def avro_long(n):
+    z = (n << 1) ^ (n >> 63)
+    out = bytearray()
+    while True:
+        b = z & 0x7F
+        z >>= 7
+        if z:
+            out.append(b | 0x80)
+        else:
+            out.append(b)
+            return bytes(out)
+
+
+def avro_string(s):
+    b = s.encode("utf-8")
+    return avro_long(len(b)) + b
+
+
+def test_avro_publish_bodies_are_avro_binary(spark):
+    base = data_dir("odd")
+    got = {(r["partition"], r["offset"]): r for r in order_jobs.avro_order_publish(spark, base).collect()}
+    src = spark.read.parquet(f"{base}/order_records.parquet").dropDuplicates(["partition", "offset"]).collect()
+    assert len(got) == len(src)
+    assert len({(r["key_schema_id"], r["value_schema_id"]) for r in got.values()}) == 1
+    for r in src:
+        items = r["lineItems"]
+        array = (avro_long(len(items)) + b"".join(avro_string(i["sku"]) + avro_long(i["quantity"]) for i in items) + b"\x00"
+                 if items else b"\x00")
+        g = got[(r["partition"], r["offset"])]
+        assert bytes(g["key_body"]) == avro_string(str(r["orderId"]))
+        assert bytes(g["value_body"]) == avro_long(r["orderId"]) + avro_string(r["storeId"]) + avro_string(r["userId"]) + array
