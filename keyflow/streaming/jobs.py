@@ -207,17 +207,23 @@ class RejectRateExceeded(RuntimeError):
 
 
 MINUTE_US = 60_000_000
+GLOB_MINUTES = 512
 
 
 def stored_rejects(spark: SparkSession, quarantine_path: str, minutes: list[int], batch_id: int) -> DataFrame | None:
     """Rejects stored by earlier micro-batches in the given minutes of record
     time.  The store is laid out as ``minute=M/batch_id=N``, so only those
-    minutes' folders are listed and read, however long the stream has run."""
+    minutes' folders are listed and read, however long the stream has run.
+    A batch reaching more than ``GLOB_MINUTES`` minutes (a backfill) lists
+    the store once and prunes by the minute partition instead."""
     if not minutes:
         return None
-    glob = f"{quarantine_path}/minute={{{','.join(str(m) for m in sorted(minutes))}}}"
     try:
-        stored = spark.read.option("basePath", quarantine_path).parquet(glob)
+        if len(minutes) > GLOB_MINUTES:
+            stored = spark.read.parquet(quarantine_path).filter(F.col("minute").isin(sorted(minutes)))
+        else:
+            glob = f"{quarantine_path}/minute={{{','.join(str(m) for m in sorted(minutes))}}}"
+            stored = spark.read.option("basePath", quarantine_path).parquet(glob)
     except AnalysisException:
         return None
     return stored.filter(F.col("batch_id") < batch_id)

@@ -157,6 +157,11 @@ def test_guard_rates_across_batches_equal_batch(spark, scratch):
     assert rows(stored, cols) == rows(record_jobs.error_rate_guard(spark, base, 1e9), cols)
 
 
+def test_guard_rates_with_store_listing(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "GLOB_MINUTES", 1)
+    test_guard_rates_across_batches_equal_batch(spark, scratch)
+
+
 def test_entity_tables_stream_equals_batch(spark, scratch):
     from keyflow.operators import tables
 
