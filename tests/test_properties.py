@@ -45,10 +45,10 @@ def test_knn_join_equals_brute_force(spark, sites, probes, k, leaf):
     assert got == {key: rank for key, (_d, rank) in exp.items()}
 
 
-text = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=6)
+short_text = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=6)
 json_values = st.recursive(
-    st.none() | st.booleans() | st.integers(-10**6, 10**6) | st.floats(allow_nan=False, allow_infinity=False) | text,
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(text, inner, max_size=3),
+    st.none() | st.booleans() | st.integers(-10**6, 10**6) | st.floats(allow_nan=False, allow_infinity=False) | short_text,
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(short_text, inner, max_size=3),
     max_leaves=8,
 )
 
