@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.session import cut_lineage
+
 ROW_BLOCK = 1 << 16
 
 
@@ -171,9 +173,9 @@ def approx_histogram(rows: DataFrame, group: str, value: str, bins: int = 10, k:
     daily = rows.filter(v.isNotNull()).groupBy(group, "day").agg(
         F.expr(f"kll_sketch_agg_bigint(CAST({value} AS BIGINT), {k})").alias("sketch"),
         F.count(F.lit(1)).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
-    merged = daily.groupBy(group).agg(F.expr("kll_merge_agg_bigint(sketch)").alias("sketch"),
+    merged = cut_lineage(daily.groupBy(group).agg(F.expr("kll_merge_agg_bigint(sketch)").alias("sketch"),
                                       F.sum("n").cast("bigint").alias("rows"), F.min("lo").alias("lo"),
-                                      F.max("hi").alias("hi")).checkpoint()
+                                      F.max("hi").alias("hi")))
     span = merged.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
     if span is None or span["lo"] is None:
         return merged.select(group, "rows", F.lit(0).alias("bin"), F.lit(0).cast("bigint").alias("lower"),
@@ -238,7 +240,7 @@ def numbered_segment_rows(table: DataFrame, dim: str) -> DataFrame:
     within each daily segment.  Numbering reads its input twice (block counts,
     then positions), so the narrow input is checkpointed once rather than
     ingested twice."""
-    seg = table.select(segment_day(F.col("timestamp")).alias("segment_day"), "partition", "offset", dim).checkpoint()
+    seg = cut_lineage(table.select(segment_day(F.col("timestamp")).alias("segment_day"), "partition", "offset", dim))
     return ordinals(seg, ["segment_day"], ["partition", "offset"], name="row_id").select("segment_day", dim, "row_id")
 
 
@@ -274,5 +276,5 @@ def with_segments(table: DataFrame, rows_per_segment: int = 5000) -> DataFrame:
     """Number rows by offset within each partition and cut them into segments
     of ``rows_per_segment``.  The input is checkpointed once, since numbering
     reads it twice."""
-    numbered = ordinals(table.checkpoint(), ["partition"], ["offset"], name="k")
+    numbered = ordinals(cut_lineage(table), ["partition"], ["offset"], name="k")
     return numbered.withColumn("segment_seq", F.floor(F.col("k") / F.lit(rows_per_segment)).cast("int")).drop("k")

@@ -74,15 +74,24 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder, named by spark.checkpoint.dir.
 
     Jobs that cut lineage or keep side tables write below it, so that a lost
-    executor never takes the only copy with it."""
+    executor never takes the only copy with it.  A session that names none
+    uses ``_checkpoints`` below its warehouse folder, which a cluster keeps
+    on shared storage as well."""
     conf = configured_checkpoint_dir(spark)
     if not conf:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their work tables")
+        conf = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(conf)
     return conf.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared work folder; later
+    reads start from the written copy, whatever happens to executors."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_work_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name below the shared folder for one job's side output."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
