@@ -88,25 +88,27 @@ def event_sellthrough(spark: SparkSession, base: str) -> DataFrame:
     return out.select("eventid", "artistid", "venueid", "capacity", "tickets_sold", share.alias("sell_through"))
 
 
+CONTACT_TOPICS = ("live-emails", "live-phones", "live-addresses")
+
+
 def customer_contact_view(spark: SparkSession, base: str) -> DataFrame:
-    """Current customers with their emails and contact record counts; the
-    contact topics are aggregated per customer before the join, so the bot
-    customer keying many records becomes one row."""
+    """Current customers with their emails and contact record counts.  The
+    three contact topics are read in one scan and aggregated per customer in
+    one pass (partial aggregates inside each task, so the bot customer keying
+    many records becomes one row per task), then joined once."""
     log = read_log(spark, base)
-    doc = F.col("doc")
+    doc, topic = F.col("doc"), F.col("topic")
     customers = current_objects(spark, base, "live-customers").select(
         F.col("key").alias("customer_id"), js.string_member(doc, "fullname").alias("fullname"))
-
-    def contacts(topic: str, *extra):
-        return tables.object_rows(log, topic, F.col("partition"), F.col("offset"),
-                                  js.string_member(doc, "customerid").alias("customer_id"), *extra)
-
-    emails = contacts("live-emails", js.string_member(doc, "email").alias("email")).groupBy("customer_id") \
-        .agg(F.array_sort(F.collect_set("email")).alias("emails"))
-    phones = contacts("live-phones").groupBy("customer_id").agg(F.count(F.lit(1)).alias("phone_records"))
-    addresses = contacts("live-addresses").groupBy("customer_id").agg(F.count(F.lit(1)).alias("address_records"))
-    out = customers.join(emails, "customer_id", "left").join(phones, "customer_id", "left") \
-        .join(addresses, "customer_id", "left")
+    contacts = tables.object_rows(
+        log.filter(topic.isin(list(CONTACT_TOPICS))), None, topic, F.col("partition"), F.col("offset"),
+        js.string_member(doc, "customerid").alias("customer_id"),
+        F.when(topic == "live-emails", js.string_member(doc, "email")).alias("email"))
+    per_customer = contacts.groupBy("customer_id").agg(
+        F.array_sort(F.collect_set("email")).alias("emails"),
+        F.count_if(F.col("topic") == "live-phones").alias("phone_records"),
+        F.count_if(F.col("topic") == "live-addresses").alias("address_records"))
+    out = customers.join(per_customer, "customer_id", "left")
     return out.select(
         "customer_id", "fullname",
         F.coalesce(F.col("emails"), F.array().cast("array<string>")).alias("emails"),
