@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions import json as js
 from keyflow.operators.records import with_member
-from keyflow.session import local_path
+from keyflow.session import cut_lineage, local_path
 
 ID_HEX_DIGITS = 24
 
@@ -63,42 +63,47 @@ def generated_id(seq: Column, doc: Column, attempt: int | Column = 0) -> Column:
 ID_ATTEMPTS = 8
 
 
-def _assign_ids(pending: DataFrame, taken: DataFrame, attempts: int = ID_ATTEMPTS) -> DataFrame:
-    """Generated ids for arrivals without one: the first of the arrival's
-    candidate ids (attempt 0, 1, ...) that no document or accepted arrival
-    holds.  All candidates meet the ids in use in one anti-join, so the
-    collection is shuffled once whatever the number of attempts."""
-    tries = F.explode(F.sequence(F.lit(0), F.lit(attempts - 1))).alias("attempt")
-    cands = pending.select("seq", "doc", tries)
-    cands = cands.withColumn("_id", generated_id(F.col("seq"), F.col("doc"), F.col("attempt")))
-    free = cands.join(taken.select("_id").distinct(), "_id", "left_anti")
-    return free.groupBy("seq").agg(F.min_by("_id", "attempt").alias("_id"), F.any_value("doc").alias("doc"))
-
-
 def classify_arrivals(arrivals: DataFrame) -> DataFrame:
     """Arrivals with ``reason`` null_doc, invalid_doc or null (valid)."""
     reason = F.when(F.col("doc").isNull(), F.lit("null_doc")).when(~js.is_object(F.col("doc")), F.lit("invalid_doc"))
     return arrivals.select("seq", "_id", "doc", reason.alias("reason"))
 
 
-def insert(coll: DataFrame, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+def insert(coll: DataFrame, arrivals: DataFrame, attempts: int = ID_ATTEMPTS) -> tuple[DataFrame, DataFrame]:
     """(resulting collection with origin, rejected arrivals with seq and reason).
 
     Arrivals are taken alone in seq order: a valid arrival whose id exists, or
-    was taken by an earlier accepted arrival, is a duplicate.  Missing ids are
-    generated."""
+    was taken by an earlier accepted arrival, is a duplicate.  An arrival
+    without an id gets the first of its candidate ids (attempt 0, 1, ...)
+    that no document or accepted arrival holds.
+
+    Given ids and all generated candidates meet the collection's ids in one
+    join, written once to the shared work folder (it holds a batch's worth
+    of rows), so the collection is shuffled once whatever the number of
+    attempts; the accepted given ids are removed from the candidates by a
+    second, small anti-join."""
     assessed = classify_arrivals(arrivals)
     valid = assessed.filter(F.col("reason").isNull())
-    existing_ids = coll.select("_id")
-    explicit = valid.filter(F.col("_id").isNotNull())
-    first = explicit.groupBy("_id").agg(F.min("seq").alias("first_seq"))
-    explicit = explicit.join(first, "_id").join(existing_ids.withColumn("_exists", F.lit(True)), "_id", "left")
-    accepted_explicit = explicit.filter((F.col("seq") == F.col("first_seq")) & F.col("_exists").isNull()).select("seq", "_id", "doc")
-    dup = explicit.filter(~((F.col("seq") == F.col("first_seq")) & F.col("_exists").isNull())) \
-        .select("seq", F.lit("duplicate_id").alias("reason"))
-    taken = existing_ids.unionByName(accepted_explicit.select("_id"))
-    generated = _assign_ids(valid.filter(F.col("_id").isNull()).select("seq", "doc"), taken).select("seq", "_id", "doc")
-    inserted = accepted_explicit.unionByName(generated)
+    tries = F.when(F.col("_id").isNull(), F.sequence(F.lit(0), F.lit(attempts - 1))).otherwise(F.array(F.lit(-1)))
+    cands = valid.select("seq", "_id", "doc", F.explode(tries).alias("attempt"))
+    cands = cands.select("seq", "doc", "attempt",
+                         F.coalesce(F.col("_id"), generated_id(F.col("seq"), F.col("doc"), F.col("attempt"))).alias("cand"))
+    in_use = coll.select(F.col("_id").alias("cand"), F.lit(True).alias("_exists"))
+    # Read by both branches below; written once, so the collection is joined once.
+    flagged = cut_lineage(cands.join(in_use, "cand", "left"))
+
+    explicit = flagged.filter(F.col("attempt") == -1)
+    first = explicit.groupBy("cand").agg(F.min("seq").alias("first_seq"))
+    explicit = explicit.join(first, "cand")
+    accepted = (F.col("seq") == F.col("first_seq")) & F.col("_exists").isNull()
+    accepted_explicit = explicit.filter(accepted).select("seq", F.col("cand").alias("_id"), "doc")
+    dup = explicit.filter(~accepted).select("seq", F.lit("duplicate_id").alias("reason"))
+
+    free = flagged.filter((F.col("attempt") >= 0) & F.col("_exists").isNull())
+    free = free.join(accepted_explicit.select(F.col("_id").alias("cand")), "cand", "left_anti")
+    generated = free.groupBy("seq").agg(F.min_by("cand", "attempt").alias("_id"), F.any_value("doc").alias("doc"))
+
+    inserted = accepted_explicit.unionByName(generated.select("seq", "_id", "doc"))
     result = coll.select("_id", "doc", F.lit("existing").alias("origin")).unionByName(
         inserted.select("_id", "doc", F.lit("inserted").alias("origin")))
     rejected = assessed.filter(F.col("reason").isNotNull()).select("seq", "reason").unionByName(dup)
