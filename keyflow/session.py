@@ -16,7 +16,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     handling, no web UI, and streaming state kept in RocksDB (on local disk,
     snapshotted to the checkpoint) rather than on the JVM heap, since exact
     deduplication of redelivered records keeps every record identity.
-    Cluster deployments pass their own master and settings."""
+    Checkpoint files that Spark wrote for lineage cuts are removed once
+    nothing refers to them.  Cluster deployments pass their own master and
+    settings."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -30,6 +32,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
         .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
