@@ -108,11 +108,13 @@ def rows_before(spark: SparkSession, table_path: str, batch_id: int) -> DataFram
     hidden folder, one row per partition), so a batch reads only its
     predecessor's totals, not the table.  A table without them is counted
     once."""
-    empty = spark.createDataFrame([], "partition int, _base bigint")
+    schema = "partition int, _base bigint"
+    empty = spark.createDataFrame([], schema)
     if batch_id == 0:
         return empty
     try:
-        return spark.read.parquet(f"{table_path}/_rows/batch_id={batch_id - 1}")
+        # With the schema given, a batch that stored no rows reads as empty.
+        return spark.read.schema(schema).parquet(f"{table_path}/_rows/batch_id={batch_id - 1}")
     except AnalysisException:
         pass
     try:

@@ -130,6 +130,22 @@ def test_event_segments_restart_numbers_like_batch(spark, scratch):
     assert rows(spark.read.parquet(seg), cols) == rows(entity_jobs.event_table_segments(spark, base, rows_per_segment=7), cols)
 
 
+def test_event_segments_batch_without_concerts(spark, scratch):
+    base = data_dir("odd")
+    src, seg, ck = f"{scratch}/src", f"{scratch}/seg", f"{scratch}/ck"
+    log = spark.read.parquet(f"{base}/music_records.parquet")
+    events = F.col("topic") == "live-events"
+    # Made-up arrival order: a file of other topics arrives first, then the events in two halves.
+    log.filter(~events).coalesce(1).write.mode("append").parquet(f"{src}/music_records.parquet")
+    log.filter(events & (F.col("offset") < 1000)).coalesce(1).write.mode("append").parquet(f"{src}/music_records.parquet")
+    log.filter(events & (F.col("offset") >= 1000)).coalesce(1).write.mode("append").parquet(f"{src}/music_records.parquet")
+    jobs.event_segments(spark, src, seg, ck, rows_per_segment=7, max_files=1).awaitTermination()
+    from keyflow.plans import entity_jobs
+
+    cols = ["partition", "offset", "segment_seq"]
+    assert rows(spark.read.parquet(seg), cols) == rows(entity_jobs.event_table_segments(spark, base, rows_per_segment=7), cols)
+
+
 def test_guard_stops_at_first_fail(spark, scratch):
     base = data_dir("odd")
     src = f"{scratch}/src"
