@@ -10,7 +10,6 @@ from hypothesis import strategies as st
 from keyflow.functions import json as js
 from keyflow.operators import geo, records
 from tests.strict_json import Malformed, loads
-from tests.test_geo_jobs import brute_knn, xyz
 
 SPARK_SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -41,8 +40,23 @@ def test_knn_join_equals_brute_force(spark, sites, probes, k, leaf):
     qdf = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(probes)], "probe long, lat double, lon double")
     got = {(r["probe"], r["site_id"]): r["rank"] for r in
            geo.knn_join(geo.with_xyz(qdf), geo.with_xyz(pdf), k, ["probe"], ["site_id"], leaf_positions=leaf).collect()}
-    exp = brute_knn({i: xyz(a, b) for i, (a, b) in enumerate(probes)}, {i: xyz(a, b) for i, (a, b) in enumerate(sites)}, k)
-    assert got == {key: rank for key, (_d, rank) in exp.items()}
+    # Coordinates as Spark computes them, distances summed in the same order,
+    # so near-ties (points at a pole, say) break the same way on both sides.
+    def placed(df, key):
+        return {r[key]: (r["x"], r["y"], r["z"]) for r in geo.with_xyz(df).collect()}
+
+    def chord_like_spark(a, b):
+        return math.sqrt((a[0] - b[0]) ** 2 + (a[1] - b[1]) ** 2 + (a[2] - b[2]) ** 2)
+
+    points, centres = placed(pdf, "site_id"), placed(qdf, "probe")
+    expected = {}
+    for pid, c in centres.items():
+        d = [(chord_like_spark(c, q), sid) for sid, q in points.items()]
+        for dist, sid in d:
+            rank = 1 + sum(1 for other, _ in d if other < dist)
+            if rank <= k:
+                expected[(pid, sid)] = rank
+    assert got == expected
 
 
 short_text = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=6)
