@@ -258,11 +258,11 @@ def guarded_quarantine(spark: SparkSession, source: str, quarantine_path: str, c
         rates = records.reject_rates(pool, window_ms, threshold)
         out = batch.join(rates, ["topic", "partition", "offset"]).select(
             *frame, "reason", "rate", "decision", F.floor(t / F.lit(MINUTE_US)).cast("bigint").alias("minute"),
-            F.lit(batch_id).alias("batch_id"))
+            F.lit(batch_id).alias("batch_id")).persist()
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("minute", "batch_id").parquet(quarantine_path))
-        first_fail = (bs.read.parquet(quarantine_path).filter((F.col("batch_id") == batch_id) & (F.col("decision") == "fail"))
-                      .orderBy("topic", "partition", "offset").first())
+        first_fail = out.filter(F.col("decision") == "fail").orderBy("topic", "partition", "offset").first()
+        out.unpersist()
         batch.unpersist()
         if first_fail is not None:
             raise RejectRateExceeded(f"reject rate {first_fail['rate']} over {threshold} at {first_fail['topic']}/"
