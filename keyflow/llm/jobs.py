@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import quality, sharding
+from keyflow.llm import packing, quality, sharding
 from keyflow.llm.tables import read
 
 
@@ -23,3 +25,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, share of text lost to line rules and verdict for every document."""
     judged = quality.clean(read(spark, folder, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost")
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents tokenized and packed into sequences of 2,048 ids."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack(read(spark, folder, "documents"), tokenizer)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from keyflow.session import new_work_path, table_path
@@ -30,7 +31,7 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str, limit: int = BLOCK_BYTE
     """Cut Arrow batches so that the texts of each piece stay near ``limit``
     bytes, however long single texts are."""
     for batch in batches:
-        lengths = pa.compute.binary_length(batch.column(text)).fill_null(0).to_pylist()
+        lengths = pc.binary_length(batch.column(text)).fill_null(0).to_pylist()
         first, size = 0, 0
         for i, n in enumerate(lengths):
             if size and size + n > limit:
