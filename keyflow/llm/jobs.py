@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import packing, quality, sharding
+from keyflow.llm import contamination, packing, quality, secrets, sharding
 from keyflow.llm.tables import read
 
 
@@ -32,3 +32,21 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = N
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.pack(read(spark, folder, "documents"), tokenizer)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts by kind, all spans, and a digest
+    of those found by fixed patterns."""
+    found = secrets.find(read(spark, folder, "documents").select("doc_id", "text"))
+    every = F.col("secrets")
+    listed = lambda some: F.array_join(F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(every, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter(every, lambda s: s["kind"].isin(*secrets.PATTERNS))
+    return found.select("doc_id", *map(count, secrets.PATTERNS), F.sha2(listed(base), 256).alias("base_sha256"), listed(every).alias("spans"))
+
+
+def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in benchmark items, word for word."""
+    found = contamination.contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")

@@ -39,12 +39,12 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 def ngrams(text: Column, sizes: tuple[int, ...]) -> Column:
     """All character n-grams of a text, marked at both ends."""
-    def of(marked: Column) -> Column:
-        return F.flatten(F.array(*[
-            F.transform(F.sequence(F.lit(1), F.greatest(F.length(marked) - n + 1, F.lit(1))), lambda i, n=n: F.substring(marked, i, F.lit(n)))
-            for n in sizes
-        ]))
-    return F.transform(F.array(F.concat(F.lit("^"), text, F.lit("$"))), of)[0]
+    def runs(marked: Column, n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(marked) - n + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.substring(marked, i, F.lit(n)))
+
+    marked = F.array(F.concat(F.lit("^"), text, F.lit("$")))
+    return F.transform(marked, lambda m: F.flatten(F.array(*[runs(m, n) for n in sizes])))[0]
 
 
 def fit(labelled: DataFrame, url: str = "url", label: str = "blocked", sizes: tuple[int, ...] = (3, 4, 5),
