@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import contamination, packing, quality, secrets, sharding
+from keyflow.llm import contamination, near_duplicates, packing, quality, secrets, sharding
 from keyflow.llm.tables import read
 
 
@@ -50,3 +50,9 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = contamination.contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 80 % of their word pairs."""
+    found = near_duplicates.near_duplicates(read(spark, folder, "documents"), width=2)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
