@@ -25,6 +25,8 @@ BANDS, ROWS = 48, 7
 PERMUTATIONS = BANDS * ROWS // 2
 #: Up to so many documents of a band are compared in pairs.
 SMALL_BAND = 32
+#: In larger bands, so many documents meet so many others in one task.
+PACK, BLOCK = 500, 1000
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
@@ -112,6 +114,39 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     return pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary")
 
 
+def blockwise(bands: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links in bands between documents outside the ``main`` label and all others.
+
+    The former are dealt into packs, all documents of the band into blocks,
+    and every pack meets every block in a task of bounded size."""
+    def compare(group: pa.Table) -> pa.Table:
+        names = group.column("set").to_pylist()
+        sets = shingle_sets([t.encode() for t in group.column("text").to_pylist()], width)
+        asks = np.array(group.column("asks").to_pylist())
+        asking, others = np.flatnonzero(asks), np.flatnonzero(~asks)
+        sizes = np.array([len(sets[i]) for i in asking])
+        tokens = np.concatenate([sets[i] for i in asking]) if len(asking) else np.zeros(0, np.uint64)
+        order = np.argsort(tokens, kind="stable")
+        tokens, owners = tokens[order], np.repeat(np.arange(len(asking)), sizes)[order]
+        pairs = []
+        for i in others if len(asking) else []:
+            low, high = np.searchsorted(tokens, sets[i]), np.searchsorted(tokens, sets[i], "right")
+            counts = high - low
+            places = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            common = np.bincount(owners[places], minlength=len(asking))
+            pairs += [(names[asking[k]], names[i]) for k in np.flatnonzero(100 * common >= percent * (sizes + len(sets[i]) - common)) if names[asking[k]] != names[i]]
+        return pa.table({"a": pa.array([p[0] for p in pairs], pa.binary()), "b": pa.array([p[1] for p in pairs], pa.binary())})
+
+    outside = F.col("label") != F.col("main")
+    dealt = bands.groupBy("band").agg((1 + F.floor(F.count_if(outside) / PACK)).alias("packs"), (1 + F.floor(F.count("*") / BLOCK)).alias("blocks"))
+    rows = bands.join(dealt, "band")
+    place = lambda n: F.pmod(F.xxhash64("set"), F.col(n))
+    all_of = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    asking = rows.where(outside).select("band", "set", F.lit(True).alias("asks"), place("packs").alias("pack"), all_of("blocks").alias("block"))
+    others = rows.select("band", "set", F.lit(False).alias("asks"), all_of("packs").alias("pack"), place("blocks").alias("block"))
+    return asking.union(others).join(texts, "set").groupBy("band", "pack", "block").applyInArrow(compare, "a binary, b binary")
+
+
 def near_duplicates(df: DataFrame, text: str = "text", id: str = "doc_id", width: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``df``: ``id``, ``n_shingles``, ``group`` (equal for
     documents linked directly or through others), ``component_id`` (the
@@ -142,22 +177,18 @@ def near_duplicates(df: DataFrame, text: str = "text", id: str = "doc_id", width
     hubs = bands.groupBy("band").agg(F.max(F.struct("weight", "set", "n")).alias("hub")).selectExpr("band", "hub.set as a", "hub.n as n_a")
     links = stored(confirmed(alike(bands.join(hubs, "band").where("set != a")).distinct(), texts, width, percent), "links")
     bands = bands.join(hubs, "band").where("set != a").drop("a", "n_a")
-    while True:
-        # Bands go on without their hub until all their documents are linked:
-        # small ones with every pair not linked yet, large ones with a new hub.
-        labels = components(links)
-        bands = bands.drop("label").join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn("label", F.coalesce("label", "set"))
-        mixed = bands.groupBy("band").agg(F.count("*").alias("members"), F.min("label").alias("low"), F.max("label").alias("high"), F.max(F.struct("weight", "set", "n", "label")).alias("hub"))
-        mixed = mixed.where("low != high").selectExpr("band", "members", "hub")
-        bands = stored(bands.drop("members", "hub").join(mixed, "band"), "bands")
-        if bands.isEmpty():
-            break
-        small = bands.where(F.col("members") <= SMALL_BAND)
-        every = small.join(small.selectExpr("band", "set as a", "n as n_a", "label as label_a"), "band").where("label < label_a")
-        large = bands.where((F.col("members") > SMALL_BAND) & (F.col("set") != F.col("hub.set")))
-        to_hub = large.selectExpr("*", "hub.set as a", "hub.n as n_a").where("label != hub.label")
-        links = links.union(stored(confirmed(alike(every).union(alike(to_hub)).distinct(), texts, width, percent), "links"))
-        bands = large
+    # Bands whose documents are not all linked by then: pairs not linked yet
+    # are compared too, one by one in small bands, blockwise in large ones.
+    labels = components(links)
+    bands = bands.join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn("label", F.coalesce("label", "set"))
+    sizes = bands.groupBy("band", "label").agg(F.count("*").alias("n")).groupBy("band")
+    mixed = sizes.agg(F.sum("n").alias("members"), F.count("*").alias("labels"), F.max_by("label", F.struct("n", "label")).alias("main")).where("labels > 1").drop("labels")
+    bands = stored(bands.drop("members").join(mixed, "band"), "bands")
+    small = bands.where(F.col("members") <= SMALL_BAND)
+    every = alike(small.join(small.selectExpr("band", "set as a", "n as n_a", "label as label_a"), "band").where("label < label_a")).distinct()
+    large = blockwise(bands.where(F.col("members") > SMALL_BAND), texts, width, percent)
+    links = stored(links.union(confirmed(every, texts, width, percent)).union(large), "links")
+    labels = components(links)
 
     groups = labels.withColumnRenamed("node", "set")
     rows = rows.drop("bands").join(groups, "set", "left").withColumn("group", F.coalesce("label", "set"))
