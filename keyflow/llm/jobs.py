@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import contamination, near_duplicates, packing, quality, secrets, sharding
+from keyflow.llm import contamination, language, near_duplicates, packing, quality, secrets, sharding, url_filter
 from keyflow.llm.tables import read
 
 
@@ -56,3 +56,22 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80 % of their word pairs."""
     found = near_duplicates.near_duplicates(read(spark, folder, "documents"), width=2)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language from its text, declared language and source."""
+    documents = read(spark, folder, "documents")
+    model = language.fit(documents)
+    found = language.identify(documents, model, declared=F.col("lang"), host=F.col("source"))
+    return found.select("doc_id", "language", "confidence", "kept")
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page's language from its visible text, the ``lang`` attribute
+    of its markup, its address suffix and its host."""
+    model = language.fit(read(spark, folder, "documents"))
+    host = url_filter.host_of(F.col("url"))
+    visible = F.regexp_replace(F.regexp_replace("html", r"(?s)<(script|style)\b.*?</\1>|<!--.*?-->", " "), "<[^>]*>", " ")
+    pages = read(spark, folder, "pages").select("page_id", visible.alias("text"), host.alias("host"), F.regexp_extract("html", r"<html[^>]*\blang=[\"']?([A-Za-z-]+)", 1).alias("declared"))
+    found = language.identify(pages, model, declared=F.col("declared"), suffix=F.substring_index("host", ".", -1), host=F.col("host"))
+    return found.select("page_id", "language", "confidence", "kept")
