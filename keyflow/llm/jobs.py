@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import contamination, language, near_duplicates, packing, quality, secrets, sharding, url_filter
+from keyflow.llm import contamination, language, near_duplicates, packing, quality, repeats, secrets, sharding, url_filter
 from keyflow.llm.tables import read
 
 
@@ -75,3 +75,11 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     pages = read(spark, folder, "pages").select("page_id", visible.alias("text"), host.alias("host"), F.regexp_extract("html", r"<html[^>]*\blang=[\"']?([A-Za-z-]+)", 1).alias("declared"))
     found = language.identify(pages, model, declared=F.col("declared"), suffix=F.substring_index("host", ".", -1), host=F.col("host"))
     return found.select("page_id", "language", "confidence", "kept")
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in passages of 200 bytes that occur
+    more than once, and a digest of what remains."""
+    found = repeats.remove_repeats(read(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
