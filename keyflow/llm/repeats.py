@@ -205,7 +205,8 @@ def remove_repeats(df: DataFrame, text: str = "text", id: str = "doc_id", length
 
     # Surroundings that occur once, of grams that have others: compare them.
     wanted = kinds.where("kinds > 1").withColumn("packs", 1 + F.floor(F.col("kinds") / PACK)).groupBy("doc").agg(F.collect_list(F.struct("place", "gram", "around", "packs")).alias("wanted"))
-    texts = docs.select("doc", "text").join(wanted, "doc").select("text", "wanted").mapInArrow(cut, "gram long, around long, packs long, left binary, right binary").dropDuplicates(["around"])
+    # Both joins with the texts take the same columns, so that these are exchanged once.
+    texts = docs.join(wanted, "doc").select("id", "text", "wanted").mapInArrow(cut, "gram long, around long, packs long, left binary, right binary")
     pack, other = F.pmod("around", "packs"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("packs") - 1))
     met = texts.withColumn("other", other).select("gram", F.least(pack, "other").alias("low"), F.greatest(pack, "other").alias("high"), "around", "left", "right")
     partly = met.repartition("gram", "low", "high").sortWithinPartitions("gram", "low", "high").mapInArrow(measured, "around long, left long, right long")
