@@ -16,12 +16,22 @@ _UNSCALED = "decimal(38,0)"
 MAX_BYTES = 15
 
 
+#: Whole groups of four base64 characters, the last one padded if need be.
+BASE64 = r"\A(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
+#: First bytes (as hex) that only repeat the sign of the next one.
+SIGN_BYTES = r"\A(?:(?:00(?=[0-7]))+|(?:FF(?=[89A-F]))+)"
+
+
+def binary_from_base64(b64: Column) -> Column:
+    """The bytes of strict base64 text, else null."""
+    return F.when(b64.rlike(BASE64), F.try_to_binary(b64, F.lit("base64")))
+
+
 def unscaled_from_base64(b64: Column) -> Column:
     """Unscaled integer of a base64 two's-complement value; null when the text
-    is not valid base64, is empty or is longer than 15 bytes."""
-    raw = F.try_to_binary(b64, F.lit("base64"))
-    hexed = F.hex(raw)
-    n = F.octet_length(raw)
+    is not valid base64, is empty or needs more than 15 bytes."""
+    hexed = F.regexp_replace(F.hex(binary_from_base64(b64)), SIGN_BYTES, "")
+    n = (F.length(hexed) / 2).cast("int")
 
     def byte_at(i: Column) -> Column:
         return F.conv(F.substring(hexed, i * 2 - 1, 2), 16, 10).cast("int")
@@ -46,7 +56,7 @@ def scaled(unscaled: Column, scale: Column | int, target: str = "decimal(38,10)"
 def fixed_scale_decimal(b64: Column, precision: int, scale: int, max_bytes: int) -> Column:
     """A fixed-precision wire decimal such as venue coordinates, decimal(9,6):
     null when longer than max_bytes or beyond the precision."""
-    raw_len = F.octet_length(F.try_to_binary(b64, F.lit("base64")))
+    raw_len = F.octet_length(binary_from_base64(b64))
     unscaled = unscaled_from_base64(b64)
     limit = 10**precision
     ok = (raw_len <= max_bytes) & (F.abs(unscaled) < F.lit(limit).cast(_UNSCALED))

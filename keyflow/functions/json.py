@@ -4,13 +4,10 @@ Every record value is text.  A value is *well formed* when it holds exactly
 one JSON value (RFC 8259) with only JSON white space around it and no member
 name repeated inside any object; empty text is malformed.
 
-Spark's ``try_parse_json`` does most of that check inside the JVM: it rejects
-bad syntax, empty text and repeated names, but it stops reading after the
-first value and so accepts trailing junk such as ``{"a":1} }x``.  The junk
-test below stays JVM-side too: string tokens are replaced by ``""``, nested
-objects and arrays are collapsed innermost-first to ``0``, and what remains
-must be a single JSON token.  Because the prefix already parsed, the string
-regex tokenizes it exactly, so the test is exact.
+Spark's ``try_parse_json`` rejects bad syntax, empty text and repeated names,
+but stops reading after the first value.  So the text is parsed as the first of
+two array elements, the second being its own hash: whatever follows the value
+would move or hide the hash.
 """
 
 from __future__ import annotations
@@ -21,46 +18,22 @@ from pyspark.sql import functions as F
 # A JSON string token, written with possessive loops so that long strings do
 # not recurse in the Java regex engine.
 _STRING_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# An innermost object or array: brackets with no bracket inside.
-_INNER_GROUP = r"\{[^{}\[\]]*+\}|\[[^{}\[\]]*+\]"
-_EDGE_WS = r"^[ \t\r\n]+|[ \t\r\n]+$"
-# One JSON token after collapsing: a container (0), a string, a literal or a number.
-_ONE_TOKEN = r'^(?:""|true|false|null|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)$'
-# Collapse passes inlined into generated code; deeper values fall back to a loop.
-_INLINE_PASSES = 3
 
 
 def parse(value: Column | str) -> Column:
-    """Parse JSON text to a variant; null when the text does not start with a valid value."""
-    return F.try_parse_json(_col(value))
-
-
-def _collapsed(value: Column) -> Column:
-    shape = F.regexp_replace(value, _STRING_TOKEN, '""')
-    for _ in range(_INLINE_PASSES):
-        shape = F.regexp_replace(shape, _INNER_GROUP, "0")
-    open_brackets = F.length(shape) - F.length(F.regexp_replace(shape, r"[\[{]", ""))
-    deep = F.aggregate(
-        F.sequence(F.lit(1), F.greatest(open_brackets, F.lit(1))),
-        shape,
-        lambda acc, _i: F.regexp_replace(acc, _INNER_GROUP, "0"),
-    )
-    shape = F.when(open_brackets > 0, deep).otherwise(shape)
-    return F.regexp_replace(shape, _EDGE_WS, "")
+    """Parse JSON text to a variant; null unless the text is well formed.
 
+    The parsed pair is bound to a lambda's name, so it is computed once."""
+    value = _col(value)
+    mark = F.xxhash64(value)
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), mark.cast("string"), F.lit("]")))
+    only = lambda p: F.when(F.try_variant_get(p, "$[1]", "bigint") == mark, F.try_variant_get(p, "$[0]", "variant"))
+    return F.transform(F.array(pair), only)[0]
 
-def well_formed(value: Column | str, parsed: Column | None = None) -> Column:
-    """True when the text is exactly one JSON value with no repeated names; never null.
 
-    The check holds a lambda, which Spark never shares between uses in one
-    projection; a caller needing it more than once computes it in a column
-    of its own first (Spark does not copy costly columns into the next
-    projection)."""
-    value = _col(value)
-    parsed = parse(value) if parsed is None else parsed
-    # A collapsed container is "0", which the number alternative accepts.
-    one_value = _collapsed(value).rlike(_ONE_TOKEN)
-    return F.coalesce(parsed.isNotNull() & one_value, F.lit(False))
+def well_formed(value: Column | str, parsed: Column | None = None) -> Column:
+    """True when the text is exactly one JSON value with no repeated names; never null."""
+    return (parse(value) if parsed is None else parsed).isNotNull()
 
 
 def first_char(value: Column | str) -> Column:
@@ -129,7 +102,7 @@ def integer_member(parsed: Column, name: str, allow_text: bool = True) -> Column
     if not allow_text:
         return as_int
     text = F.when(t == "STRING", F.try_variant_get(parsed, path(name), "string"))
-    from_text = F.when(text.rlike("^-?[0-9]+$"), text.try_cast("bigint"))
+    from_text = F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
     return F.coalesce(as_int, from_text)
 
 

@@ -9,14 +9,24 @@ from pyspark.sql import functions as F
 
 # Concert date formats, tried in order: millisecond timestamp, then date only.
 CONCERT_DATE_FORMATS = (
-    ("yyyy-MM-dd HH:mm:ss.SSS", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$"),
-    ("yyyy-MM-dd", r"^\d{4}-\d{2}-\d{2}$"),
+    ("yyyy-MM-dd HH:mm:ss.SSS", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}\z"),
+    ("yyyy-MM-dd", r"^\d{4}-\d{2}-\d{2}\z"),
 )
 
 
 def parse_time(text: Column, formats: Sequence[tuple[str, str]] = CONCERT_DATE_FORMATS) -> Column:
-    """The instant (UTC session time) of text in the first matching format.
+    """The instant of UTC text in the first matching format.
     The whole text must match its format's shape, and the date must exist;
     otherwise null."""
-    parsed = [F.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(fmt))) for fmt, shape in formats]
+    parsed = [F.when(text.rlike(shape), F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(fmt + "X"))) for fmt, shape in formats]
     return F.coalesce(*parsed)
+
+
+def utc_day(time: Column) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_millis(time) / 86_400_000).cast("int"))
+
+
+def utc_hour(time: Column) -> Column:
+    """The start of an instant's UTC hour."""
+    return F.timestamp_seconds(F.floor(F.unix_millis(time) / 3_600_000) * 3600)

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.functions.time import utc_day, utc_hour
 from keyflow.session import cut_lineage
 
 ROW_BLOCK = 1 << 16
@@ -25,7 +26,7 @@ def record_time(ms: Column) -> Column:
 
 def segment_day(ms: Column) -> Column:
     """The daily segment (UTC) of an epoch-millisecond timestamp."""
-    return F.to_date(F.timestamp_millis(ms))
+    return utc_day(F.timestamp_millis(ms))
 
 
 def ordinals(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "ordinal",
@@ -92,21 +93,18 @@ def capacity_by(concert: DataFrame | None, cube_table: DataFrame | None, by: str
     return src.groupBy(by).agg(F.sum(metric).cast("bigint").alias("total_capacity"))
 
 
-def preaggregate_default(table: DataFrame, dims: Sequence[str], metrics: Sequence[str], max_cardinality: int = 1000,
-                         max_dims: int = 3) -> DataFrame:
-    """The default pre-aggregate: dimensions of low cardinality chosen
-    automatically (one approximate distinct-count pass; only the counts reach
-    the driver), ordered by descending cardinality and capped, since a cube of
-    d dimensions has 2^d levels; then a row count and the sum of every metric."""
-    card = table.agg(*[F.approx_count_distinct(d).alias(d) for d in dims]).first().asDict()
-    chosen = sorted((d for d in dims if card[d] <= max_cardinality), key=lambda d: -card[d])[:max_dims]
-    out = cube(table, chosen, metrics)
-    return out.withColumn("dimensions", F.lit(",".join(chosen)))
+def preaggregate_default(table: DataFrame, dims: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """The default pre-aggregate: of the dimension columns ``dims``, those that
+    repeat (at most half as many distinct values as rows, by one approximate
+    pass), then a row count and the sum of every metric at all their levels."""
+    counts = table.agg(F.count(F.lit(1)).alias("_rows"), *[F.approx_count_distinct(d).alias(d) for d in dims]).first().asDict()
+    chosen = [d for d in dims if 2 * counts[d] <= counts["_rows"]]
+    return cube(table, chosen, metrics).withColumn("dimensions", F.lit(",".join(chosen)))
 
 
 def rollup_hourly(plays: DataFrame) -> DataFrame:
     """Merge plays with equal customer, artist and UTC hour by summing count."""
-    hour = F.date_trunc("hour", record_time(F.col("timestamp")))
+    hour = utc_hour(record_time(F.col("timestamp")))
     return plays.groupBy("customerid", "artistid", hour.alias("hour")).agg(F.sum("count").cast("bigint").alias("plays"))
 
 

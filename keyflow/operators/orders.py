@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.functions.pricing import price_line_items
+from keyflow.functions.time import utc_day
 from keyflow.sources.topics import distinct_records
 
 ORDER_FIELDS = ["orderId", "storeId", "userId", "lineItems"]
@@ -76,7 +77,7 @@ def store_daily(orders: DataFrame) -> DataFrame:
     """Orders, line items and units per store and UTC day of the record time."""
     units = F.aggregate("lineItems", F.lit(0).cast("bigint"), lambda acc, it: acc + it["quantity"].cast("bigint"))
     return (
-        orders.select("storeId", F.to_date("timestamp").alias("day"), F.size("lineItems").alias("n_items"), units.alias("n_units"))
+        orders.select("storeId", utc_day(F.col("timestamp")).alias("day"), F.size("lineItems").alias("n_items"), units.alias("n_units"))
         .groupBy("storeId", "day")
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("n_items").cast("bigint").alias("items"),
              F.sum("n_units").cast("bigint").alias("units"))

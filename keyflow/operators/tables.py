@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from keyflow.functions import decimals
 from keyflow.functions import json as js
 from keyflow.functions.rows import select_where
+from keyflow.functions.time import utc_day
 from keyflow.sources.topics import distinct_records, epoch_millis, of_topic
 
 TOPIC_PREFIX = "live-"
@@ -184,7 +185,7 @@ def write_table(df: DataFrame, spec: TableSpec, path: str, segment_by_day: bool
     out = with_roles(df, spec)
     writer = out
     if segment_by_day:
-        writer = out.withColumn("segment_day", F.to_date(F.timestamp_millis(F.col("timestamp"))))
+        writer = out.withColumn("segment_day", utc_day(F.timestamp_millis(F.col("timestamp"))))
         writer.write.mode(mode).partitionBy("segment_day").parquet(path)
     else:
         writer.write.mode(mode).parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions import json as js
 from keyflow.functions.rows import select_where
-from keyflow.functions.time import parse_time
+from keyflow.functions.time import parse_time, utc_day, utc_hour
 from keyflow.operators import olap, records, tables, wire
 from keyflow.plans.olap_jobs import concert_table_ingest, play_table_ingest
 from keyflow.session import read_table
@@ -142,7 +142,7 @@ def capacity_from_cube(spark: SparkSession, base: str, use_cube: bool = True, ve
 
 def preaggregate_default(spark: SparkSession, base: str) -> DataFrame:
     concert = concert_table_ingest(spark, base)
-    return olap.preaggregate_default(concert, ["id", "artistid", "venueid", "eventdate"], ["capacity", "count"])
+    return olap.preaggregate_default(concert, ["id", "artistid", "venueid"], ["capacity", "count"])
 
 
 def play_rollup_hourly(spark: SparkSession, base: str) -> DataFrame:
@@ -167,7 +167,7 @@ def approx_listeners_per_artist(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_ticket_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
     t = ticket_prices(spark, base).filter(F.col("price").isNotNull() & F.col("id").isNotNull() & F.col("eventid").isNotNull())
-    t = t.withColumn("day", F.to_date("timestamp"))
+    t = t.withColumn("day", utc_day(F.col("timestamp")))
     return olap.approx_quantiles(t, "eventid", "price")
 
 
@@ -201,7 +201,7 @@ def artist_chunked_postings(spark: SparkSession, base: str) -> DataFrame:
 def concert_time_parse(spark: SparkSession, base: str) -> DataFrame:
     c = concert_table_ingest(spark, base)
     t = parse_time(F.col("eventdate"))
-    return c.select("partition", "offset", t.alias("event_time"), F.to_date(t).alias("event_day"),
+    return c.select("partition", "offset", t.alias("event_time"), utc_day(t).alias("event_day"),
                     olap.record_time(F.col("timestamp")).alias("record_time"))
 
 
@@ -216,9 +216,9 @@ def segment_row_export(spark: SparkSession, base: str, start=None) -> DataFrame:
     doc = F.col("doc")
     rows = tables.object_rows(
         read_log(spark, base), "live-streams",
-        F.date_trunc("hour", F.col("timestamp")).alias("segment_start"),
+        utc_hour(F.col("timestamp")).alias("segment_start"),
         F.col("partition"), F.col("offset"),
-        F.date_format(F.col("timestamp"), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("time"),
+        F.date_format(F.to_utc_timestamp("timestamp", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("time"),
         *[js.string_member(doc, n, tables.NULL_TEXT).alias(n) for n in ("id", "customerid", "artistid")],
     )
     if start is not None:

@@ -46,11 +46,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return widen(spark.read.parquet(table_path(base, name)))
 
 
-def widen(df: DataFrame) -> DataFrame:
+def widen(df: DataFrame, most_bytes: int = 1 << 30) -> DataFrame:
     """Spread a scan over every core when its files give fewer splits than
     the cluster's parallelism (a few large row groups).  Large tables already
     have more splits than cores and are left alone, so no shuffle is added
-    there; filters and column pruning still reach the scan below."""
+    there; nor is a scan of more than ``most_bytes``, whose shuffle would cost
+    more than it gains."""
+    if int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > most_bytes:
+        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)

@@ -1,3 +1,4 @@
+import base64
 import json
 
 import pytest
@@ -71,3 +72,18 @@ def test_members_by_json_type(spark):
     assert row["n"] == 5 and row["s_int"] == 5 and row["neg"] == -12 and row["sp"] is None
     assert row["d_int"] is None and row["d"] == 1.5 and row["s_num"] is None
     assert row["missing"] == "null" and row["strict"] is None
+
+
+def test_line_terminators_after_a_value_are_junk(spark):
+    texts = ['{"a":1}' + end for end in ("\u2028", "\u2029", "\u0085", ",2", "],[1", " \n")]
+    rows = spark.createDataFrame([(t,) for t in texts], "value string").select(js.well_formed("value")).collect()
+    assert [r[0] for r in rows] == [False] * 5 + [True]
+
+
+def test_decimals_take_strict_base64_and_ignore_sign_bytes(spark):
+    from keyflow.functions.decimals import unscaled_from_base64
+
+    long_one = base64.b64encode((12345).to_bytes(20, "big", signed=True)).decode()
+    minus = base64.b64encode((-12345).to_bytes(20, "big", signed=True)).decode()
+    rows = spark.createDataFrame([(t,) for t in ("MDk=", "MDk", "MD k=", "", long_one, minus)], "b string")
+    assert [r[0] if r[0] is None else int(r[0]) for r in rows.select(unscaled_from_base64(rows.b)).collect()] == [12345, None, None, None, 12345, -12345]

@@ -182,3 +182,22 @@ def test_segment_profile_matches_pandas(spark, scale):
     got = {(r["segment_day"], r["column"]): (r["type"], r["rows"], r["cardinality"], r["nulls"], r["min"], r["max"])
            for r in entity_jobs.segment_profile(spark, base).collect()}
     assert got == expected
+
+
+def test_days_and_default_cube_do_not_depend_on_session_or_size(spark):
+    from keyflow.plans import entity_jobs, order_jobs
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    daily = lambda: sorted(map(tuple, order_jobs.store_daily_orders(spark, data_dir("sf0.001")).collect()))
+    utc = daily()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert daily() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    for scale in ("sf0.001", "sf0.01"):
+        cube = entity_jobs.preaggregate_default(spark, data_dir(scale)).collect()
+        assert {r["dimensions"] for r in cube} == {"artistid,venueid"}
+        finest = [r for r in cube if r["gid"] == 0]
+        total = [r for r in cube if r["gid"] == 3]
+        assert len(total) == 1 and sum(r["sum_capacity"] for r in finest) == total[0]["sum_capacity"]
