@@ -44,7 +44,7 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", most: i
     with the smallest hashes."""
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).na.drop()
     rows = rows.orderBy(F.xxhash64("text"), "lang").limit(most).collect()
-    languages = sorted({r["lang"] for r in rows})
+    languages = sorted({r["lang"] for r in rows}) or ["und"]
     counts = np.full((len(languages), FEATURES), 0.1)
     for i, name in enumerate(languages):
         grams, _ = trigrams([r["text"].encode() for r in rows if r["lang"] == name])
