@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.quality import bind
+from keyflow.llm.tables import blocks, utf8
 from keyflow.llm.words import SPACED
 
 #: Country suffixes whose sites are mostly written in one language.
@@ -40,10 +41,12 @@ class Model:
 
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang", most: int = 3_000) -> Model:
-    """Count trigrams by language over at most ``most`` labelled texts, those
+    """Count trigrams by language over at most ``most`` different labelled texts, those
     with the smallest hashes."""
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).na.drop()
-    rows = rows.orderBy(F.xxhash64("text"), "lang").limit(most).collect()
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    last = rows.select("hash").distinct().orderBy("hash").limit(most).agg(F.max("hash")).first()[0]
+    rows = rows.where(F.col("hash") <= last).dropDuplicates(["hash", "lang"]).collect()
     languages = sorted({r["lang"] for r in rows}) or ["und"]
     counts = np.full((len(languages), FEATURES), 0.1)
     for i, name in enumerate(languages):
@@ -58,11 +61,13 @@ def text_evidence(text: Column, model: Model) -> Column:
     table, weight = model.table, model.weight
 
     def score(texts: pa.Array) -> pa.Array:
-        grams, at = trigrams([t or b"" for t in texts.cast(pa.binary()).to_pylist()])
-        lengths = np.diff(at)
-        sums = np.stack([np.add.reduceat(row[grams], at[:-1], dtype=np.float64) for row in table], axis=1)
-        scores = sums * (np.minimum(lengths, weight) / lengths)[:, None]
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * len(table), pa.int32()), pa.array(scores.ravel()))
+        scores = [np.zeros((0, len(table)))]
+        for part in blocks([pa.RecordBatch.from_arrays([texts], ["text"])], "text"):
+            grams, at = trigrams(utf8(part, "text"))
+            lengths = np.diff(at)
+            sums = np.stack([np.add.reduceat(row[grams], at[:-1], dtype=np.float64) for row in table], axis=1)
+            scores.append(sums * (np.minimum(lengths, weight) / lengths)[:, None])
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * len(table), pa.int32()), pa.array(np.concatenate(scores).ravel()))
 
     return F.arrow_udf(score, "array<double>")(text)
 
