@@ -73,7 +73,7 @@ def text_evidence(text: Column, model: Model) -> Column:
 
 
 def identify(df: DataFrame, model: Model, text: str = "text", declared: Column | None = None, suffix: Column | None = None, host: Column | None = None,
-             smoothing: float = 20.0, least: float = 0.6) -> DataFrame:
+             smoothing: float = 20.0, least: float = 0.4) -> DataFrame:
     """``df`` with ``language``, its probability ``confidence`` and ``kept``.
 
     ``declared``, ``suffix`` and ``host`` are further evidence; null or
