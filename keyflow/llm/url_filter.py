@@ -55,7 +55,7 @@ def fit(labelled: DataFrame, url: str = "url", label: str = "blocked", sizes: tu
     rows = rows.orderBy(F.xxhash64("_url"), "_url", "_label").limit(most)
     rows = rows.select("_label", ngrams(F.concat(host_of(F.col("_url")), path_of(F.col("_url"))), sizes).alias("_grams"))
     hashing = HashingTF(numFeatures=features, binary=True, inputCol="_grams", outputCol="_features")
-    model = LogisticRegression(featuresCol="_features", labelCol="_label", regParam=penalty, maxIter=50,
+    model = LogisticRegression(featuresCol="_features", labelCol="_label", regParam=penalty, maxIter=25, tol=1e-3,
                                probabilityCol="_odds", rawPredictionCol="_raw", predictionCol="_guess")
     return PipelineModel([hashing, model.fit(hashing.transform(rows).cache())])
 
