@@ -9,7 +9,6 @@ version being read rather than over it.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions import json as js
 from keyflow.operators.records import with_member
-from keyflow.session import cut_lineage, local_path
+from keyflow.session import cut_lineage, folder_names
 
 ID_HEX_DIGITS = 24
 
@@ -133,15 +132,9 @@ class DocumentStore:
         self.spark, self.root = spark, root.rstrip("/")
 
     def versions(self) -> list[int]:
-        folder = local_path(self.root)
-        if not os.path.isdir(folder):
-            return []
-        found = []
-        for name in os.listdir(folder):
-            m = self._VERSION.match(name)
-            if m and os.path.exists(os.path.join(folder, name, "_SUCCESS")):
-                found.append(int(m.group(1)))
-        return sorted(found)
+        """Numbers of the versions written to their end."""
+        named = [m for m in map(self._VERSION.match, folder_names(self.spark, self.root)) if m]
+        return sorted(int(m[1]) for m in named if "_SUCCESS" in folder_names(self.spark, f"{self.root}/{m[0]}"))
 
     def current(self) -> DataFrame:
         v = self.versions()

@@ -71,22 +71,16 @@ def capacity_cube(concert: DataFrame) -> DataFrame:
 CUBE_LEVEL_DIMS = {0: ("venueid", "artistid"), 1: ("artistid",), 2: ("venueid",), 3: ()}
 
 
-def capacity_by(concert: DataFrame | None, cube_table: DataFrame | None, by: str, where: dict[str, str],
-                use_cube: bool) -> DataFrame:
-    """Grouped capacity sum filtered by exact dimension values, answered from
-    the finest cube level that keeps every dimension used, or from raw rows."""
+def capacity_by(concert: DataFrame, cube_table: DataFrame | None, by: str, where: dict[str, str]) -> DataFrame:
+    """Grouped capacity sum filtered by exact column values, answered from the
+    coarsest level of the cube that keeps every column used; from the concert
+    rows where no level does, or without a cube."""
     needed = {by, *where}
-    if use_cube:
-        assert cube_table is not None
-        levels = [lvl for lvl, dims in CUBE_LEVEL_DIMS.items() if needed <= set(dims)]
-        # The coarsest level that still covers the query reads the fewest rows.
-        level = min(levels, key=lambda lvl: len(CUBE_LEVEL_DIMS[lvl])) if levels else None
-        if level is None:
-            raise ValueError(f"no cube level keeps {sorted(needed)}")
-        src = cube_table.filter(F.col("level") == level)
-        metric = "total_capacity"
+    levels = [lvl for lvl, dims in CUBE_LEVEL_DIMS.items() if needed <= set(dims)]
+    if cube_table is not None and levels:
+        level = min(levels, key=lambda lvl: len(CUBE_LEVEL_DIMS[lvl]))
+        src, metric = cube_table.filter(F.col("level") == level), "total_capacity"
     else:
-        assert concert is not None
         src, metric = concert, "capacity"
     for col, value in where.items():
         src = src.filter(F.col(col) == F.lit(value))

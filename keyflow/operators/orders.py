@@ -37,20 +37,22 @@ def price_orders(orders: DataFrame) -> DataFrame:
 def window_join(orders: DataFrame, enrichments: DataFrame, size: str = "1 day") -> DataFrame:
     """Pairs of an order and an enrichment with equal orderId whose record
     times fall in the same tumbling window; unmatched rows give nothing.  The
-    result is a priced purchase order whose userId carries the enrichment."""
+    result is a priced purchase order whose userId carries the enrichment.
+
+    The whole window is a join key: it carries the watermark, by which a
+    stream frees the rows of windows that are over."""
     o = orders.select(
         F.col("partition").alias("order_partition"), F.col("offset").alias("order_offset"),
-        F.col("timestamp").alias("order_ts"), "orderId", "storeId", "userId", "lineItems",
-        F.window("timestamp", size).start.alias("window_start"),
+        "orderId", "storeId", "userId", "lineItems", F.window("timestamp", size).alias("window"),
     )
     e = enrichments.select(
         F.col("partition").alias("enrich_partition"), F.col("offset").alias("enrich_offset"),
-        F.col("timestamp").alias("enrich_ts"), "orderId", "enriched",
-        F.window("timestamp", size).start.alias("window_start"),
+        "orderId", "enriched", F.window("timestamp", size).alias("window"),
     )
-    pairs = o.join(e, ["orderId", "window_start"])
+    pairs = o.join(e, ["orderId", "window"])
     return pairs.select(
-        "order_partition", "order_offset", "enrich_partition", "enrich_offset", "window_start", "orderId", "storeId",
+        "order_partition", "order_offset", "enrich_partition", "enrich_offset",
+        F.col("window.start").alias("window_start"), "orderId", "storeId",
         enrich_user_id(F.col("userId"), F.col("enriched")).alias("userId"),
         price_line_items(F.col("orderId"), F.col("lineItems")).alias("lineItems"),
     )

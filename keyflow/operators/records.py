@@ -367,14 +367,21 @@ def compact_entities(records: DataFrame, topics: tuple[str, ...] = ENTITY_TOPICS
 
 
 def merge_current_state(current: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Upsert newer versions into a stored current-state table and delete keys
-    whose newest change is a tombstone; rerunning with the same changes gives
-    the same table.  ``current`` holds (topic, key, partition, offset, value)."""
+    """Bring a stored state table up to date: the newest change per key, with
+    (topic, key, partition, offset, value).
+
+    A deletion stays in the table as a row with a null value, so that older
+    changes read again later don't bring its key back; ``live_state`` hides
+    it.  Any changes may be merged again without altering the table."""
     newest = Window.partitionBy("topic", "key").orderBy(F.col("partition").desc(), F.col("offset").desc())
     incoming = changes.select("topic", "key", "partition", "offset", "value").filter(F.col("key").isNotNull())
     both = incoming if current is None else current.unionByName(incoming)
-    top = both.withColumn("rn", F.row_number().over(newest)).filter(F.col("rn") == 1).drop("rn")
-    return top.filter(F.col("value").isNotNull())
+    return both.withColumn("rn", F.row_number().over(newest)).filter(F.col("rn") == 1).drop("rn")
+
+
+def live_state(state: DataFrame) -> DataFrame:
+    """The keys of a state table that are not deleted."""
+    return state.filter(F.col("value").isNotNull())
 
 
 def map_values(records: DataFrame, fn: Callable[[Column], Column]) -> DataFrame:

@@ -12,7 +12,6 @@ The catalog is plain data; one template drives all nine tables.
 
 from __future__ import annotations
 
-import json as _json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -194,13 +193,3 @@ def write_table(df: DataFrame, spec: TableSpec, path: str, segment_by_day: bool
 def read_roles(df: DataFrame) -> dict[str, str]:
     """Column roles stored with a table."""
     return {f.name: f.metadata.get("role", "") for f in df.schema.fields}
-
-
-def conformed_json(spec: TableSpec) -> Column:
-    """The conformed columns of a row as JSON text, keeping nulls."""
-    cols = [f.name for f in spec.fields] + ["count", "timestamp"]
-    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
-
-
-def spec_json(spec: TableSpec) -> str:
-    return _json.dumps({"table": spec.name, "topic": spec.topic, "columns": roles(spec)})

@@ -20,7 +20,8 @@ INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
 
 def field_specs(schemas: DataFrame) -> DataFrame:
-    """One row per (type, field): declared kind and connect.index."""
+    """One row per (type, field): declared kind, connect.index and, of decimals,
+    precision and scale."""
     props = schemas.select("type", F.from_json("schema", "struct<properties: map<string,string>>").alias("s")) \
         .select("type", F.explode("s.properties").alias("field", "prop"))
     kind = (
@@ -30,7 +31,9 @@ def field_specs(schemas: DataFrame) -> DataFrame:
         .otherwise(F.lit(STRING))
     )
     index = F.get_json_object("prop", "$['connect.index']").cast("int")
-    return props.select("type", "field", kind.alias("kind"), index.alias("index"))
+    number = lambda name: F.regexp_extract("prop", rf'"{name}"\s*:\s*"(\d+)"', 1).try_cast("int")
+    return props.select("type", "field", kind.alias("kind"), index.alias("index"),
+                        number(r"connect\.decimal\.precision").alias("precision"), number("scale").alias("scale"))
 
 
 def type_specs(schemas: DataFrame) -> DataFrame:
@@ -88,19 +91,25 @@ def violations(parsed: Column, spec: Column) -> Column:
     return F.array_sort(codes)
 
 
-def typed_venue_columns(parsed: Column) -> list[Column]:
-    """Wire venue columns in schema order: strings kept exactly, coordinates as
-    decimal(9,6) from 4-byte base64 values, maxcapacity a 32-bit integer."""
-    def coord(name: str) -> Column:
-        text = F.when(js.member_type(parsed, name) == "STRING", F.try_variant_get(parsed, js.path(name), "string"))
-        return decimals.fixed_scale_decimal(text, 9, 6, max_bytes=4).alias(name)
-
-    cap = js.integer_member(parsed, "maxcapacity", allow_text=False)
-    return [
-        *[js.string_member(parsed, n).alias(n) for n in ("id", "name", "street", "city", "state", "zip")],
-        coord("latitude"), coord("longitude"),
-        F.when(cap.between(INT32_MIN, INT32_MAX), cap.cast("int")).alias("maxcapacity"),
-    ]
+def typed_columns(parsed: Column, schemas: DataFrame, entity: str) -> list[Column]:
+    """The members that an entity's schema declares, in ``connect.index`` order:
+    strings kept exactly, 32-bit integers, base64 decimals of the declared
+    precision and scale, exact prices.  A member of another kind is null."""
+    declared = field_specs(schemas).filter(F.col("type") == entity).groupBy("field") \
+        .agg(F.min(F.struct("index", "kind", "precision", "scale")).alias("spec")).select("field", "spec.*")
+
+    def typed(name: str, kind: str, precision: int, scale: int) -> Column:
+        if kind == INT32:
+            number = js.integer_member(parsed, name, allow_text=False)
+            return F.when(number.between(INT32_MIN, INT32_MAX), number.cast("int"))
+        if kind == BYTES:
+            # As many bytes as the largest number of that precision takes, with its sign.
+            most = (10**precision).bit_length() // 8 + 1
+            return decimals.fixed_scale_decimal(js.string_member(parsed, name), precision, scale, max_bytes=most)
+        return exact_price(parsed, name) if kind == PRICE else js.string_member(parsed, name)
+
+    # One row per declared field of one entity.
+    return [typed(f["field"], f["kind"], f["precision"], f["scale"]).alias(f["field"]) for f in declared.orderBy("index", "field").collect()]
 
 
 def exact_price(parsed: Column, name: str = "price") -> Column:

@@ -11,7 +11,7 @@ from keyflow.functions.rows import select_where
 from keyflow.functions.time import parse_time, utc_day, utc_hour
 from keyflow.operators import olap, records, tables, wire
 from keyflow.plans.olap_jobs import concert_table_ingest, play_table_ingest
-from keyflow.session import read_table
+from keyflow.session import new_work_path, read_table
 from keyflow.sources.topics import anchored, distinct_records, entity_type, read_log
 
 DEFAULT_CUBE_VENUE = "VN999000000001"
@@ -30,10 +30,15 @@ def wire_schema_validation(spark: SparkSession, base: str) -> DataFrame:
     return distinct_records(rows).withColumn("valid", F.size("violations") == 0)
 
 
+def entity_wire_view(spark: SparkSession, base: str, entity: str) -> DataFrame:
+    """Records of one live entity (``venues``, ``tickets``, ...) with the typed
+    columns of its wire schema, in the schema's order."""
+    typed = wire.typed_columns(F.col("doc"), read_table(spark, base, "wire_schemas"), entity)
+    return tables.object_rows(read_log(spark, base), tables.TOPIC_PREFIX + entity, F.col("partition"), F.col("offset"), *typed)
+
+
 def venue_wire_view(spark: SparkSession, base: str) -> DataFrame:
-    doc = F.col("doc")
-    return tables.object_rows(read_log(spark, base), "live-venues", F.col("partition"), F.col("offset"),
-                              *wire.typed_venue_columns(doc))
+    return entity_wire_view(spark, base, "venues")
 
 
 def ticket_prices(spark: SparkSession, base: str) -> DataFrame:
@@ -104,7 +109,7 @@ def customer_contact_view(spark: SparkSession, base: str) -> DataFrame:
         log.filter(topic.isin(list(CONTACT_TOPICS))), None, topic, F.col("partition"), F.col("offset"),
         js.string_member(doc, "customerid").alias("customer_id"),
         F.when(topic == "live-emails", js.string_member(doc, "email")).alias("email"))
-    per_customer = contacts.groupBy("customer_id").agg(
+    per_customer = contacts.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.array_sort(F.collect_set("email")).alias("emails"),
         F.count_if(F.col("topic") == "live-phones").alias("phone_records"),
         F.count_if(F.col("topic") == "live-addresses").alias("address_records"))
@@ -130,14 +135,22 @@ def concert_venue_enrich(spark: SparkSession, base: str) -> DataFrame:
     return out.select("partition", "offset", "venueid", F.coalesce("venue_name", F.lit("unknown")).alias("venue_name"))
 
 
-def capacity_cube(spark: SparkSession, base: str) -> DataFrame:
-    return olap.capacity_cube(concert_table_ingest(spark, base))
+def capacity_cube(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """The capacity cube, stored as a summary table at ``path`` (a new folder,
+    by default in the shared work folder) and read from there."""
+    path = path or new_work_path(spark, "capacity-cube")
+    olap.capacity_cube(concert_table_ingest(spark, base)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def capacity_from_cube(spark: SparkSession, base: str, use_cube: bool = True, venue: str = DEFAULT_CUBE_VENUE) -> DataFrame:
-    concert = concert_table_ingest(spark, base)
-    cube_table = olap.capacity_cube(concert) if use_cube else None
-    return olap.capacity_by(concert, cube_table, "artistid", {"venueid": venue}, use_cube)
+def capacity_from_cube(spark: SparkSession, base: str, use_cube: bool = True, venue: str = DEFAULT_CUBE_VENUE,
+                       cube_path: str | None = None) -> DataFrame:
+    """Capacity per artist at one venue, from the summary table stored at
+    ``cube_path``; without a path the table is stored first."""
+    cube_table = None
+    if use_cube:
+        cube_table = spark.read.parquet(cube_path) if cube_path else capacity_cube(spark, base)
+    return olap.capacity_by(concert_table_ingest(spark, base), cube_table, "artistid", {"venueid": venue})
 
 
 def preaggregate_default(spark: SparkSession, base: str) -> DataFrame:

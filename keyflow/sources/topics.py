@@ -45,7 +45,10 @@ def read_log_stream(spark: SparkSession, base: str, table: str = "music_records"
 
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per message; the frame must keep (topic, partition, offset) or
-    any columns derived only from the message."""
+    any columns derived only from the message.  A stream remembers only the
+    record identity where the frame has it, not whole rows."""
+    if df.isStreaming and set(RECORD_ID) <= set(df.columns):
+        return df.dropDuplicates(RECORD_ID)
     return df.distinct()
 
 

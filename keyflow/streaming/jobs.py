@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.operators import olap, orders, records, tables
 from keyflow.session import read_table
-from keyflow.sources.topics import of_topic, read_log_stream
+from keyflow.sources.topics import distinct_records, of_topic, read_log_stream
 
 CHECKPOINT_INTERVAL = "5 seconds"
 ALLOWED_DISORDER = "5 seconds"
@@ -132,7 +132,8 @@ def event_segments(spark: SparkSession, source: str, table_path: str, checkpoint
     replayed batch renumbers exactly as before; files hold at most one
     segment's rows."""
     stream = read_log_stream(spark, source, "music_records", max_files)
-    concert = tables.ingest(stream, tables.CATALOG["concert"])
+    spec = tables.CATALOG["concert"]
+    concert = tables.ingest(of_topic(stream, spec.topic).dropDuplicates(["partition", "offset"]), spec, distinct=False)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
@@ -190,13 +191,14 @@ def entity_tables(spark: SparkSession, source: str, tables_root: str, checkpoint
                   max_files: int | None = None) -> StreamingQuery:
     """The nine entity tables from one streaming read of the log: each
     micro-batch is persisted once, split by topic and written to every table
-    under its batch id, so a replayed batch overwrites its own files."""
-    stream = read_log_stream(spark, source, "music_records", max_files)
+    under its batch id, so a replayed batch overwrites its own files.  A
+    message delivered again, in whatever batch, is dropped by its identity."""
+    stream = distinct_records(read_log_stream(spark, source, "music_records", max_files))
 
     def fan_out(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         for spec in tables.CATALOG.values():
-            rows = tables.with_roles(tables.ingest(batch, spec), spec)
+            rows = tables.with_roles(tables.ingest(batch, spec, distinct=False), spec)
             rows.write.mode("overwrite").parquet(f"{tables_root}/{spec.name}/batch_id={batch_id}")
         batch.unpersist()
 
@@ -204,31 +206,49 @@ def entity_tables(spark: SparkSession, source: str, tables_root: str, checkpoint
     return _trigger(w, available_now).start()
 
 
+def hourly_plays(spark: SparkSession, source: str, sink: str, checkpoint: str, size: str = "1 hour",
+                 available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+    """Plays per artist and hour of record time.  An hour is written once, when
+    a play more than 5 seconds past its end has come; plays of that hour which
+    come still later are dropped and counted (``late_rows``).
+
+    Copies are dropped by record identity within their hour, so that this
+    state too is freed when the hour is over."""
+    spec = tables.CATALOG["play"]
+    stream = of_topic(read_log_stream(spark, source, "music_records", max_files), spec.topic)
+    plays = tables.ingest(stream, spec, distinct=False).withColumn("time", olap.record_time(F.col("timestamp")))
+    hours = plays.withWatermark("time", ALLOWED_DISORDER).select("partition", "offset", "artistid", F.window("time", size).alias("hour"))
+    counts = hours.dropDuplicates(["partition", "offset", "hour"]).groupBy("hour", "artistid").agg(F.count(F.lit(1)).alias("plays"))
+    out = counts.select(F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"), "artistid", "plays")
+    w = out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint).outputMode("append")
+    return _trigger(w, available_now).start()
+
+
+def late_rows(query: StreamingQuery) -> int:
+    """Rows that a query dropped as too late, over the progress reports it still holds."""
+    return sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"])
+
+
 class RejectRateExceeded(RuntimeError):
     """Raised by the guarded stream at the first reject over the rate threshold."""
 
 
 MINUTE_US = 60_000_000
-GLOB_MINUTES = 512
 
 
-def stored_rejects(spark: SparkSession, quarantine_path: str, minutes: list[int], batch_id: int) -> DataFrame | None:
+def stored_rejects(spark: SparkSession, quarantine_path: str, minutes: DataFrame, batch_id: int) -> DataFrame | None:
     """Rejects stored by earlier micro-batches in the given minutes of record
-    time.  The store is laid out as ``minute=M/batch_id=N``, so only those
-    minutes' folders are listed and read, however long the stream has run.
-    A batch reaching more than ``GLOB_MINUTES`` minutes (a backfill) lists
-    the store once and prunes by the minute partition instead."""
-    if not minutes:
+    time (one column, ``minute``).  The store is partitioned by minute, so
+    only folders from the first to the last of them are read."""
+    reach = minutes.agg(F.min("minute").alias("first"), F.max("minute").alias("last")).first()
+    if reach is None or reach["first"] is None:
         return None
     try:
-        if len(minutes) > GLOB_MINUTES:
-            stored = spark.read.parquet(quarantine_path).filter(F.col("minute").isin(sorted(minutes)))
-        else:
-            glob = f"{quarantine_path}/minute={{{','.join(str(m) for m in sorted(minutes))}}}"
-            stored = spark.read.option("basePath", quarantine_path).parquet(glob)
+        stored = spark.read.parquet(quarantine_path)
     except AnalysisException:
         return None
-    return stored.filter(F.col("batch_id") < batch_id)
+    stored = stored.filter(F.col("minute").between(reach["first"], reach["last"]) & (F.col("batch_id") < batch_id))
+    return stored.join(minutes, "minute", "left_semi")
 
 
 def guarded_quarantine(spark: SparkSession, source: str, quarantine_path: str, checkpoint: str, threshold: float = 0.0,
@@ -252,7 +272,7 @@ def guarded_quarantine(spark: SparkSession, source: str, quarantine_path: str, c
         batch.persist()
         t = F.unix_micros(F.col("timestamp"))
         reach = F.sequence(F.floor((t - F.lit(window_us)) / F.lit(MINUTE_US)), F.floor(t / F.lit(MINUTE_US))).cast("array<bigint>")
-        minutes = [r["m"] for r in batch.select(F.explode(reach).alias("m")).distinct().collect()]
+        minutes = batch.select(F.explode(reach).alias("minute")).distinct()
         earlier = stored_rejects(bs, quarantine_path, minutes, batch_id)
         pool = batch.select(*frame) if earlier is None else earlier.select(*frame).unionByName(batch.select(*frame))
         rates = records.reject_rates(pool, window_ms, threshold)

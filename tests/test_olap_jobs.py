@@ -28,13 +28,26 @@ def test_cube_levels_agree(spark, scale):
     assert list(lvl[3][(None, None)]) == total
 
 
-def test_capacity_from_cube_equals_raw(spark):
+def test_capacity_from_cube_equals_raw(spark, scratch):
     base = data_dir("sf0.01")
-    a = sorted(entity_jobs.capacity_from_cube(spark, base, use_cube=True).collect())
+    entity_jobs.capacity_cube(spark, base, f"{scratch}/cube")
+    stored = entity_jobs.capacity_from_cube(spark, base, cube_path=f"{scratch}/cube")
+    assert any("/cube/" in path for path in stored.inputFiles())
+    a = sorted(stored.collect())
     b = sorted(entity_jobs.capacity_from_cube(spark, base, use_cube=False).collect())
     assert a == b and len(a) > 0
 
 
+def test_capacity_by_a_column_outside_the_cube_reads_raw_rows(spark):
+    base = data_dir("sf0.01")
+    concert = olap_jobs.concert_table_ingest(spark, base)
+    event = concert.first()["id"]
+    got = olap.capacity_by(concert, olap.capacity_cube(concert), "venueid", {"id": event}).collect()
+    rows = concert.filter(F.col("id") == event).collect()
+    assert sum(r["total_capacity"] for r in got) == sum(r["capacity"] for r in rows)
+    assert {r["venueid"] for r in got} == {r["venueid"] for r in rows}
+
+
 def test_inverted_index_partitions_row_numbers(spark):
     base = data_dir("sf0.01")
     plays = olap_jobs.play_table_ingest(spark, base).toPandas()

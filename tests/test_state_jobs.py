@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from keyflow.operators import records
 from keyflow.plans import entity_jobs, record_jobs
 from tests.conftest import data_dir
 from tests.strict_json import Malformed, is_object, loads, string_member
@@ -77,6 +78,16 @@ def test_ticket_revenue_matches_python(spark, scale):
     assert got == expected
 
 
+def test_deleted_keys_stay_deleted_when_changes_are_read_again(spark):
+    frame = "topic string, key string, partition int, offset long, value string"
+    first = spark.createDataFrame([("live-artists", "a", 0, 1, "{}"), ("live-artists", "b", 0, 2, "{}")], frame)
+    second = spark.createDataFrame([("live-artists", "a", 0, 3, None)], frame)
+    state = records.merge_current_state(records.merge_current_state(None, first), second)
+    again = records.merge_current_state(state, first)
+    assert sorted(again.collect(), key=str) == sorted(state.collect(), key=str)
+    assert [r["key"] for r in records.live_state(again).collect()] == ["b"]
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_event_sellthrough_matches_python(spark, scale):
     base = data_dir(scale)

@@ -97,7 +97,9 @@ def test_routing_stream_equals_batch(spark, scratch):
     q.awaitTermination()
     cols = ["out_topic", "partition", "offset", "payload"]
     assert rows(spark.read.parquet(f"{scratch}/routed"), cols) == rows(record_jobs.schema_attachment_routing(spark, base), cols)
-    assert q.lastProgress["observedMetrics"]["taps"]["records_in"] >= 0
+    taps = [p["observedMetrics"]["taps"] for p in q.recentProgress if p["observedMetrics"]]
+    assert sum(t["records_out"] for t in taps) == spark.read.parquet(f"{scratch}/routed").count()
+    assert sum(t["records_in"] - t["records_out"] for t in taps) == spark.read.parquet(f"{scratch}/quarantine").count()
 
 
 def test_event_segments_continue_after_restart(spark, scratch):
@@ -173,9 +175,73 @@ def test_guard_rates_across_batches_equal_batch(spark, scratch):
     assert rows(stored, cols) == rows(record_jobs.error_rate_guard(spark, base, 1e9), cols)
 
 
-def test_guard_rates_with_store_listing(spark, scratch, monkeypatch):
-    monkeypatch.setattr(jobs, "GLOB_MINUTES", 1)
-    test_guard_rates_across_batches_equal_batch(spark, scratch)
+def test_entity_tables_stream_drops_records_delivered_again(spark, scratch):
+    from keyflow.operators import tables
+
+    base = data_dir("odd")
+    src = f"{scratch}/src"
+    for _ in range(2):
+        split_table(spark, base, "music_records", src, 2)
+        jobs.entity_tables(spark, src, f"{scratch}/tables", f"{scratch}/ck", max_files=1).awaitTermination()
+    for name in tables.CATALOG:
+        assert spark.read.parquet(f"{scratch}/tables/{name}").count() == olap_jobs.table_rows(spark, base, name).count()
+
+
+def test_window_join_stream_frees_state_and_drops_late_orders(spark, scratch):
+    base = data_dir("odd")
+    src, sink, ck = f"{scratch}/src", f"{scratch}/pairs", f"{scratch}/ck"
+    cols = ["order_partition", "order_offset", "enrich_partition", "enrich_offset", "userId"]
+    tables = ["order_records", "order_enrichments"]
+
+    def arrive(name, days, offset, n=None):
+        # Made-up later deliveries: known rows with new offsets, some days after the last one.
+        df = spark.read.parquet(f"{base}/{name}.parquet").where("timestamp is not null")
+        last = df.agg(F.max("timestamp")).first()[0]
+        df = df.limit(n).withColumn("timestamp", F.lit(last) + F.expr(f"interval {days} days")) if n else df
+        df.withColumn("offset", F.col("offset") + offset).coalesce(1).write.mode("append").parquet(f"{src}/{name}.parquet")
+
+    for name in tables:
+        copy_table(spark, base, name, src)
+    jobs.enrichment_window_join(spark, src, sink, ck).awaitTermination()
+    expected = rows(spark.read.parquet(sink), cols)
+    assert expected == rows(order_jobs.order_enrichment_window_join(spark, base), cols)
+    for name, days in zip(tables, (10, 20), strict=True):
+        arrive(name, days, 1_000_000, 1)
+    query = jobs.enrichment_window_join(spark, src, sink, ck)
+    query.awaitTermination()
+    held = [op["numRowsTotal"] for op in query.lastProgress["stateOperators"] if op["operatorName"] == "symmetricHashJoin"]
+    assert held and held[0] <= 2
+    arrive("order_records", 0, 2_000_000)
+    query = jobs.enrichment_window_join(spark, src, sink, ck)
+    query.awaitTermination()
+    assert jobs.late_rows(query) > 0
+    assert rows(spark.read.parquet(sink), cols) == expected
+
+
+def test_hourly_plays_stream_equals_batch_and_counts_late_plays(spark, scratch):
+    from keyflow.plans import entity_jobs
+
+    base = data_dir("odd")
+    src, sink, ck = f"{scratch}/src", f"{scratch}/hours", f"{scratch}/ck"
+    log = spark.read.parquet(f"{base}/music_records.parquet")
+    plays = olap_jobs.play_table_ingest(spark, base).withColumn("time", F.timestamp_millis("timestamp"))
+    first, last = plays.agg(F.min("time"), F.max("time")).first()
+    middle = first + (last - first) / 2
+    time = F.col("timestamp")
+    for part in (time < middle, (time >= middle) | time.isNull()):
+        log.filter(part).coalesce(1).write.mode("append").parquet(f"{src}/music_records.parquet")
+        jobs.hourly_plays(spark, src, sink, ck, max_files=1).awaitTermination()
+    cols = ["window_start", "window_end", "artistid", "plays"]
+    over = entity_jobs.hourly_plays_tumbling(spark, base).filter(F.col("window_end") <= F.lit(last) - F.expr("interval 5 seconds"))
+    expected = rows(over, cols)
+    assert expected and rows(spark.read.parquet(sink), cols) == expected
+    # Made-up late delivery: plays of hours long over, with new offsets.
+    late = F.lit(last) - F.expr("interval 2 hours")
+    log.distinct().filter(time < late).withColumn("offset", F.col("offset") + 1_000_000).coalesce(1).write.mode("append").parquet(f"{src}/music_records.parquet")
+    query = jobs.hourly_plays(spark, src, sink, ck)
+    query.awaitTermination()
+    assert jobs.late_rows(query) == plays.filter(F.col("time") < late).count()
+    assert rows(spark.read.parquet(sink), cols) == expected
 
 
 def test_entity_tables_stream_equals_batch(spark, scratch):

@@ -78,6 +78,33 @@ def test_validation_matches_python(spark, scale):
     assert got == exp
 
 
+def typed(value, kind):
+    """A member as its declared kind, else None."""
+    if kind == "int32":
+        return value if isinstance(value, int) and not isinstance(value, bool) and -(2**31) <= value < 2**31 else None
+    if kind == "bytes":
+        u = unscaled(value)
+        return Decimal(u).scaleb(-6) if u is not None and abs(u) < 10**9 and len(base64.b64decode(value)) <= 4 else None
+    if kind == "price":
+        if isinstance(value, dict):
+            u, scale = unscaled(value.get("value")), value.get("scale")
+            return Decimal(u).scaleb(-scale) if u is not None and isinstance(scale, int) and not isinstance(scale, bool) else None
+        return Decimal(str(value)) if isinstance(value, (int, float)) and not isinstance(value, bool) else None
+    return value if isinstance(value, str) else None
+
+
+@pytest.mark.parametrize("entity", ["customers", "addresses", "emails", "phones", "venues", "events", "tickets", "streams"])
+def test_wire_view_of_every_entity_matches_python(spark, entity):
+    base = data_dir("odd")
+    schema = next(json.loads(r["schema"]) for r in spark.read.parquet(f"{base}/wire_schemas.parquet").collect() if r["type"] == entity)
+    props = sorted(schema["properties"].items(), key=lambda p: p[1]["connect.index"])
+    expected = {(r.partition, r.offset): tuple(typed(loads(r.value).get(name), kind_of(prop)) for name, prop in props)
+                for r in distinct_log(spark, base, f"live-{entity}").itertuples() if r.value is not None and is_object(r.value)}
+    view = entity_jobs.entity_wire_view(spark, base, entity)
+    assert view.columns == ["partition", "offset", *[name for name, _ in props]]
+    assert {(r["partition"], r["offset"]): tuple(r)[2:] for r in view.collect()} == expected
+
+
 def test_venue_view_and_ticket_prices_match_python(spark):
     base = data_dir("odd")
     exp_venue = {}
