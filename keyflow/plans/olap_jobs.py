@@ -18,13 +18,6 @@ from keyflow.streaming.jobs import live_capacity
 
 LIVE_CAPACITY_SCHEMA = "venueid string, total_capacity bigint"
 
-CAPACITY_BY_VENUE_SQL = """
--- Total concert capacity per venue from the concert table.
-SELECT venueid, CAST(SUM(capacity) AS BIGINT) AS total_capacity
-FROM concert
-GROUP BY venueid
-"""
-
 
 def table_rows(spark: SparkSession, base: str, name: str) -> DataFrame:
     return tables.ingest(read_log(spark, base), tables.CATALOG[name])

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import orders as ops
-from keyflow.session import read_table
+from keyflow.session import new_work_path, read_table
 from keyflow.sources import avro
+from keyflow.streaming.jobs import order_pricing
 
 ORDER_TOPIC = "shop-orders"
 
@@ -77,8 +78,12 @@ def purchase_orders(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_pricing_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The batch result of the pricing stream over the whole order topic."""
-    return purchase_orders(spark, base)
+    """Purchase orders as the pricing stream writes them: the order topic is
+    read as a stream from its earliest record into a fresh sink below the
+    shared work folder, which is returned when the stream has caught up."""
+    work = new_work_path(spark, "order-pricing")
+    order_pricing(spark, base, f"{work}/orders", f"{work}/checkpoint").awaitTermination()
+    return spark.read.schema(purchase_orders(spark, base).schema).parquet(f"{work}/orders")
 
 
 def order_enrichment_window_join(spark: SparkSession, base: str, size: str = "1 day") -> DataFrame:

@@ -37,7 +37,7 @@ def test_pricing_stream_restart_equals_batch(spark, scratch):
     cols = ["partition", "offset", "key", "orderId", "lineItems"]
     got = spark.read.parquet(sink)
     assert got.count() == got.select("partition", "offset").distinct().count()
-    assert rows(got, cols) == rows(order_jobs.order_pricing_stream(spark, base), cols)
+    assert rows(got, cols) == rows(order_jobs.purchase_orders(spark, base), cols)
 
 
 def test_live_capacity_equals_batch(spark, scratch):
