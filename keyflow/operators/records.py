@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from keyflow.functions import json as js
 from keyflow.functions.rows import select_where
-from keyflow.operators.tables import with_doc
+from keyflow.functions.time import member_time
+from keyflow.operators.tables import object_rows, with_doc
 from keyflow.sources.topics import anchored, distinct_records, entity_type, epoch_millis
 
 GOOD, REJECTED = "good", "rejected"
@@ -414,3 +415,14 @@ def tagged_rows(objects: DataFrame, registry: DataFrame, tag: str = "$type") ->
     err = F.coalesce(F.col("_err"), F.when(F.col("_known").isNull(), F.lit(UNKNOWN_TYPE)))
     return joined.select("topic", "partition", "offset", "tag", err.alias("error"),
                          F.when(err.isNull(), F.col("_id")).alias("id"))
+
+
+def converted_times(records: DataFrame, field: str = "timestamp", pattern: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """The instant that each record's value carries in ``field``, as a number of
+    epoch milliseconds or as UTC text in the pattern; ``error`` is bad_time for
+    any other value but null."""
+    doc = F.col("doc")
+    given = F.coalesce(js.member_type(doc, field) != "VOID", F.lit(False))
+    rows = object_rows(records, None, F.col("topic"), F.col("partition"), F.col("offset"),
+                       member_time(doc, field, pattern).alias("time"), given.alias("given"))
+    return rows.select("topic", "partition", "offset", "time", F.when(F.col("given") & F.col("time").isNull(), "bad_time").alias("error"))

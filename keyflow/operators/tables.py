@@ -129,8 +129,11 @@ def object_rows(records: DataFrame, topic: str | None, *cols: Column, distinct:
     return distinct_records(rows) if distinct else rows
 
 
-def ingest(records: DataFrame, spec: TableSpec, distinct: bool = True) -> DataFrame:
-    """Append-only rows of one analytical table from its topic."""
+def ingest(records: DataFrame, spec: TableSpec, distinct: bool = True, computed: dict[str, Column] | None = None) -> DataFrame:
+    """Append-only rows of one analytical table from its topic.
+
+    ``computed`` names further metrics with an expression each, over the whole
+    parsed record ``doc`` and its frame columns; one without a value is 0."""
     doc = F.col("doc")
     return object_rows(
         records,
@@ -138,7 +141,7 @@ def ingest(records: DataFrame, spec: TableSpec, distinct: bool = True) -> DataFr
         F.col("partition"),
         F.col("offset"),
         *[conform(doc, f) for f in spec.fields],
-        F.lit(1).alias("count"),
+        *[F.coalesce(value, F.lit(0)).alias(name) for name, value in (computed or {"count": F.lit(1)}).items()],
         epoch_millis(F.col("timestamp")).alias("timestamp"),
         distinct=distinct,
     )

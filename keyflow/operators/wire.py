@@ -9,7 +9,7 @@ validation runs inside each record with array functions and never shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from keyflow.functions import decimals
@@ -98,18 +98,40 @@ def typed_columns(parsed: Column, schemas: DataFrame, entity: str) -> list[Colum
     declared = field_specs(schemas).filter(F.col("type") == entity).groupBy("field") \
         .agg(F.min(F.struct("index", "kind", "precision", "scale")).alias("spec")).select("field", "spec.*")
 
-    def typed(name: str, kind: str, precision: int, scale: int) -> Column:
-        if kind == INT32:
-            number = js.integer_member(parsed, name, allow_text=False)
-            return F.when(number.between(INT32_MIN, INT32_MAX), number.cast("int"))
-        if kind == BYTES:
-            # As many bytes as the largest number of that precision takes, with its sign.
-            most = (10**precision).bit_length() // 8 + 1
-            return decimals.fixed_scale_decimal(js.string_member(parsed, name), precision, scale, max_bytes=most)
-        return exact_price(parsed, name) if kind == PRICE else js.string_member(parsed, name)
-
     # One row per declared field of one entity.
-    return [typed(f["field"], f["kind"], f["precision"], f["scale"]).alias(f["field"]) for f in declared.orderBy("index", "field").collect()]
+    fields = declared.orderBy("index", "field").collect()
+    return [exact_price(parsed, f["field"]).alias(f["field"]) if f["kind"] == PRICE else typed(parsed, f).alias(f["field"]) for f in fields]
+
+
+def typed(parsed: Column, spec: Row) -> Column:
+    """A member as its declaration (``field``, ``kind``, ``precision``, ``scale``) types it."""
+    name = spec["field"]
+    if spec["kind"] == INT32:
+        number = js.integer_member(parsed, name, allow_text=False)
+        return F.when(number.between(INT32_MIN, INT32_MAX), number.cast("int"))
+    if spec["kind"] == BYTES:
+        # As many bytes as the largest number of that precision takes, with its sign.
+        most = (10 ** spec["precision"]).bit_length() // 8 + 1
+        return decimals.fixed_scale_decimal(js.string_member(parsed, name), spec["precision"], spec["scale"], max_bytes=most)
+    return wire_price(parsed, name) if spec["kind"] == PRICE else js.string_member(parsed, name)
+
+
+def columns_of_all(parsed: Column, entity: Column, schemas: DataFrame) -> list[Column]:
+    """One column for each member name that any schema declares, filled where
+    the record's own entity declares it."""
+    alike = field_specs(schemas).groupBy("field", "kind", "precision", "scale").agg(F.collect_set("type").alias("types"), F.min("index").alias("index"))
+    columns: dict[str, list[Column]] = {}
+    for spec in alike.orderBy("index", "field", "kind").collect():  # at most one row per declared field
+        columns.setdefault(spec["field"], []).append(F.when(entity.isin(spec["types"]), typed(parsed, spec)))
+    return [F.coalesce(*choices).alias(name) for name, choices in columns.items()]
+
+
+def wire_price(parsed: Column, name: str) -> Column:
+    """A price as it was sent: integer scale and the bytes of the unscaled value."""
+    obj = js.member(parsed, name)
+    scale = js.integer_member(obj, "scale", allow_text=False)
+    value = decimals.binary_from_base64(js.string_member(obj, "value"))
+    return F.when(scale.between(INT32_MIN, INT32_MAX) & (F.octet_length(value) > 0), F.struct(scale.cast("int").alias("scale"), value.alias("value")))
 
 
 def exact_price(parsed: Column, name: str = "price") -> Column:

@@ -3,18 +3,19 @@ joins between current concerts, venues, customers and tickets."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions import json as js
 from keyflow.functions.rows import select_where
-from keyflow.functions.time import parse_time, utc_day, utc_hour
+from keyflow.functions.time import parse_time, shape_of, utc_day, utc_hour
 from keyflow.operators import olap, records, tables, wire
 from keyflow.plans.olap_jobs import concert_table_ingest, play_table_ingest
 from keyflow.session import new_work_path, read_table
 from keyflow.sources.topics import anchored, distinct_records, entity_type, read_log
 
 DEFAULT_CUBE_VENUE = "VN999000000001"
+PLAY_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def wire_schema_validation(spark: SparkSession, base: str) -> DataFrame:
@@ -37,6 +38,18 @@ def entity_wire_view(spark: SparkSession, base: str, entity: str) -> DataFrame:
     return tables.object_rows(read_log(spark, base), tables.TOPIC_PREFIX + entity, F.col("partition"), F.col("offset"), *typed)
 
 
+def wire_entity_views(spark: SparkSession, base: str) -> DataFrame:
+    """Records of all wire entities in one table, each with the typed columns
+    that its own schema declares."""
+    schemas = read_table(spark, base, "wire_schemas")
+    entity = entity_type(F.col("topic"))
+    known = F.broadcast(schemas.select(F.col("type").alias("entity")).distinct())
+    log = read_log(spark, base).filter(F.col("topic").rlike(anchored("live-.*"))).withColumn("entity", entity).join(known, "entity", "left_semi")
+    rows = tables.object_rows(log, None, F.col("topic"), entity.alias("entity"), F.col("partition"), F.col("offset"),
+                              *wire.columns_of_all(F.col("doc"), entity, schemas))
+    return rows.drop("topic")
+
+
 def venue_wire_view(spark: SparkSession, base: str) -> DataFrame:
     return entity_wire_view(spark, base, "venues")
 
@@ -211,6 +224,20 @@ def artist_chunked_postings(spark: SparkSession, base: str) -> DataFrame:
     return olap.chunked_postings(play_table_ingest(spark, base), "artistid")
 
 
+def play_expressions() -> dict[str, Column]:
+    """Metrics computed for each play: its length, and how long after the
+    play's own time it was recorded."""
+    doc = F.col("doc")
+    played = parse_time(js.string_member(doc, "streamtime"), [(PLAY_TIME, shape_of(PLAY_TIME))])
+    return {"count": F.lit(1), "play_seconds": js.number_member(doc, "durationms") / 1000,
+            "lag_us": F.unix_micros(F.col("timestamp")) - F.unix_micros(played)}
+
+
+def play_ingest_expressions(spark: SparkSession, base: str, computed: dict[str, Column] | None = None) -> DataFrame:
+    """The play table with columns computed from any member of the record."""
+    return tables.ingest(read_log(spark, base), tables.CATALOG["play"], computed=computed or play_expressions())
+
+
 def concert_time_parse(spark: SparkSession, base: str) -> DataFrame:
     c = concert_table_ingest(spark, base)
     t = parse_time(F.col("eventdate"))

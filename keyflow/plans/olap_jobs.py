@@ -7,6 +7,8 @@ DataFrame; nothing is collected.  Writers that persist the tables live in
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from keyflow.operators import tables
 from keyflow.session import new_work_path
 from keyflow.sources.topics import read_log
-from keyflow.streaming.jobs import live_capacity
+from keyflow.streaming.jobs import entity_tables, live_capacity
 
 LIVE_CAPACITY_SCHEMA = "venueid string, total_capacity bigint"
 
@@ -83,6 +85,18 @@ def live_capacity_by_venue(spark: SparkSession, base: str) -> DataFrame:
         return spark.createDataFrame([], LIVE_CAPACITY_SCHEMA)
 
 
+def entity_tables_stream(spark: SparkSession, base: str) -> DataFrame:
+    """All nine tables as one streaming read of the log writes them, put
+    together: ``table_name`` and the columns of every table, null where a table
+    lacks them.  Tables and checkpoint sit in a fresh folder below the
+    cluster's shared work folder."""
+    work = new_work_path(spark, "entity-tables")
+    entity_tables(spark, base, f"{work}/tables", f"{work}/checkpoint").awaitTermination()
+    parts = [spark.read.parquet(f"{work}/tables/{spec.name}").drop("batch_id").select(F.lit(spec.plural).alias("table_name"), "*")
+             for spec in tables.CATALOG.values()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def entity_tables_ingest(spark: SparkSession, base: str) -> DataFrame:
     """All nine tables from one template in one pass over the log: one scan
     and one parse per record; each row names its table and carries the
