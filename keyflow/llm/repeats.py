@@ -211,7 +211,8 @@ def remove_repeats(df: DataFrame, text: str = "text", id: str = "doc_id", length
     met = texts.withColumn("other", other).select("gram", F.least(pack, "other").alias("low"), F.greatest(pack, "other").alias("high"), "around", "left", "right")
     partly = met.repartition("gram", "low", "high").sortWithinPartitions("gram", "low", "high").mapInArrow(measured, "around long, left long, right long")
     wholly = kinds.where("n > 1").select("around", F.lit(before).cast("long").alias("left"), F.lit(length).cast("long").alias("right"))
-    reached = wholly.union(partly).groupBy("around").agg(F.max("left").alias("left"), F.max("right").alias("right"))
+    # Stored, so that the join deals both sides anew and can split surroundings with many copies.
+    reached = stored(wholly.union(partly).groupBy("around").agg(F.max("left").alias("left"), F.max("right").alias("right")), "reached")
     spans = found.join(reached, "around").groupBy("doc").agg(F.collect_set(F.struct((F.col("place") - F.col("left")).alias("start"), (F.col("place") + F.col("right")).alias("end"))).alias("spans"))
 
     id_type = df.schema[id].dataType.simpleString()
