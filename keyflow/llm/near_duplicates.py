@@ -190,10 +190,13 @@ def near_duplicates(df: DataFrame, text: str = "text", id: str = "doc_id", width
     links = stored(links.union(confirmed(every, texts, width, percent)).union(large), "links")
     labels = components(links)
 
-    groups = labels.withColumnRenamed("node", "set")
-    rows = rows.drop("bands").join(groups, "set", "left").withColumn("group", F.coalesce("label", "set"))
-    smallest = rows.where("group is not null").groupBy("group").agg(F.min("id").alias("component_id"))
-    rows = rows.join(smallest, "group", "left")
+    # Groups are settled among sets, of which each has one row whatever its
+    # copies; all documents are then joined once, with a stored table, so that
+    # a set with many copies can be split.
+    groups = sets.select("set", "id").join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn("group", F.coalesce("label", "set"))
+    smallest = groups.groupBy("group").agg(F.min("id").alias("component_id"))
+    groups = stored(groups.join(smallest, "group").select("set", "group", "component_id"), "groups")
+    rows = rows.drop("bands").join(groups, "set", "left")
     component = F.when(F.col("group").isNull(), F.col("id")).otherwise(F.col("component_id"))
     return rows.select(F.col("id").alias(id), "n_shingles", "group", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))
 
