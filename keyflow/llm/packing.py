@@ -8,8 +8,10 @@ tokens, segments and loss-bearing tokens at once.
 from __future__ import annotations
 
 import json
+import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -22,26 +24,44 @@ from keyflow.llm.tables import blocks
 #: How byte-level BPE splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: On white space far longer than this, the fast splitter runs out of stack.
+LONG_SPACE = re.compile(r"\s{5000}")
+
 _encoders: dict[str, Encoder] = {}
 
 
 class Encoder:
     """Token ids of texts under a byte-level BPE tokenizer file (JSON).
 
-    Ids equal those of the file's own library without special tokens.
+    Ids equal those of the file's own library when it adds no special tokens.
+    Texts that hold an added token or very long white space go to that library
+    itself; the others take a faster way to the same ids.
     """
 
     def __init__(self, path: str):
         import tiktoken
 
         with open(path, encoding="utf-8") as f:
-            model = json.load(f)["model"]
+            file = json.load(f)
+        model = file["model"]
         letters = byte_letters()
         ranks = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if all(c in letters for c in token)}
         merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
         if merged != sorted(merged):
             raise ValueError(f"{path}: ids don't follow the order of merges")
-        self.encode_text = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.path, self.added = path, [t["content"] for t in file.get("added_tokens") or []]
+        self.fast = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    @cached_property
+    def own(self) -> Callable[[str], list[int]]:
+        from tokenizers import Tokenizer
+
+        tool = Tokenizer.from_file(self.path)
+        return lambda text: tool.encode(text, add_special_tokens=False).ids
+
+    def encode_text(self, text: str) -> list[int]:
+        plain = not any(token in text for token in self.added) and not LONG_SPACE.search(text)
+        return self.fast(text) if plain else self.own(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids as little-endian unsigned 32-bit numbers."""
