@@ -34,40 +34,80 @@ def trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Model:
-    """Log-likelihoods of trigrams by language, and how often markup is right."""
+    """Log-likelihoods of trigrams by language, how likely labelled text is
+    under its own language, and how often markup is right.
 
-    def __init__(self, languages: list[str], table: np.ndarray, truth: float = 0.95, weight: int = 200):
-        self.languages, self.table, self.truth, self.weight = languages, table, truth, weight
+    ``usual`` is the median log-likelihood per trigram of each language's
+    texts, and ``reach`` how far below it, times the root of their length,
+    they go.
+    """
+
+    def __init__(self, languages: list[str], table: np.ndarray, usual: np.ndarray, reach: np.ndarray, truth: float = 0.95, weight: int = 200):
+        self.languages, self.table, self.usual, self.reach, self.truth, self.weight = languages, table, usual, reach, truth, weight
+
+
+#: The share of text that is any trigram, seen or not, alike for all languages.
+UNSEEN = 0.05
+#: Log-likelihood of a trigram when all are equally likely.
+EVEN = -float(np.log(FEATURES))
+#: How probable text of no known language is before it is read.
+OTHER = 0.01
+
+
+def likelihoods(counts: np.ndarray, total: float) -> np.ndarray:
+    return np.log((1 - UNSEEN) * counts / max(total, 1) + UNSEEN / FEATURES)
 
 
-def fit(labelled: DataFrame, text: str = "text", language: str = "lang", most: int = 3_000) -> Model:
-    """Count trigrams by language over at most ``most`` different labelled texts, those
-    with the smallest hashes."""
+def fit(labelled: DataFrame, text: str = "text", language: str = "lang", most: int = 3_000, fewest: int = 100) -> Model:
+    """Count trigrams by language over about ``most`` different labelled texts.
+    Each language has an equal part of them, or ``fewest`` if that is more."""
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).na.drop()
     rows = rows.withColumn("hash", F.xxhash64("text"))
-    last = rows.select("hash").distinct().orderBy("hash").limit(most).agg(F.max("hash")).first()[0]
-    rows = rows.where(F.col("hash") <= last).dropDuplicates(["hash", "lang"]).collect()
-    languages = sorted({r["lang"] for r in rows}) or ["und"]
-    counts = np.full((len(languages), FEATURES), 0.1)
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()}
+    languages = sorted(sizes) or ["und"]
+    part = max(most // len(languages), fewest)
+    last = {name: int(min(part / max(n, 1), 1.0) * (2**64 - 2**12)) - 2**63 if n > part else 2**63 - 1 for name, n in sizes.items()}
+    if last:
+        rows = rows.where(F.col("hash") <= F.create_map(*[F.lit(x) for pair in last.items() for x in pair])[F.col("lang")])
+    texts: dict[str, list[bytes]] = {name: [] for name in languages}
+    for r in rows.dropDuplicates(["hash", "lang"]).collect():
+        texts[r["lang"]].append(r["text"].encode())
+    table, usual, reach = np.zeros((len(languages), FEATURES), np.float32), np.full(len(languages), EVEN), np.zeros(len(languages))
     for i, name in enumerate(languages):
-        grams, _ = trigrams([r["text"].encode() for r in rows if r["lang"] == name])
-        counts[i] += np.bincount(grams, minlength=FEATURES)
-    return Model(languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32))
+        grams, at = trigrams(texts[name])
+        counts = np.bincount(grams, minlength=FEATURES)
+        table[i] = likelihoods(counts, len(grams))
+        each = []
+        for a, b in zip(at[:-1], at[1:], strict=True):  # each text under the others of its language
+            kinds, n = np.unique(grams[a:b], return_counts=True)
+            each.append((n @ likelihoods(counts[kinds] - n, len(grams) - (b - a)) / (b - a), b - a))
+        if each:
+            mean, length = np.array(each).T
+            usual[i] = np.median(mean)
+            reach[i] = 1.5 * np.quantile((usual[i] - mean) * np.sqrt(np.minimum(length, 200)), 0.99)
+    return Model(languages, table, usual, reach)
 
 
 def text_evidence(text: Column, model: Model) -> Column:
-    """Log-likelihood of the text under each language.  Trigrams of one text
-    depend on each other, so together they count as ``weight`` at most."""
-    table, weight = model.table, model.weight
+    """Log-likelihood of the text under each language, and last that of text
+    of no known language: what the likeliest language's own texts hardly fall
+    below.  Trigrams of one text depend on each other, so together they count
+    as ``weight`` at most."""
+    table, usual, reach, weight = model.table, model.usual, model.reach, model.weight
 
     def score(texts: pa.Array) -> pa.Array:
-        scores = [np.zeros((0, len(table)))]
+        width = len(table) + 1
+        scores = [np.zeros((0, width))]
         for part in blocks([pa.RecordBatch.from_arrays([texts], ["text"])], "text"):
             grams, at = trigrams(utf8(part, "text"))
             lengths = np.diff(at)
             sums = np.stack([np.add.reduceat(row[grams], at[:-1], dtype=np.float64) for row in table], axis=1)
-            scores.append(sums * (np.minimum(lengths, weight) / lengths)[:, None])
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * len(table), pa.int32()), pa.array(np.concatenate(scores).ravel()))
+            counted = np.minimum(lengths, weight)
+            sums *= (counted / lengths)[:, None]
+            best = sums.argmax(axis=1)
+            other = np.maximum(counted * usual[best] - np.sqrt(counted) * reach[best], counted * EVEN - 5 * np.sqrt(counted))
+            scores.append(np.column_stack([sums, other]))
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * width, pa.int32()), pa.array(np.concatenate(scores).ravel()))
 
     return F.arrow_udf(score, "array<double>")(text)
 
@@ -79,7 +119,7 @@ def identify(df: DataFrame, model: Model, text: str = "text", declared: Column |
     ``declared``, ``suffix`` and ``host`` are further evidence; null or
     unknown values say nothing.  A document is kept if it has text and one
     language is at least ``least`` probable.  Null and blank texts have no
-    language.  Columns of ``df`` with the added names are replaced.
+    language, nor has text that is unlike every language of the model.  Columns of ``df`` with the added names are replaced.
     """
     names, none = model.languages, F.lit(None).cast("string")
     rows = df.withColumns({"_text": text_evidence(F.col(text), model), "_host": host if host is not None else none, "_suffix": suffix if suffix is not None else none})
@@ -112,11 +152,13 @@ def identify(df: DataFrame, model: Model, text: str = "text", declared: Column |
     def best(logs: Column) -> Column:
         top = F.array_max(logs)
         total = F.aggregate(logs, F.lit(0.0), lambda total, x: total + F.exp(x - top))
-        return F.struct(F.get(known, (F.array_position(logs, top) - 1).cast("int")).alias("language"), (1 / total).alias("confidence"))
+        likeliest = F.array_max(F.slice(logs, 1, len(names)))
+        return F.struct(F.get(known, (F.array_position(logs, top) - 1).cast("int")).alias("language"), (F.exp(likeliest - top) / total).alias("confidence"))
 
     joined = rows.withColumns({"_said": said, "_usual": usual}).alias("d").join(priors.alias("p"), F.expr("d._host <=> p._host and d._suffix <=> p._suffix"), "left")
     evidence = F.transform(known, lambda name: agrees(F.col("d._said"), name) + agrees(F.col("d._usual"), name))
-    logs = F.zip_with(F.zip_with("d._text", "p._prior", lambda text, prior: text + F.log(prior)), evidence, lambda x, y: x + y)
+    own = F.zip_with(F.slice("d._text", 1, len(names)), "p._prior", lambda text, prior: text + F.log(prior))
+    logs = F.concat(F.zip_with(own, evidence, lambda x, y: x + y), F.array(F.get("d._text", F.lit(len(names))) + float(np.log(OTHER))))
     there = F.coalesce(F.col(f"d.{text}").rlike(r"[^\x00-\x20]"), F.lit(False))
     added = ("language", "confidence", "kept")
     out = joined.select(*[F.col(f"d.`{c}`") for c in df.columns if c not in added], F.when(there, bind(logs, best)).alias("_best"))
