@@ -2,7 +2,8 @@
 
 Besides fixed patterns, assignments are read as pairs of name and literal;
 literals pass on through names that are assigned to other names, and count as
-secrets when a sensitive name receives them.
+secrets when a sensitive name receives them.  In lines of configuration files
+(``NAME=value``, ``name: value``) values need no quotes.
 """
 
 from __future__ import annotations
@@ -29,6 +30,17 @@ PLACEHOLDER = re.compile(r"(?i)\A(?:\W*|x+|\*+|true|false|null|none|nil|changeme
 OPERATOR = re.compile(r":=|=>|[:=]")
 NAME = re.compile(r"([A-Za-z_][\w.-]*)[\"'\]]*[ \t]*\Z", re.ASCII)
 VALUE = re.compile(r"""[ \t]*(?:"([^"\n]*)"|'([^'\n]*)'|`([^`\n]*)`|([A-Za-z_][\w.]*)(?=[ \t]*(?:[;,#)\n]|\Z)))""", re.ASCII)
+#: A type between a name and its value: ``: str = "..."``.
+TYPED = re.compile(r"""[ \t]*&?(?:'\w+[ \t]+)?[A-Za-z_][\w.:]*(?:[\[<][^\n="']{0,80}[\]>])?[?!]?(?:[ \t]*\|[ \t]*[A-Za-z_][\w.]*)*[ \t]*=(?![=>])""", re.ASCII)
+#: The same where the type follows without a mark: ``var name string = "..."``.
+VAR = re.compile(r"\b(?:var|const)[ \t]+([A-Za-z_]\w*)[ \t]+[\w.*\[\]]+[ \t]*\Z", re.ASCII)
+#: What may stand before the name in a line of a configuration file.
+LINE_START = re.compile(r"""([ \t]*)(?:(?:export|set|ENV)[ \t]+|-[ \t]+)*["']?""")
+SECTION = re.compile(r"^[ \t]*\[[^\]\n]+\][ \t]*\r?$", re.MULTILINE)
+#: Unquoted values that are code, references or types.
+CODE = re.compile(r"""(?i:string|number|boolean|integer|object|bytes|secretstr|unknown|required|optional|any)\b|[\[{"'`]|\$[({A-Za-z_]|[A-Za-z_][\w.]*[(\[<]|(?:new|await|lambda|function|not)[ ]|.*[,;({\[]\Z|[A-Za-z_]\w*(?:\.[A-Za-z_]\w*)+\Z""", re.ASCII)
+#: Unquoted values of more words are prose.
+MOST_WORDS = 8
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 #: Names are read this far back from an assignment's operator.
 NAME_REACH = 128
@@ -49,25 +61,60 @@ def strength(value: str) -> float:
     return min(1.0, bits / 3) * (0.5 if " " in value else 1.0)
 
 
+def plain_value(text: str, name: re.Match[str], operator: re.Match[str], sections: bool) -> tuple[str, int, int] | None:
+    """The unquoted value of a configuration line, to its end or comment, with
+    its span; None where the line reads as code or prose."""
+    from_, at = max(0, name.start() - NAME_REACH), operator.end()
+    line = text.rfind("\n", from_, name.start()) + 1 or from_
+    before = LINE_START.fullmatch(text, line, name.start())
+    if not before or (line and text[line - 1] != "\n") or operator[0] not in ":=":
+        return None
+    end = text.find("\n", at)
+    rest = text[at:end if end >= 0 else len(text)]
+    comment = re.search(r"[ \t][#;]", rest)
+    rest = rest[:comment.start()] if comment else rest
+    value = rest.strip()
+    if not value or CODE.match(value) or len(value.split(None, MOST_WORDS)) > MOST_WORDS:
+        return None
+    digits = any(c.isdigit() for c in value)
+    mixed = digits and value.lower() != value.upper()
+    if operator[0] == ":":
+        fits = rest[0] in " \t"
+    elif rest[0] in " \t" or text[operator.start() - 1] in " \t":
+        fits = sections or (mixed and value != value.lower() and value != value.upper())
+    else:
+        fits = mixed or not before[1]
+    if " " in value and name[1].istitle() or sensitivity(name[1]) < 0.9 and not mixed:
+        fits = False
+    start = at + rest.index(value)
+    return (value, start, start + len(value)) if fits else None
+
+
 def assigned_secrets(text: str, least: float = 0.5) -> list[tuple[str, int, int]]:
     """Spans of literals that reach a sensitive name, directly or through
     other names assigned before."""
     constants: dict[str, tuple[str, int, int]] = {}
-    found, read = set(), 0
+    found, read, sections = set(), 0, SECTION.search(text) is not None
     for operator in OPERATOR.finditer(text):
         if operator.start() < read:
             continue
-        name = NAME.search(text, max(read, operator.start() - NAME_REACH), operator.start())
-        value = name and VALUE.match(text, operator.end())
-        if not value:
+        reach = max(read, operator.start() - NAME_REACH), operator.start()
+        name = NAME.search(text, *reach)
+        if not name:
             continue
-        kind = value.lastindex
-        literal = (value[kind], *value.span(kind)) if kind < 4 else constants.get(value[4])
+        typed = TYPED.match(text, operator.end()) if operator[0] == ":" else None
+        value = typed and VALUE.match(text, typed.end()) or VALUE.match(text, operator.end())
+        kind = value.lastindex if value else 4
+        literal = (value[kind], *value.span(kind)) if kind < 4 else constants.get(value[4]) if value else None
+        end = value.end() if literal else 0
+        if not literal and (literal := plain_value(text, name, operator, sections)):
+            end = literal[2]
         if literal:
+            name = VAR.search(text, *reach) or name
             constants[name[1]] = literal
             if sensitivity(name[1]) * strength(literal[0]) >= least:
                 found.add(("literal", literal[1], literal[2]))
-            read = value.end()
+            read = end
     return sorted(found, key=lambda s: s[1:])
 
 
