@@ -48,15 +48,16 @@ def repeated_words(words: Column, width: int = 3) -> Column:
 
 def line_passes(line: Column, least_words: int = 3) -> Column:
     """Whether a line is text: it ends like a sentence, is not mostly menu
-    separators or symbols, has no boilerplate phrase and is not all capitals.
+    separators or symbols, is not to a fifth or more boilerplate phrases and is
+    not all capitals.
     An empty line passes; it only separates."""
     n = F.size(F.split(F.trim(line), SPACE))
     low = F.lower(line)
-    furniture = F.lit(False)
+    furniture = F.lit(0)
     for phrase in BOILERPLATE:
-        furniture |= low.contains(phrase)
+        furniture += F.when(low.contains(phrase), F.regexp_count(low, F.lit(phrase)) * len(phrase.split())).otherwise(0)
     prose = (line.rlike(ENDS) | (n >= 4 * least_words)) & (F.regexp_count(line, F.lit(MENU)) * 5 <= n) \
-        & (F.regexp_count(line, F.lit(r"[#*$%&<>{}]")) * 5 <= n) & ~furniture & ((line != F.upper(line)) | (n < least_words))
+        & (F.regexp_count(line, F.lit(r"[#*$%&<>{}]")) * 5 <= n) & ((furniture == 0) | (furniture * 5 < n)) & ((line != F.upper(line)) | (n < least_words))
     return prose | (F.trim(line) == "")
 
 
