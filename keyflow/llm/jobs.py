@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import contamination, language, near_duplicates, packing, quality, repeats, secrets, sharding, url_filter
+from keyflow.llm import contamination, language, near_duplicates, packing, pattern_packing, quality, repeats, secrets, sharding, url_filter
 from keyflow.llm.tables import read
 
 
@@ -34,6 +34,14 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = N
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def pattern_packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents tokenized and packed, whole where they fit, into as few
+    sequences of 2,048 ids as their lengths allow."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = pattern_packing.pack(read(spark, folder, "documents"), tokenizer)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: counts by kind, all spans, and a digest
     of those found by fixed patterns."""
