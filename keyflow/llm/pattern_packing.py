@@ -79,7 +79,9 @@ def disjoint(patterns: np.ndarray, size: int) -> np.ndarray:
 
 def fit_repeats(histogram: np.ndarray, patterns: np.ndarray, sweeps: int = 200, candidates: int = 4096) -> np.ndarray:
     """How often to repeat each pattern: x >= 0 with the least squared
-    difference between the lengths used and ``histogram``.
+    difference between the lengths used and ``histogram``.  A length's
+    difference counts by the square of the length, since short documents are
+    easier to place afterwards.
 
     Coordinate descent: each sweep takes the patterns that lessen the
     difference most and share no length, so that their best changes don't
@@ -87,16 +89,17 @@ def fit_repeats(histogram: np.ndarray, patterns: np.ndarray, sweeps: int = 200,
     which lose little when rounded."""
     size = len(histogram) - 1
     a, b, c = patterns.T
-    weight = 1.0 + (b > 0) + (c > 0) + 2 * (a == b) + 2 * ((b == c) & (c > 0)) + 2 * ((a == c) & (c > 0))
+    worth = (np.arange(size + 1) / size) ** 2
+    weight = worth[a] * (1 + 2 * (a == b) + 2 * (a == c)) + worth[b] * (1 + 2 * (b == c)) + worth[c]
     times, left = np.zeros(len(patterns)), histogram.astype(float)
     for _ in range(sweeps):
-        left[0] = 0
-        change = np.maximum((left[a] + left[b] + left[c]) / weight, -times)
+        pull = left * worth
+        change = np.maximum((pull[a] + pull[b] + pull[c]) / weight, -times)
         gain = change * change * weight
         top = np.argpartition(gain, -min(candidates, len(gain)))[-candidates:]
         top = top[np.argsort(-gain[top], kind="stable")]
         chosen = top[disjoint(patterns[top], size)]
-        chosen = chosen[gain[chosen] >= 0.25]
+        chosen = chosen[np.abs(change[chosen]) >= 0.25]
         if not len(chosen):
             break
         times[chosen] += change[chosen]

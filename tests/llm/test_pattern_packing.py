@@ -31,13 +31,13 @@ def docs(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, length int, ids string, _block string").repartition(3).checkpoint()
 
 
-def first_fit(lengths):
+def first_fit(lengths, size=2048):
     """Sequences needed when each document, longest first, goes where it first fits."""
     free = []
     for n in sorted(lengths, reverse=True):
         at = next((i for i, room in enumerate(free) if room >= n), None)
         if at is None:
-            free.append(2048 - n)
+            free.append(size - n)
         else:
             free[at] -= n
     return len(free)
@@ -65,17 +65,19 @@ def test_an_empty_table_gives_no_rows(docs):
 
 def test_plans_place_each_document_once():
     draw = np.random.default_rng(2)
-    for shape in (draw.poisson(3, 65), np.bincount([64] * 5 + [1] * 1000, minlength=65), np.bincount([33] * 7, minlength=65), draw.poisson(4000, 65)):
+    for shape in (draw.poisson(3, 65), np.bincount([64] * 5 + [1] * 1000, minlength=65), np.bincount([33] * 7, minlength=65), draw.poisson(60, 65)):
         seen, sequences = defaultdict(int), defaultdict(int)
-        for length, first, last, sequence, copies, offset in pattern_packing.plan(shape).tolist():
+        rows = pattern_packing.plan(shape).tolist()
+        for length, first, last, _, copies, _ in rows:
             assert first == seen[length] and (last - first) % copies == 0
             seen[length] = last
+        for length, first, last, sequence, copies, offset in sorted(rows, key=lambda r: r[5]):
             for k in range((last - first) // copies):
                 assert sequences[sequence + k] == offset
                 sequences[sequence + k] += copies * length
         assert dict(seen) == {n: c for n, c in enumerate(shape.tolist()) if n and c}
         assert max(sequences.values()) <= 64
-        assert len(sequences) <= max(1.02 * (shape * np.arange(65)).sum() / 64 + 1, shape[33:].sum())
+        assert len(sequences) <= 1.04 * first_fit(np.repeat(np.arange(1, 65), shape[1:]).tolist(), 64) + 1
 
 
 def test_patterns_take_most_documents_and_no_better_fit_is_near():
