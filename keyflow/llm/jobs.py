@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import contamination, language, near_duplicates, packing, pattern_packing, quality, repeats, secrets, sharding, url_filter
+from keyflow.llm import contamination, language, near_duplicates, packing, pattern_packing, periodic_runs, quality, repeats, secrets, sharding, url_filter
 from keyflow.llm.tables import read
 
 
@@ -42,6 +42,19 @@ def pattern_packed_documents(spark: SparkSession, folder: str, tokenizer: str |
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
+def run_report(documents: DataFrame) -> DataFrame:
+    """The longest run of repeated words in every document, and digests of all
+    its runs and of what stays when each is reduced to its first period."""
+    found = periodic_runs.find_runs(documents)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("place"), (-r["period"]).alias("repeat"))))
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    found = found.withColumn("longest", longest)
+    length, period = F.col("longest.length"), -F.col("longest.repeat")
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.place")).alias("start"), length.alias("length"), period.alias("period"),
+                        F.expr("1000 * longest.length div -longest.repeat").alias("exponent_milli"), F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+                        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: counts by kind, all spans, and a digest
     of those found by fixed patterns."""
