@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import contamination, language, near_duplicates, packing, pattern_packing, periodic_runs, quality, repeats, secrets, sharding, url_filter
+from keyflow.llm import collocations, contamination, language, near_duplicates, packing, pattern_packing, periodic_runs, quality, repeats, secrets, sharding, url_filter
 from keyflow.llm.tables import read
 
 
@@ -55,6 +55,11 @@ def run_report(documents: DataFrame) -> DataFrame:
                         F.sha2("collapsed", 256).alias("collapsed_sha256"))
 
 
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two to five words in every language."""
+    return collocations.collocations(read(spark, folder, "documents"))
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: counts by kind, all spans, and a digest
     of those found by fixed patterns."""

@@ -11,6 +11,7 @@ import numpy as np
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
+_UNMIX = np.uint64(pow(int(_MIX), -1, 1 << 64))
 _HALF = np.uint64(32)
 
 
@@ -35,6 +36,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _HALF)
 
 
+def unmix(x: np.ndarray) -> np.ndarray:
+    """Undo ``mix``."""
+    x = (x ^ (x >> _HALF)) * _UNMIX
+    x = (x ^ (x >> _HALF)) * _UNMIX
+    return x ^ (x >> _HALF)
+
+
 def hash_words(texts: list[bytes], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The word hashes of all texts in order, and where each text's begin:
     text i has hashes[at[i]:at[i + 1]]."""
