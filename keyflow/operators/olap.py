@@ -108,6 +108,14 @@ def tumbling_counts(plays: DataFrame, size: str = "1 hour") -> DataFrame:
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "artistid", "plays")
 
 
+def running_changes(daily: DataFrame, key: str, day: str, amount: str, total: str) -> DataFrame:
+    """From amounts per key and day, the running total of each key on the days
+    it changed, and on its first day even if that total is 0."""
+    so_far = Window.partitionBy(key).orderBy(day)
+    summed = daily.withColumns({"_n": F.row_number().over(so_far), total: F.sum(amount).over(so_far).cast("bigint")})
+    return summed.filter((F.col("_n") == 1) | (F.col(amount) != 0)).select(day, key, total)
+
+
 def top_per_day(plays: DataFrame, k: int = 10) -> DataFrame:
     """The k most played artists of each day, ties at the cut kept; the rank
     window runs over one aggregated row per (day, artist)."""

@@ -220,9 +220,10 @@ def write_lines(lines: DataFrame, path: str) -> None:
 OFFSET_BLOCK = 1 << 16
 
 
-def late_records(records: DataFrame, delay_ms: int = 5000, block: int = OFFSET_BLOCK) -> DataFrame:
+def late_records(records: DataFrame, delay_ms: int = 5000, block: int = OFFSET_BLOCK, earlier: DataFrame | None = None) -> DataFrame:
     """Records whose time lies more than ``delay_ms`` behind the greatest time
-    their topic partition showed at smaller offsets.
+    their topic partition showed at smaller offsets.  ``earlier`` has the
+    greatest time (``high``) of each topic partition before these records.
 
     The running maximum is computed in two levels so no task holds a whole
     partition: the maximum of each block of offsets, a prefix maximum over
@@ -236,7 +237,11 @@ def late_records(records: DataFrame, delay_ms: int = 5000, block: int = OFFSET_B
     prefix = block_max.select(*part, "block", F.max("block_max").over(before).alias("prior_blocks_max"))
     inside = Window.partitionBy(*part, "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     with_high = recs.withColumn("in_block_max", F.max("timestamp").over(inside)).join(prefix, [*part, "block"], "left")
-    high = F.greatest(F.col("in_block_max"), F.col("prior_blocks_max"))
+    seen = [F.col("in_block_max"), F.col("prior_blocks_max")]
+    if earlier is not None:
+        with_high = with_high.join(earlier.select(*part, F.col("high").alias("earlier_max")), part, "left")
+        seen.append(F.col("earlier_max"))
+    high = F.greatest(*seen)
     lateness_us = F.unix_micros(high) - F.unix_micros(F.col("timestamp"))
     return (
         with_high.withColumn("high", high)

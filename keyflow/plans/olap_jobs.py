@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from keyflow.operators import tables
+from keyflow.operators import olap, tables
 from keyflow.session import new_work_path
 from keyflow.sources.topics import read_log
-from keyflow.streaming.jobs import entity_tables, live_capacity
+from keyflow.streaming.jobs import DAILY_CAPACITY, PLAY_LATENESS, capacity_changes, entity_tables, live_capacity, punctual_plays
+from keyflow.streaming.keyed_table import read_keyed
 
 LIVE_CAPACITY_SCHEMA = "venueid string, total_capacity bigint"
 
@@ -85,6 +86,35 @@ def live_capacity_by_venue(spark: SparkSession, base: str) -> DataFrame:
         return spark.createDataFrame([], LIVE_CAPACITY_SCHEMA)
 
 
+def live_capacity_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day of record time, the venues whose total capacity changed and
+    their new total, so that a large venue table is upserted, not rewritten.
+    The events topic is read as a stream into a keyed table in a fresh folder
+    below the cluster's shared work folder."""
+    work = new_work_path(spark, "capacity-changes")
+    capacity_changes(spark, base, f"{work}/table", f"{work}/checkpoint").awaitTermination()
+    daily = read_keyed(spark, f"{work}/table", DAILY_CAPACITY)
+    return olap.running_changes(daily, "venueid", "batch_day", "capacity", "total_capacity")
+
+
+def streams_hourly_watermark_drops(spark: SparkSession, base: str) -> DataFrame:
+    """Per hour, all plays and those that the streamed play table leaves out as
+    more than 5 seconds late within their partition.  Table, counts and
+    checkpoint sit in a fresh folder below the cluster's shared work folder."""
+    work = new_work_path(spark, "punctual-plays")
+    punctual_plays(spark, base, f"{work}/plays", f"{work}/hours", f"{work}/checkpoint").awaitTermination()
+    return hourly_drops(spark, f"{work}/hours")
+
+
+def hourly_drops(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The counts that all micro-batches of a punctual play table left, added up."""
+    try:
+        counts = spark.read.schema(PLAY_LATENESS).parquet(counts_path)
+    except AnalysisException:
+        counts = spark.createDataFrame([], PLAY_LATENESS)
+    return counts.groupBy("hour").agg(F.sum("plays").cast("bigint").alias("plays"), F.sum("dropped").cast("bigint").alias("dropped"))
+
+
 def entity_tables_stream(spark: SparkSession, base: str) -> DataFrame:
     """All nine tables as one streaming read of the log writes them, put
     together: ``table_name`` and the columns of every table, null where a table

@@ -24,9 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyflow.functions.time import utc_hour
 from keyflow.operators import olap, orders, records, tables
 from keyflow.session import read_table
 from keyflow.sources.topics import distinct_records, of_topic, read_log_stream
+from keyflow.streaming.keyed_table import merge_batch
 
 CHECKPOINT_INTERVAL = "5 seconds"
 ALLOWED_DISORDER = "5 seconds"
@@ -88,6 +90,72 @@ def live_capacity(spark: SparkSession, source: str, table_path: str, checkpoint:
     return _trigger(w, available_now).start()
 
 
+DAILY_CAPACITY = "venueid string, batch_day date, capacity bigint"
+
+
+def capacity_changes(spark: SparkSession, source: str, table_path: str, checkpoint: str, available_now: bool = True,
+                     max_files: int | None = None, buckets: int = 64) -> StreamingQuery:
+    """Capacity added per venue and UTC day of record time, kept current in a
+    keyed table: a micro-batch rewrites only the buckets of its own venues.
+
+    Since days are kept apart, a record that comes in a later batch than its
+    day's others still counts for its own day.  ``olap.running_changes`` turns
+    the table into each venue's changing total."""
+    spec = tables.CATALOG["concert"]
+    stream = read_log_stream(spark, source, "music_records", max_files)
+    events = of_topic(stream, spec.topic).dropDuplicates(["partition", "offset"])
+    concert = tables.ingest(events, spec, distinct=False)
+    added = concert.select("venueid", olap.segment_day(F.col("timestamp")).alias("batch_day"), F.col("capacity").cast("bigint").alias("capacity"))
+
+    def summed(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.unionByName(changes).groupBy("venueid", "batch_day").agg(F.sum("capacity").cast("bigint").alias("capacity"))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        daily = batch.groupBy("venueid", "batch_day").agg(F.sum("capacity").cast("bigint").alias("capacity")).persist()
+        merge_batch(daily, table_path, batch_id, DAILY_CAPACITY, ["venueid"], summed, buckets)
+        daily.unpersist()
+
+    w = added.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
+    return _trigger(w, available_now).start()
+
+
+PLAY_LATENESS = "hour timestamp, plays bigint, dropped bigint"
+HIGH_TIMES = "topic string, partition int, high timestamp"
+
+
+def punctual_plays(spark: SparkSession, source: str, table_path: str, counts_path: str, checkpoint: str, delay_ms: int = 5000,
+                   available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+    """The play table without plays that come more than ``delay_ms`` after the
+    greatest record time which their own topic partition had shown before
+    them, and the plays and dropped plays of every hour, per micro-batch.
+
+    Spark's watermark is one time for all partitions and moves between batches
+    only.  Here every partition has its own, which moves with each record; its
+    last value is stored per batch and carried on, so batch boundaries and
+    restarts change nothing as long as a partition arrives in offset order."""
+    spec = tables.CATALOG["play"]
+    stream = of_topic(read_log_stream(spark, source, "music_records", max_files), spec.topic).dropDuplicates(["partition", "offset"])
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        bs = batch.sparkSession
+        batch.persist()
+        highs = f"{counts_path}/_high/batch_id="
+        earlier = bs.read.schema(HIGH_TIMES).parquet(f"{highs}{batch_id - 1}") if batch_id else bs.createDataFrame([], HIGH_TIMES)
+        late = records.late_records(batch, delay_ms, earlier=earlier).select("partition", "offset", F.lit(True).alias("late"))
+        plays = tables.ingest(batch, spec, distinct=False).join(late, ["partition", "offset"], "left").persist()
+        plays.filter(F.col("late").isNull()).drop("late").write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        hours = plays.groupBy(utc_hour(olap.record_time(F.col("timestamp"))).alias("hour")).agg(
+            F.count(F.lit(1)).alias("plays"), F.count("late").alias("dropped"))
+        hours.write.mode("overwrite").parquet(f"{counts_path}/batch_id={batch_id}")
+        now = batch.select("topic", "partition", F.col("timestamp").alias("high")).unionByName(earlier)
+        now.groupBy("topic", "partition").agg(F.max("high").alias("high")).coalesce(1).write.mode("overwrite").parquet(f"{highs}{batch_id}")
+        plays.unpersist()
+        batch.unpersist()
+
+    w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(split)
+    return _trigger(w, available_now).start()
+
+
 def enrichment_window_join(spark: SparkSession, source: str, sink: str, checkpoint: str, size: str = "1 day",
                            available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Orders joined to enrichments in the same event-time window, both sides
