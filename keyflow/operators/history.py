@@ -56,6 +56,32 @@ def entity_versions(records: DataFrame, topics: tuple[str, ...] = ENTITY_TOPICS,
         F.col("next").isNull().alias("is_current"), "value")
 
 
+def with_version(facts: DataFrame, key: str, time: str, versions: DataFrame, name: str, slot_minutes: int = 60) -> DataFrame:
+    """``facts`` with a struct column ``name``: the version of its ``key`` that
+    was valid at ``time``, or null.
+
+    ``versions`` has ``key``, ``version``, ``valid_from``, ``valid_to`` (null:
+    still valid) and the columns wanted of it; spans of a key don't overlap.
+    Facts meet one row per key and slot of time, which lists the versions that
+    begin in the slot after the last one from before it.  So the facts of a
+    key with very many are spread by time, and a key that changed long ago
+    costs one version per slot with facts."""
+    slot = lambda t: F.floor(F.unix_micros(t) / F.lit(slot_minutes * 60_000_000))
+    fields = ["valid_from", "version", "valid_to", *[c for c in versions.columns if c not in ("key", "valid_from", "version", "valid_to")]]
+    begun = versions.groupBy(F.col("key").alias("_key"), slot(F.col("valid_from")).alias("_slot")).agg(
+        F.array_sort(F.collect_list(F.struct(*fields))).alias("_begun"))
+    facts = facts.withColumns({"_key": F.col(key), "_slot": slot(F.col(time))})
+    every = facts.select("_key", "_slot").distinct().join(begun, ["_key", "_slot"], "full")
+    before = Window.partitionBy("_key").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    last = F.last(F.element_at("_begun", -1), ignorenulls=True).over(before)
+    listed = every.withColumn("_known", F.filter(F.concat(F.array(last), F.coalesce("_begun", F.array())), lambda v: v.isNotNull()))
+    found = facts.join(listed.where(F.size("_known") > 0).select("_key", "_slot", "_known"), ["_key", "_slot"], "left")
+    latest = F.try_element_at(F.filter("_known", lambda v: v["valid_from"] <= F.col(time)), F.lit(-1))
+    found = found.withColumn("_latest", latest)
+    valid = F.col("_latest.valid_to").isNull() | (F.col("_latest.valid_to") > F.col(time))
+    return found.withColumn(name, F.when(valid, F.col("_latest"))).drop("_key", "_slot", "_known", "_latest")
+
+
 def sessions(events: DataFrame, user: str, item: str, time: str, gap_minutes: int = 30) -> DataFrame:
     """Sessions of each user: an event belongs to the session of the one before
     it when it comes at most ``gap_minutes`` later.

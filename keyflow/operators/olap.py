@@ -143,6 +143,28 @@ def approx_listeners(plays: DataFrame, lg_k: int = 14) -> DataFrame:
     return merged.select("artistid", F.hll_sketch_estimate("sketch").cast("double").alias("listeners_est"))
 
 
+def daily_audience(plays: DataFrame, lg_k: int = 14) -> DataFrame:
+    """A summary of each artist's listeners per day: theta sketches, which can
+    be merged, intersected and subtracted later without the plays."""
+    p = plays.filter((F.col("customerid") != "null") & (F.col("artistid") != "null"))
+    return p.groupBy("artistid", segment_day(F.col("timestamp")).alias("day")).agg(F.theta_sketch_agg("customerid", lg_k).alias("sketch"))
+
+
+def weekly_retention(daily: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated listeners of each artist and week (from Monday), how many of
+    them were there the week before, and how many of that week's were lost,
+    from daily summaries alone.  A week without plays follows a week with some,
+    unless no artist was played any more."""
+    monday = F.date_sub("day", F.weekday("day")).alias("week")
+    weeks = daily.groupBy("artistid", monday).agg(F.theta_union_agg("sketch", lg_k).alias("now"))
+    last = weeks.agg(F.max("week").alias("last"))
+    before = weeks.select("artistid", F.date_add("week", 7).alias("week"), F.col("now").alias("before"))
+    both = weeks.join(before, ["artistid", "week"], "full").join(F.broadcast(last), F.col("week") <= F.col("last"))
+    size = lambda sketch: F.coalesce(F.theta_sketch_estimate(sketch).cast("double"), F.lit(0.0))
+    return both.select("artistid", "week", size("now").alias("listeners_est"), size(F.theta_intersection("now", "before")).alias("returning_est"),
+                       size(F.coalesce(F.theta_difference("before", "now"), "before")).alias("lost_est"))
+
+
 def approx_quantiles(prices: DataFrame, group: str, value: str, k: int = 2000) -> DataFrame:
     """Median, 90th and 99th percentile per group from KLL sketches built per
     day and merged; the exact row count beside them."""

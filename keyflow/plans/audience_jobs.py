@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions import json as js
-from keyflow.operators import audience, tables
+from keyflow.operators import audience, olap, tables
+from keyflow.plans.olap_jobs import play_table_ingest
+from keyflow.session import new_work_path
 from keyflow.sources.topics import read_log
 
 
@@ -22,3 +24,13 @@ def similar_artists(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """For every artist, the ``k`` artists whose listeners overlap most with theirs."""
     found = audience.similar_items(listeners(spark, base), "artistid", "customerid", k)
     return found.withColumnsRenamed({"item": "artistid", "other": "other_artistid"})
+
+
+def artist_listener_retention(spark: SparkSession, base: str, summaries: str | None = None) -> DataFrame:
+    """Each artist's estimated weekly listeners, returning and lost ones, from
+    daily summaries stored at ``summaries``; without a path these are built
+    from the plays first, in a new folder of the shared work folder."""
+    if summaries is None:
+        summaries = new_work_path(spark, "daily-audience")
+        olap.daily_audience(play_table_ingest(spark, base)).write.parquet(summaries)
+    return olap.weekly_retention(spark.read.parquet(summaries))

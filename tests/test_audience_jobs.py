@@ -2,11 +2,12 @@
 
 import random
 from collections import defaultdict
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from keyflow.operators import audience
+from keyflow.operators import audience, olap
 from keyflow.plans import audience_jobs
 from tests import strict_json
 from tests.conftest import data_dir
@@ -43,3 +44,24 @@ def test_similar_artists(spark):
     docs = [strict_json.loads(r["value"]) for r in plays if r["value"] is not None and strict_json.is_object(r["value"])]
     uses = [(strict_json.string_member(d, "artistid"), strict_json.string_member(d, "customerid")) for d in docs]
     assert sorted(map(tuple, audience_jobs.similar_artists(spark, base).collect())) == most_similar(uses)
+
+
+def test_weekly_retention_is_near_the_exact_numbers(spark, scratch):
+    draw, start = random.Random(9), datetime(2026, 4, 27)  # a Monday
+    plays = {(a, f"C{int(draw.random() ** 3 * size)}", start + timedelta(days=draw.choice(days), hours=draw.randrange(24)))
+             for a, size, days in (("big", 60_000, range(21)), ("small", 9, (0, 6, 7)), ("gone", 5, (1,)), ("back", 5, (0, 20)), ("null", 5, (3,))) for _ in range(60_000 if a == "big" else 40)}
+    table = spark.createDataFrame([(a, c, int(t.replace(tzinfo=UTC).timestamp() * 1000)) for a, c, t in plays] + [("big", "null", 1)], "artistid string, customerid string, timestamp long")
+    olap.daily_audience(table).write.parquet(f"{scratch}/daily")
+    exact = defaultdict(set)
+    for a, c, t in plays:
+        if a != "null":
+            exact[a, (t - timedelta(days=t.weekday())).date()].add(c)
+    week = timedelta(days=7)
+    want = {(a, w): (exact.get((a, w), set()), exact.get((a, w - week), set())) for a, d in exact for w in (d, d + week) if w <= (start + 2 * week).date()}
+    found = audience_jobs.artist_listener_retention(spark, "", f"{scratch}/daily").collect()
+    assert {(r["artistid"], r["week"]) for r in found} == set(want) and len(found) == len(want)
+    for r in found:
+        now, before = want[r["artistid"], r["week"]]
+        allowed = max(2, 0.05 * len(now | before))
+        for name, true in (("listeners_est", now), ("returning_est", now & before), ("lost_est", before - now)):
+            assert r[name] >= 0 and abs(r[name] - len(true)) <= allowed

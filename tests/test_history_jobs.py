@@ -136,3 +136,40 @@ def test_one_large_cell_with_many_equal_values_is_split_at_its_median(spark):
     for bit, side in enumerate(sides):
         middle = side[len(side) // 2]
         assert all(cells[i] == 2 * bit + (i > middle) for i in side)
+
+
+def text_of(value, name):
+    member = loads(value).get(name) if is_object(value) else None
+    return member if isinstance(member, str) else None
+
+
+def test_plays_meet_the_versions_of_their_time(spark, log):
+    versions = defaultdict(list)
+    for r in history_jobs.entity_history(spark, data_dir("odd")).collect():
+        versions[r["topic"], r["key"]].append(r)
+
+    def valid(topic, key, time):
+        held = [v for v in versions[topic, key] if v["valid_from"] <= time and (v["valid_to"] is None or time < v["valid_to"])]
+        assert len(held) <= 1
+        return held[0] if held else None
+
+    want = set()
+    for _, partition, offset, time, _, doc in objects(log, "live-streams"):
+        customerid, artistid = (doc[n] if isinstance(doc.get(n), str) else "null" for n in ("customerid", "artistid"))
+        c, a = valid("live-customers", customerid, time), valid("live-artists", artistid, time)
+        want.add((partition, offset, customerid, artistid, time, c and c["version"], c and text_of(c["value"], "type"),
+                  a and a["version"], a and text_of(a["value"], "name"), a and text_of(a["value"], "genre")))
+    found = [tuple(r) for r in history_jobs.play_facts_as_of(spark, data_dir("odd")).collect()]
+    assert len(found) == len(want) and set(found) == want and any(r[5] for r in want) and any(r[7] for r in want)
+
+
+def test_versions_at_the_edges_of_spans_and_slots(spark):
+    at = lambda minutes: datetime(2026, 5, 1) + timedelta(minutes=minutes)
+    spans = [("a", 1, at(10), at(70), "x"), ("a", 2, at(70), at(70), "empty"), ("a", 3, at(70), at(200), "y"), ("a", 4, at(600), None, "z"), ("b", 1, at(59), at(60), "b")]
+    versions = spark.createDataFrame(spans, "key string, version int, valid_from timestamp, valid_to timestamp, label string")
+    plays = [(k, at(m)) for k in ("a", "b", "none", None) for m in (0, 9, 10, 59, 60, 69, 70, 130, 199, 200, 599, 600, 9000)] + [("a", at(10)), ("a", None)]
+    table = spark.createDataFrame(plays, "who string, t timestamp")
+    for minutes in (1, 60, 100_000):
+        found = history.with_version(table, "who", "t", versions, "v", minutes).select("who", "t", "v.label").collect()
+        want = [(k, t, next((s[4] for s in spans if t and s[0] == k and s[2] <= t and (s[3] is None or t < s[3])), None)) for k, t in plays]
+        assert sorted(map(str, map(tuple, found))) == sorted(map(str, want))
