@@ -48,31 +48,42 @@ def ngrams(text: Column, sizes: tuple[int, ...]) -> Column:
 
 
 def fit(labelled: DataFrame, url: str = "url", label: str = "blocked", sizes: tuple[int, ...] = (3, 4, 5),
-        features: int = 1 << 15, most: int = 20_000, penalty: float = 1e-3) -> PipelineModel:
+        features: int = 1 << 15, most: int = 20_000, penalty: float = 1e-3) -> PipelineModel | None:
     """Fit on at most ``most`` labelled addresses, those with the smallest
-    hashes; rows without address or label are left out."""
+    hashes; rows without address or label are left out.  Without any such row
+    there is no model."""
     rows = labelled.select(F.col(url).alias("_url"), F.col(label).cast("double").alias("_label")).na.drop()
     rows = rows.orderBy(F.xxhash64("_url"), "_url", "_label").limit(most)
     rows = rows.select("_label", ngrams(F.concat(host_of(F.col("_url")), path_of(F.col("_url"))), sizes).alias("_grams"))
+    if rows.isEmpty():
+        return None
     hashing = HashingTF(numFeatures=features, binary=True, inputCol="_grams", outputCol="_features")
     model = LogisticRegression(featuresCol="_features", labelCol="_label", regParam=penalty, maxIter=25, tol=1e-3,
                                probabilityCol="_odds", rawPredictionCol="_raw", predictionCol="_guess")
-    return PipelineModel([hashing, model.fit(hashing.transform(rows).cache())])
+    hashed = hashing.transform(rows).persist()
+    try:
+        return PipelineModel([hashing, model.fit(hashed)])
+    finally:
+        hashed.unpersist()
 
 
-def judge(df: DataFrame, model: PipelineModel, rules: dict[str, str], url: str = "url",
+def judge(df: DataFrame, model: PipelineModel | None, rules: dict[str, str], url: str = "url",
           sizes: tuple[int, ...] = (3, 4, 5), threshold: float = 0.5) -> DataFrame:
     """``df`` with ``host``, ``path``, ``rule``, ``score`` and ``verdict``.
 
     The longest fitting rule decides; without one, a score of at least
     ``threshold`` blocks.  A null address, or one without ``://``, has an
-    empty host and path and is judged by its score like any other.  Columns
-    of ``df`` with these names are replaced.
+    empty host and path and is judged by its score like any other.  Without a
+    model, scores are 0, so that what no rule blocks is allowed.  Columns of
+    ``df`` with these names are replaced; repeated rows are judged alike.
     """
     host, path = host_of(F.col(url)), path_of(F.col(url))
     df = df.withColumns({"host": host, "path": path})
-    df = df.withColumns({"rule": matching_rule(F.col("host"), F.col("path"), rules), "_grams": ngrams(F.concat("host", "path"), sizes)})
-    df = model.transform(df).withColumn("score", vector_to_array("_odds")[1])
+    df = df.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
+    if model is None:
+        df = df.withColumn("score", F.lit(0.0))
+    else:
+        df = model.transform(df.withColumn("_grams", ngrams(F.concat("host", "path"), sizes))).withColumn("score", vector_to_array("_odds")[1])
     verdict = F.when(F.col("score") >= threshold, "block").otherwise("allow")
     for rule, said in rules.items():
         verdict = F.when(F.col("rule") == rule, said).otherwise(verdict)
