@@ -4,7 +4,7 @@ The wire form of a decimal is the big-endian two's-complement bytes of its
 unscaled integer, base64 encoded; the scale is either fixed by the schema
 (venue coordinates, scale 6) or sent beside it (ticket prices).  Decoding folds
 the bytes into a ``decimal(38,0)`` inside the JVM, the first byte signed, so
-values of up to 15 bytes are exact and no 64-bit ``conv`` overflow can occur.
+every value of up to 38 digits is exact and no 64-bit ``conv`` overflow can occur.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _UNSCALED = "decimal(38,0)"
-MAX_BYTES = 15
+#: No integer of 38 digits needs more bytes.
+MAX_BYTES = 16
 
 
 #: Whole groups of four base64 characters, the last one padded if need be.
@@ -29,19 +30,24 @@ def binary_from_base64(b64: Column) -> Column:
 
 def unscaled_from_base64(b64: Column) -> Column:
     """Unscaled integer of a base64 two's-complement value; null when the text
-    is not valid base64, is empty or needs more than 15 bytes."""
+    is not valid base64, is empty or has more than 38 digits."""
     hexed = F.regexp_replace(F.hex(binary_from_base64(b64)), SIGN_BYTES, "")
     n = (F.length(hexed) / 2).cast("int")
 
     def byte_at(i: Column) -> Column:
         return F.conv(F.substring(hexed, i * 2 - 1, 2), 16, 10).cast("int")
 
+    def extended(acc: Column, byte: Column) -> Column:
+        """acc * 256 + byte, null beyond 38 digits; a negative one is built from above, so that no step is larger than the result."""
+        up = F.when(acc < 0, 1).otherwise(0)
+        return F.try_add(F.try_multiply(acc + up, F.lit(256)), byte - 256 * up).cast(_UNSCALED)
+
     first = byte_at(F.lit(1))
     signed_first = F.when(first >= 128, first - 256).otherwise(first).cast(_UNSCALED)
     folded = F.aggregate(
         F.sequence(F.lit(2), F.greatest(n, F.lit(2))),
         signed_first,
-        lambda acc, i: F.when(i <= n, (acc * 256 + byte_at(i)).cast(_UNSCALED)).otherwise(acc),
+        lambda acc, i: F.when(i <= n, extended(acc, byte_at(i))).otherwise(acc),
     )
     return F.when((n >= 1) & (n <= MAX_BYTES), folded)
 

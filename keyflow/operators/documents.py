@@ -59,50 +59,50 @@ def generated_id(seq: Column, doc: Column, attempt: int | Column = 0) -> Column:
                        1, ID_HEX_DIGITS)
 
 
-ID_ATTEMPTS = 8
-
-
 def classify_arrivals(arrivals: DataFrame) -> DataFrame:
     """Arrivals with ``reason`` null_doc, invalid_doc or null (valid)."""
     reason = F.when(F.col("doc").isNull(), F.lit("null_doc")).when(~js.is_object(F.col("doc")), F.lit("invalid_doc"))
     return arrivals.select("seq", "_id", "doc", reason.alias("reason"))
 
 
-def insert(coll: DataFrame, arrivals: DataFrame, attempts: int = ID_ATTEMPTS) -> tuple[DataFrame, DataFrame]:
+def insert(coll: DataFrame, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(resulting collection with origin, rejected arrivals with seq and reason).
 
     Arrivals are taken alone in seq order: a valid arrival whose id exists, or
     was taken by an earlier accepted arrival, is a duplicate.  An arrival
-    without an id gets the first of its candidate ids (attempt 0, 1, ...)
-    that no document or accepted arrival holds.
-
-    Given ids and all generated candidates meet the collection's ids in one
-    join, written once to the shared work folder (it holds a batch's worth
-    of rows), so the collection is shuffled once whatever the number of
-    attempts; the accepted given ids are removed from the candidates by a
-    second, small anti-join."""
+    without an id gets a generated one; while that is held by a document or
+    accepted arrival, the next one is tried, until every arrival has its own.
+
+    Given and first generated ids meet the collection's ids in one join,
+    written once to the shared work folder.  Later tries, hardly ever needed,
+    hold only the arrivals that still have no id."""
     assessed = classify_arrivals(arrivals)
     valid = assessed.filter(F.col("reason").isNull())
-    tries = F.when(F.col("_id").isNull(), F.sequence(F.lit(0), F.lit(attempts - 1))).otherwise(F.array(F.lit(-1)))
-    cands = valid.select("seq", "_id", "doc", F.explode(tries).alias("attempt"))
-    cands = cands.select("seq", "doc", "attempt",
-                         F.coalesce(F.col("_id"), generated_id(F.col("seq"), F.col("doc"), F.col("attempt"))).alias("cand"))
+    cands = valid.select("seq", "doc", F.col("_id").isNotNull().alias("given"),
+                         F.coalesce(F.col("_id"), generated_id(F.col("seq"), F.col("doc"))).alias("cand"))
     in_use = coll.select(F.col("_id").alias("cand"), F.lit(True).alias("_exists"))
     # Read by both branches below; written once, so the collection is joined once.
     flagged = cut_lineage(cands.join(in_use, "cand", "left"))
 
-    explicit = flagged.filter(F.col("attempt") == -1)
+    explicit = flagged.filter("given")
     first = explicit.groupBy("cand").agg(F.min("seq").alias("first_seq"))
     explicit = explicit.join(first, "cand")
     accepted = (F.col("seq") == F.col("first_seq")) & F.col("_exists").isNull()
-    accepted_explicit = explicit.filter(accepted).select("seq", F.col("cand").alias("_id"), "doc")
+    inserted = explicit.filter(accepted).select("seq", F.col("cand").alias("_id"), "doc")
     dup = explicit.filter(~accepted).select("seq", F.lit("duplicate_id").alias("reason"))
 
-    free = flagged.filter((F.col("attempt") >= 0) & F.col("_exists").isNull())
-    free = free.join(accepted_explicit.select(F.col("_id").alias("cand")), "cand", "left_anti")
-    generated = free.groupBy("seq").agg(F.min_by("cand", "attempt").alias("_id"), F.any_value("doc").alias("doc"))
+    waiting, attempt = flagged.filter("not given"), 0
+    while True:
+        free = waiting.filter(F.col("_exists").isNull()).join(inserted.select(F.col("_id").alias("cand")), "cand", "left_anti")
+        won = free.groupBy(F.col("cand").alias("_id")).agg(F.min(F.struct("seq", "doc")).alias("_first"))
+        inserted = cut_lineage(inserted.unionByName(won.select("_first.seq", "_id", "_first.doc")))
+        left = waiting.join(inserted, "seq", "left_anti")
+        if left.isEmpty():
+            break
+        attempt += 1
+        cands = left.select("seq", "doc", generated_id(F.col("seq"), F.col("doc"), attempt).alias("cand"))
+        waiting = cut_lineage(cands.join(in_use, "cand", "left"))
 
-    inserted = accepted_explicit.unionByName(generated.select("seq", "_id", "doc"))
     result = coll.select("_id", "doc", F.lit("existing").alias("origin")).unionByName(
         inserted.select("_id", "doc", F.lit("inserted").alias("origin")))
     rejected = assessed.filter(F.col("reason").isNotNull()).select("seq", "reason").unionByName(dup)

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from keyflow.functions.pricing import price_line_items
 from keyflow.functions.time import utc_day
-from keyflow.sources.topics import distinct_records
+from keyflow.sources.topics import anchored, distinct_records
 
 ORDER_FIELDS = ["orderId", "storeId", "userId", "lineItems"]
 
@@ -161,7 +161,7 @@ class RegexRoute:
     replacement: str
 
     def __call__(self, df: DataFrame) -> DataFrame:
-        full = f"^(?:{self.regex})$"
+        full = anchored(self.regex)
         return df.withColumn("topic", F.when(F.col("topic").rlike(full), F.regexp_replace("topic", full, self.replacement))
                              .otherwise(F.col("topic")))
 

@@ -79,7 +79,7 @@ def start_offset(start: Mapping[tuple[str, int], int]) -> Column:
 
 def anchored(pattern: str) -> str:
     """A regular expression that must match the whole text."""
-    return f"^(?:{pattern})$"
+    return rf"\A(?:{pattern})\z"
 
 
 def topic_pattern_scan(df: DataFrame, pattern: str = "live-.*") -> DataFrame:

@@ -1,6 +1,9 @@
 """Document find, update, insert and upsert against Python readings."""
 
 import re
+from functools import reduce
+
+from pyspark.sql import functions as F
 
 from keyflow.operators import documents as docs
 from keyflow.plans import document_jobs
@@ -70,3 +73,14 @@ def test_store_writes_new_version(spark, scratch):
     store.commit(updated)
     assert store.versions() == [1, 2]
     assert store.current().count() == updated.count()
+
+
+def test_every_valid_arrival_finds_an_id(spark):
+    arrivals = spark.createDataFrame([(1, None, '{"a":1}'), (2, None, '{"a":2}'), (3, "given", '{"a":3}'), (4, "given", '{"a":4}')], "seq long, _id string, doc string")
+    tries = [arrivals.filter("seq < 3").select(docs.generated_id(F.col("seq"), F.col("doc"), i).alias("_id"), F.lit("{}").alias("doc")) for i in range(10)]
+    coll = reduce(lambda a, b: a.unionByName(b), [*tries[:9], tries[9].limit(1)]).checkpoint()
+    result, rejected = docs.insert(coll, arrivals)
+    rows = result.collect()
+    assert len({r["_id"] for r in rows}) == len(rows) == coll.count() + 3
+    assert sorted(r["doc"] for r in rows if r["origin"] == "inserted") == ['{"a":1}', '{"a":2}', '{"a":3}']
+    assert [tuple(r) for r in rejected.collect()] == [(4, "duplicate_id")]

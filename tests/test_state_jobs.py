@@ -1,13 +1,17 @@
 """Current-state joins and log readers against Python readings of the log."""
 
+import base64
 import json
 import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from keyflow.operators import records
+from keyflow.functions import decimals
+from keyflow.operators import orders, records
 from keyflow.plans import entity_jobs, record_jobs
+from keyflow.sources.topics import anchored
 from tests.conftest import data_dir
 from tests.strict_json import Malformed, is_object, loads, string_member
 from tests.test_table_jobs import distinct_log
@@ -199,3 +203,18 @@ def test_topic_export_matches_python(spark, scale):
         expected[(r.partition, r.offset)] = f"{key}|{value}"
     got = {(r["partition"], r["offset"]): r["line"] for r in record_jobs.topic_export(spark, base).collect()}
     assert got == expected
+
+
+def test_decimals_of_up_to_38_digits_are_exact(spark):
+    numbers = [0, -1, 127, -128, 2**119, 2**120, -(2**120), 10**38 - 1, 1 - 10**38, 10**38, -(10**38), 2**127 - 1, -(2**127), 2**127, 10**37 + 7]
+    wire = [(str(n), base64.b64encode(n.to_bytes(max(1, (n.bit_length() + 8) // 8) + extra, "big", signed=True)).decode()) for n in numbers for extra in (0, 3)]
+    found = spark.createDataFrame(wire, "n string, b64 string").select("n", decimals.unscaled_from_base64(F.col("b64")).alias("d")).collect()
+    assert len(found) == len(wire)
+    for r in found:
+        assert r["d"] == (Decimal(r["n"]) if abs(int(r["n"])) < 10**38 else None)
+
+
+def test_names_must_match_to_their_last_character(spark):
+    names = spark.createDataFrame([("live-a",), ("live-a\n",), ("a\nlive-a",)], "topic string")
+    assert [r[0] for r in names.filter(F.col("topic").rlike(anchored("live-.*"))).collect()] == ["live-a"]
+    assert [r[0] for r in orders.RegexRoute("live-(.*)", "$1")(names).collect()] == ["a", "live-a\n", "a\nlive-a"]
