@@ -14,7 +14,7 @@ per block, however often it occurs.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import count
 
@@ -28,7 +28,7 @@ from keyflow.llm.tables import blocks, stored
 from keyflow.llm.words import mix, unmix
 
 #: Words in a block of text, and words of text for each range of quotients.
-BLOCK_WORDS, RANGE_WORDS = 1 << 22, 1 << 20
+BLOCK_WORDS, RANGE_WORDS = 1 << 20, 1 << 20
 #: Remainders have 48 bits, quotients 16.
 REMAINDER_BITS = np.uint64(48)
 
@@ -167,40 +167,46 @@ def merge_filters(filters: DataFrame, least: int, ranges: int) -> DataFrame:
 STATE = "block long, words binary, phrases binary"
 
 
-def as_state(block: int, words: np.ndarray, phrases: np.ndarray | None) -> pa.Table:
-    values = [block, words.tobytes(), None if phrases is None else phrases.tobytes()]
-    return pa.Table.from_arrays([pa.array([v], t) for v, t in zip(values, [pa.int64(), pa.binary(), pa.binary()], strict=True)], ["block", "words", "phrases"])
-
-
-def number_words(left: pa.Table, right: pa.Table) -> pa.Table:
+def word_numbers(codes: bytes, known: pa.StructArray | None) -> tuple[np.ndarray, None]:
     """A block's words by their numbers in the whole corpus; one 0 for each gap."""
-    codes = np.frombuffer(left["codes"][0].as_py(), np.uint32)
+    codes = np.frombuffer(codes, np.uint32)
     numbers = np.zeros(int(codes.max(initial=0)) + 1, np.uint32)
-    numbers[right["code"].to_numpy()] = right["id"].to_numpy()
+    if known is not None:
+        numbers[known.field("code").to_numpy()] = known.field("id").to_numpy()
     words = numbers[codes]
-    return as_state(left["block"][0].as_py(), np.append(words[(words > 0) | (np.append(0, words[:-1]) > 0)], np.uint32(0)), None)
+    return np.append(words[(words > 0) | (np.append(0, words[:-1]) > 0)], np.uint32(0)), None
 
 
-def number_phrases(size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def phrase_numbers(words: np.ndarray, shorter: np.ndarray, known: pa.StructArray | None, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Puts the numbers of frequent phrases of ``size`` words where they begin,
     and leaves out the words in none of them."""
-
-    def numbered(left: pa.Table, right: pa.Table) -> pa.Table:
-        row = left.to_pylist()[0]
-        words, shorter = numbers_of(row)
-        at, pairs = pairs_at(words, shorter, size)
-        phrases = np.zeros(len(words), np.uint32)
-        if len(right):
-            known = np.frombuffer(b"".join(right["pairs"].to_pylist()), np.uint64)
-            ids = np.frombuffer(b"".join(right["ids"].to_pylist()), np.uint32)
-            order = np.argsort(known)
-            place = order[np.minimum(np.searchsorted(known, pairs, sorter=order), len(known) - 1)]
-            phrases[at] = np.where(known[place] == pairs, ids[place], 0)
-        used = reduce(np.logical_or, (np.append(np.zeros(k, bool), phrases[:len(phrases) - k] > 0) for k in range(size)))
-        keep = used | np.append(False, used[:-1])
-        return as_state(row["block"], np.where(used, words, np.uint32(0))[keep], phrases[keep])
-
-    return numbered
+    at, pairs = pairs_at(words, shorter, size)
+    phrases = np.zeros(len(words), np.uint32)
+    if known is not None:
+        every, ids = (np.frombuffer(b"".join(known.field(name).to_pylist()), kind) for name, kind in (("pairs", np.uint64), ("ids", np.uint32)))
+        order = np.argsort(every)
+        place = order[np.minimum(np.searchsorted(every, pairs, sorter=order), len(every) - 1)]
+        phrases[at] = np.where(every[place] == pairs, ids[place], 0)
+    used = reduce(np.logical_or, (np.append(np.zeros(k, bool), phrases[:len(phrases) - k] > 0) for k in range(size)))
+    keep = used | np.append(False, used[:-1])
+    return np.where(used, words, np.uint32(0))[keep], phrases[keep]
+
+
+def renumbered(state: DataFrame, known: DataFrame, size: int) -> DataFrame:
+    """Every block with the numbers of its words, or of its phrases of ``size``
+    words.  ``known`` has a list of numbered words or phrases for each block."""
+
+    def renumber(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {name: batch.column(name)[i] for name in batch.schema.names}
+                own = row.pop("known").values
+                row = {name: value.as_py() for name, value in row.items()}
+                words, phrases = word_numbers(row["codes"], own) if size == 1 else phrase_numbers(*numbers_of(row), own, size)
+                yield pa.RecordBatch.from_arrays([pa.array([row["block"]]), pa.array([words.tobytes()]), pa.array([None if phrases is None else phrases.tobytes()], pa.binary())],
+                                                 ["block", "words", "phrases"])
+
+    return state.join(known, "block", "left").mapInArrow(renumber, "block long, words binary, phrases binary")
 
 
 def pair_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,9 +229,9 @@ def frequent_phrases(df: DataFrame, text: str = "text", lang: str = "lang", leas
     level = words.select("id", "lang", F.col("word").alias("phrase"), "n")
     found = [level.withColumn("size", F.lit(1))]
 
-    numbers = entries.join(words.select("lang", "word", "id"), ["lang", "word"]).select(F.col("block").alias("within"), "code", "id")
+    numbers = entries.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("known"))
     codes = encoded.where("codes is not null").select("block", "codes")
-    state = stored(codes.groupBy("block").cogroup(numbers.groupBy("within")).applyInArrow(number_words, STATE), "word-numbers")
+    state = stored(renumbered(codes, numbers, 1), "word-numbers")
     for size in range(2, longest + 1):
         merged = stored(merge_filters(count_pairs(state, size, ranges), least, ranges), "phrase-counts")
         pairs = merged.where("block is null").mapInArrow(pair_rows, "id long, before long, last long, n long")
@@ -234,8 +240,8 @@ def frequent_phrases(df: DataFrame, text: str = "text", lang: str = "lang", leas
         level = stored(pairs.join(first, "before").join(end, "last").select("id", "lang", F.concat_ws(" ", "_first", "word").alias("phrase"), "n"), "phrases")
         found.append(level.withColumn("size", F.lit(size)))
         if size < longest:
-            known = merged.where("block is not null").groupBy("block")
-            state = stored(state.groupBy("block").cogroup(known).applyInArrow(number_phrases(size), STATE), "phrase-numbers")
+            known = merged.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("pairs", "ids")).alias("known"))
+            state = stored(renumbered(state, known, size), "phrase-numbers")
     return reduce(DataFrame.unionByName, found).select("lang", "phrase", "size", "n"), totals
 
 
