@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from keyflow.operators import olap, tables
 from keyflow.session import new_work_path
 from keyflow.sources.topics import read_log
-from keyflow.streaming.jobs import DAILY_CAPACITY, PLAY_LATENESS, capacity_changes, entity_tables, live_capacity, punctual_plays
+from keyflow.streaming.jobs import (
+    CAPACITY_CUBE, DAILY_CAPACITY, PLAY_LATENESS, capacity_changes, capacity_cube, entity_tables, live_capacity, punctual_plays)
 from keyflow.streaming.keyed_table import read_keyed
 
 LIVE_CAPACITY_SCHEMA = "venueid string, total_capacity bigint"
@@ -97,6 +98,14 @@ def live_capacity_changes(spark: SparkSession, base: str) -> DataFrame:
     return olap.running_changes(daily, "venueid", "batch_day", "capacity", "total_capacity")
 
 
+def live_capacity_cube(spark: SparkSession, base: str) -> DataFrame:
+    """The capacity cube as the stream of concerts keeps it, stored with its
+    checkpoint in a fresh folder below the cluster's shared work folder."""
+    work = new_work_path(spark, "live-cube")
+    capacity_cube(spark, base, f"{work}/cube", f"{work}/checkpoint").awaitTermination()
+    return read_keyed(spark, f"{work}/cube", CAPACITY_CUBE)
+
+
 def streams_hourly_watermark_drops(spark: SparkSession, base: str) -> DataFrame:
     """Per hour, all plays and those that the streamed play table leaves out as
     more than 5 seconds late within their partition.  Table, counts and

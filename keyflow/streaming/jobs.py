@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyflow.functions import json as js
 from keyflow.functions.time import utc_hour
 from keyflow.operators import olap, orders, records, tables
 from keyflow.session import read_table
@@ -119,6 +120,49 @@ def capacity_changes(spark: SparkSession, source: str, table_path: str, checkpoi
     return _trigger(w, available_now).start()
 
 
+CAPACITY_CUBE = "venueid string, artistid string, level int, total_capacity bigint, records bigint"
+
+
+def capacity_cube(spark: SparkSession, source: str, table_path: str, checkpoint: str, available_now: bool = True,
+                  max_files: int | None = None, buckets: int = 64) -> StreamingQuery:
+    """The capacity cube kept current as concerts arrive: each micro-batch adds
+    its own small cube to the stored one, in the buckets that it touches.
+    ``olap.capacity_by`` answers from the stored cube without any concert row."""
+    spec = tables.CATALOG["concert"]
+    stream = read_log_stream(spark, source, "music_records", max_files)
+    concert = tables.ingest(of_topic(stream, spec.topic).dropDuplicates(["partition", "offset"]), spec, distinct=False)
+
+    def added(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.unionByName(changes).groupBy("venueid", "artistid", "level").agg(
+            F.sum("total_capacity").cast("bigint").alias("total_capacity"), F.sum("records").cast("bigint").alias("records"))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        changes = olap.capacity_cube(batch).persist()
+        merge_batch(changes, table_path, batch_id, CAPACITY_CUBE, ["venueid", "artistid", "level"], added, buckets)
+        changes.unpersist()
+
+    w = concert.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
+    return _trigger(w, available_now).start()
+
+
+def listening_sessions(spark: SparkSession, source: str, sink: str, checkpoint: str, gap_minutes: int = 30, delay: str = "4 hours",
+                       available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+    """Each customer's listening sessions, written once they are over: no play
+    for ``gap_minutes``, and ``delay`` for late plays has passed.  Open sessions
+    are merged in the stream's state, which then lets go of them and of the
+    identities of their plays; plays later than ``delay`` are dropped."""
+    doc = F.col("doc")
+    stream = read_log_stream(spark, source, "music_records", max_files)
+    plays = tables.object_rows(stream, "live-streams", F.col("partition"), F.col("offset"), F.col("timestamp"), js.string_member(doc, "customerid").alias("customerid"),
+                               js.string_member(doc, "artistid").alias("artistid"), distinct=False).filter(F.col("customerid").isNotNull())
+    plays = plays.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["partition", "offset"])
+    found = plays.groupBy("customerid", F.session_window("timestamp", f"{gap_minutes} minutes").alias("session")).agg(
+        F.max("timestamp").alias("session_end"), F.count(F.lit(1)).alias("plays"), F.size(F.collect_set("artistid")).cast("bigint").alias("artists"))
+    out = found.select("customerid", F.col("session.start").alias("session_start"), "session_end", "plays", "artists")
+    w = out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint).outputMode("append")
+    return _trigger(w, available_now).start()
+
+
 PLAY_LATENESS = "hour timestamp, plays bigint, dropped bigint"
 HIGH_TIMES = "topic string, partition int, high timestamp"
 

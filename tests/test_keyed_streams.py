@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from keyflow.operators import olap
-from keyflow.plans import olap_jobs
+from keyflow.plans import entity_jobs, history_jobs, olap_jobs
 from keyflow.session import folder_names
 from keyflow.streaming import jobs, keyed_table
 from tests import strict_json
@@ -112,3 +112,37 @@ def test_late_plays_are_dropped_per_partition_whatever_the_batches(spark, scratc
     assert {tuple(r) for r in olap_jobs.hourly_drops(spark, f"{scratch}/hours").collect()} == expected
     rows = spark.read.parquet(f"{scratch}/plays").select("partition", "offset").collect()
     assert len(rows) == len(kept) and {tuple(r) for r in rows} == kept
+
+
+def test_the_stored_cube_answers_after_every_batch_without_concerts(spark, scratch):
+    base, source = data_dir("odd"), f"{scratch}/source"
+    cube = lambda: keyed_table.read_keyed(spark, f"{scratch}/cube", jobs.CAPACITY_CUBE)
+    for first, last in ((0, 1), (1, 3), (0, 2)):
+        in_files(spark, base, source, 3, first, last)
+        jobs.capacity_cube(spark, source, f"{scratch}/cube", f"{scratch}/checkpoint", max_files=1, buckets=5).awaitTermination()
+        want = entity_jobs.capacity_cube(spark, source).collect()
+        found = cube().collect()
+        assert len(found) == len(want) and set(map(tuple, found)) == set(map(tuple, want))
+    answer = olap.capacity_by(spark.createDataFrame([], "nothing int"), cube(), "artistid", {"venueid": entity_jobs.DEFAULT_CUBE_VENUE})
+    assert sorted(answer.collect()) == sorted(entity_jobs.capacity_from_cube(spark, base, use_cube=False).collect())
+
+
+def test_streamed_sessions_equal_the_batch_ones_and_leave_the_state(spark, scratch):
+    base, source = data_dir("odd"), f"{scratch}/source"
+    log = spark.read.parquet(f"{base}/music_records.parquet")
+    first, last = log.agg(F.min("timestamp"), F.max("timestamp")).first()
+    # A play made up for the test, a month on: every earlier session is over.
+    end = spark.createDataFrame([("live-streams", 0, 10**9, last + timedelta(days=30), "x", '{"customerid": "x"}')], "topic string, partition int, offset long, timestamp timestamp, key string, value string")
+    edges = [first, first + (last - first) / 3, first + (last - first) / 2, last + timedelta(seconds=1)]
+    parts = [log.filter((F.col("timestamp") >= a) & (F.col("timestamp") < b)) for a, b in zip(edges, edges[1:], strict=False)]
+    state = []
+    for part in (*parts, end.select(log.columns)):
+        part.coalesce(1).write.mode("append").parquet(f"{source}/music_records.parquet")
+        query = jobs.listening_sessions(spark, source, f"{scratch}/sessions", f"{scratch}/checkpoint")
+        query.awaitTermination()
+        state.append(max(sum(o["numRowsTotal"] for o in p["stateOperators"]) for p in query.recentProgress[-1:]))
+    columns = ["customerid", "session_start", "session_end", "plays", "artists"]
+    found = spark.read.parquet(f"{scratch}/sessions").select(columns).collect()
+    want = history_jobs.listening_sessions(spark, base).select(columns).collect()
+    assert len(found) == len(want) and set(map(tuple, found)) == set(map(tuple, want))
+    assert state[-1] <= 2 < state[0]
