@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,18 +54,23 @@ def best_of_tile(k: int, least: int) -> Callable[[pa.Table], pa.Table]:
         own, others, pairs = (group.filter(pa.array(side == s)) for s in (0, 1, 2))
         names, partners = (np.array(t["item"].to_pylist(), object) for t in (own, others))
         users = [[np.asarray(x, np.int64) for x in t["users"].to_pylist()] for t in (own, others)]
-        row, column = ({name: i for i, name in enumerate(some)} for some in (names, partners))
+        row, column = (lambda some, t=t: pc.index_in(some, t["item"].combine_chunks()).to_numpy() for t in (own, others))
+        if not len(own) or not len(others):
+            return pa.Table.from_arrays([pa.array([], t) for t in (pa.string(), pa.string(), pa.int64(), pa.float64())], ["item", "other", "shared", "similarity"])
         shared = shared_users(*users)
-        shared[[row[x] for x in pairs["item"].to_pylist()], [column[x] for x in pairs["other"].to_pylist()]] += pairs["n"].to_numpy()
+        shared[row(pairs["item"]), column(pairs["other"])] += pairs["n"].to_numpy()
         either = own["n"].to_numpy()[:, None] + others["n"].to_numpy() - shared
-        i, j = np.nonzero((shared >= least) & (names[:, None] != partners))
+        similarity = np.where(shared >= least, shared / either, 0)
+        itself = pc.index_in(own["item"], others["item"].combine_chunks())
+        similarity[np.flatnonzero(itself.is_valid()), itself.drop_null().to_numpy()] = 0
+        cut = max(len(partners) - k, 0)
+        i, j = np.nonzero((similarity > 0) & (similarity >= np.partition(similarity, cut, axis=1)[:, cut, None]))
         by_name = np.argsort(np.argsort(np.array([p.encode() for p in partners], object)))
-        similarity = shared[i, j] / either[i, j]
-        order = np.lexsort((by_name[j], -shared[i, j], -similarity, i))
-        i, j, similarity = i[order], j[order], similarity[order]
+        order = np.lexsort((by_name[j], -shared[i, j], -similarity[i, j], i))
+        i, j = i[order], j[order]
         top = np.arange(len(i)) - np.searchsorted(i, i) < k
         i, j = i[top], j[top]
-        return pa.Table.from_arrays([pa.array(names[i], pa.string()), pa.array(partners[j], pa.string()), pa.array(shared[i, j].astype(np.int64)), pa.array(similarity[top])],
+        return pa.Table.from_arrays([pa.array(names[i], pa.string()), pa.array(partners[j], pa.string()), pa.array(shared[i, j].astype(np.int64)), pa.array(similarity[i, j])],
                                     ["item", "other", "shared", "similarity"])
 
     return best
@@ -96,3 +102,16 @@ def similar_items(uses: DataFrame, item: str, user: str, k: int = 10, least: int
     best = rows.groupBy("item_tile", "other_tile").applyInArrow(best_of_tile(k, least), TOP)
     order = Window.partitionBy("item").orderBy(F.desc("similarity"), F.desc("shared"), "other")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("item", "rank", "other", "shared", "similarity")
+
+
+def recommended_items(uses: DataFrame, similar: DataFrame, item: str, user: str, k: int = 10) -> DataFrame:
+    """For every user, the ``k`` items they haven't used that are most similar
+    to those they have: user, rank (from 1), item and ``score``, the sum of the
+    similarities, to nine decimals.  ``similar`` is what ``similar_items``
+    gives; ties go to the smaller name."""
+    sets = uses.select(F.col(user).alias("user"), F.col(item).alias("item")).na.drop().distinct()
+    near = similar.select("item", "other", F.col("similarity").cast("decimal(28,18)").alias("similarity"))
+    scores = sets.join(near, "item").groupBy("user", F.col("other").alias("item")).agg(F.round(F.sum("similarity"), 9).alias("score"))
+    order = Window.partitionBy("user").orderBy(F.desc("score"), "item")
+    ranked = scores.join(sets, ["user", "item"], "left_anti").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("user", "rank", "item", F.col("score").cast("double").alias("score"))

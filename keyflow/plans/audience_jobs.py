@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyflow.functions import json as js
 from keyflow.operators import audience, olap, tables
 from keyflow.plans.olap_jobs import play_table_ingest
-from keyflow.session import new_work_path
+from keyflow.session import cut_lineage, new_work_path
 from keyflow.sources.topics import read_log
 
 
@@ -26,6 +26,15 @@ def similar_artists(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return found.withColumnsRenamed({"item": "artistid", "other": "other_artistid"})
 
 
+def artist_recommendations(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """For every listener, ``k`` artists they haven't played whose audience is
+    most like that of the artists they play."""
+    plays = cut_lineage(listeners(spark, base).distinct())
+    similar = cut_lineage(audience.similar_items(plays, "artistid", "customerid"))
+    found = audience.recommended_items(plays, similar, "artistid", "customerid", k)
+    return found.withColumnsRenamed({"user": "customerid", "item": "artistid"})
+
+
 def artist_listener_retention(spark: SparkSession, base: str, summaries: str | None = None) -> DataFrame:
     """Each artist's estimated weekly listeners, returning and lost ones, from
     daily summaries stored at ``summaries``; without a path these are built

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions import json as js
-from keyflow.operators import history, tables
+from keyflow.operators import erasure, history, tables
+from keyflow.session import cut_lineage, new_work_path, table_path
 from keyflow.sources.topics import read_log
 
 
@@ -50,3 +51,13 @@ def orphan_references(spark: SparkSession, base: str) -> DataFrame:
     """Records that name a customer, artist, venue or concert which was deleted
     or never existed."""
     return history.unsound_references(read_log(spark, base))
+
+
+def forget_deleted_customers(spark: SparkSession, base: str, new_base: str | None = None) -> DataFrame:
+    """Every record of a deleted customer, after writing the log anew without
+    them to ``new_base`` (by default a new folder of the shared work folder).
+    Null values stay, so that readers still learn of the deletion."""
+    log = read_log(spark, base)
+    listed = cut_lineage(erasure.records_of(log, erasure.deleted_keys(log, "live-customers")))
+    erasure.log_without(log, listed).write.parquet(table_path(new_base or new_work_path(spark, "erased-log"), "music_records"))
+    return listed

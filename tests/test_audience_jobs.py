@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,12 +39,27 @@ def test_similar_items_equal_sets(spark, monkeypatch, many, tile):
     assert audience.similar_items(table.where("false"), "item", "user").count() == 0
 
 
-def test_similar_artists(spark):
+def test_similar_artists_and_recommendations(spark):
     base = data_dir("odd")
     plays = spark.read.parquet(f"{base}/music_records.parquet").filter(F.col("topic") == "live-streams").collect()
     docs = [strict_json.loads(r["value"]) for r in plays if r["value"] is not None and strict_json.is_object(r["value"])]
     uses = [(strict_json.string_member(d, "artistid"), strict_json.string_member(d, "customerid")) for d in docs]
-    assert sorted(map(tuple, audience_jobs.similar_artists(spark, base).collect())) == most_similar(uses)
+    similar = most_similar(uses)
+    assert sorted(map(tuple, audience_jobs.similar_artists(spark, base).collect())) == similar
+    near, played = defaultdict(list), defaultdict(set)
+    for artist, _, other, _, similarity in similar:
+        near[artist].append((other, Decimal(repr(similarity))))
+    for artist, customer in uses:
+        if artist is not None and customer is not None:
+            played[customer].add(artist)
+    want = []
+    for customer, artists in played.items():
+        scores = defaultdict(Decimal)
+        for other, similarity in (n for artist in artists for n in near[artist] if n[0] not in artists):
+            scores[other] += similarity
+        best = sorted((-s.quantize(Decimal("1e-9"), ROUND_HALF_UP), other.encode()) for other, s in scores.items())[:10]
+        want += [(customer, rank, other.decode(), float(-score)) for rank, (score, other) in enumerate(best, 1)]
+    assert want and sorted(map(tuple, audience_jobs.artist_recommendations(spark, base).collect())) == sorted(want)
 
 
 def test_weekly_retention_is_near_the_exact_numbers(spark, scratch):

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from keyflow.operators import geo, history, records
+from keyflow.operators import erasure, geo, history, records
 from keyflow.operators.history import REFERENCES
 from keyflow.plans import entity_jobs, history_jobs, olap_jobs
 from tests.conftest import data_dir
@@ -173,3 +173,23 @@ def test_versions_at_the_edges_of_spans_and_slots(spark):
         found = history.with_version(table, "who", "t", versions, "v", minutes).select("who", "t", "v.label").collect()
         want = [(k, t, next((s[4] for s in spans if t and s[0] == k and s[2] <= t and (s[3] is None or t < s[3])), None)) for k, t in plays]
         assert sorted(map(str, map(tuple, found))) == sorted(map(str, want))
+
+
+def test_deleted_customers_leave_the_log(spark, log, scratch):
+    newest = {r[4]: r[5] for r in log if r[0] == "live-customers" and r[4] is not None}
+    forgotten = {key for key, value in newest.items() if value is None}
+    want, tickets = set(), defaultdict(set)
+    for topic, partition, offset, _, key, value in log:
+        doc = loads(value) if value is not None and is_object(value) else {}
+        if topic in erasure.OWNERS and value is not None:
+            owners = {key, doc.get(erasure.OWNERS[topic])} & forgotten if isinstance(doc.get(erasure.OWNERS[topic]), str) else {key} & forgotten
+            want |= {(topic, partition, offset, owner) for owner in owners}
+            if topic == "live-tickets" and isinstance(doc.get("id"), str):
+                tickets[doc["id"]] |= owners
+    for topic, partition, offset, _, doc in ((*r[:4], r[5]) for r in objects(log, "live-refunds")):
+        want |= {(topic, partition, offset, owner) for owner in tickets.get(doc.get("ticketid") if isinstance(doc.get("ticketid"), str) else None, ())}
+    found = history_jobs.forget_deleted_customers(spark, data_dir("odd"), scratch).collect()
+    assert want and len(found) == len(want) and set(map(tuple, found)) == want
+    gone = {r[:3] for r in want}
+    kept = [tuple(r) for r in spark.read.parquet(f"{scratch}/music_records.parquet").select(*FRAME).collect()]
+    assert sorted(kept, key=lambda r: r[:3]) == [r for r in log if r[:3] not in gone]
