@@ -50,7 +50,11 @@ You should have received a copy of the GNU {0} Public License along with this pr
 GNU = {"GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"), "LGPL-2.1": ("Lesser General", "2.1"), "LGPL-3.0": ("Lesser General", "3"), "AGPL-3.0": ("Affero General", "3")}
 #: A line with one of these may belong to a notice.
 CUES = r"(?i)licen[cs]|copyright|\bspdx\b|redistribut|permission is hereby"
-LICENCE_FILE = r"(?i)(\A|/)(licen[cs]e|copying|unlicense)([.-]\w+)?\z"
+#: Such as LICENSE, COPYING.txt, LICENSE-APACHE-2.0, MIT-LICENSE.txt and LICENSES/MIT.txt, but no source files.
+LICENCE_FILE = r"(?i)(?:\A|/)(?:licen[cs]es/[^/]+|(?:[\w.]+-)?(?:licen[cs]e|copying|unlicense)(?:[._-][\w.-]+)?)(?<!\.(?:py|js|ts|go|rs|java|cpp|c|h|css|html|json))\z"
+#: First lines of licences whose texts are much like another's.
+TITLES = {"AGPL-3.0": r"GNU AFFERO GENERAL PUBLIC LICENSE\s+Version 3\b", "CC-BY-4.0": r"(?:Creative Commons )?Attribution 4\.0 International\b",
+          "CC-BY-NC-4.0": r"(?:Creative Commons )?Attribution-NonCommercial 4\.0 International\b"}
 #: Comments: one between marks, or lines that each begin with a mark.
 COMMENT = r"(?m)/\*[^*]*+(?:\*(?!/)[^*]*+)*+\*/|<!--[^-]*+(?:-(?!->)[^-]*+)*+-->|(?:^[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?+)++"
 NAMED = r"[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?"
@@ -85,7 +89,9 @@ def licences(df: DataFrame, path: str = "path", text: str = "text", templates: d
     """One row per path: ``licence`` (null if unknown), ``score`` and ``origin``
     (``own``, or the directory whose licence file holds).
 
-    An SPDX line counts as it stands, without ``-only`` and ``-or-later``.
+    An SPDX line counts as it stands, without ``-only`` and ``-or-later``, and
+    so do the first lines of a licence file that has one of ``TITLES``.  Files
+    in a folder named LICENSES hold for the folder above it.
     Otherwise the most similar template wins if its cosine with a notice is at
     least ``least``, or with the whole text of a licence file at least
     ``least_whole``; ties go to the first name.  A file without a licence of
@@ -117,11 +123,13 @@ def licences(df: DataFrame, path: str = "path", text: str = "text", templates: d
     scored = scored.where(F.col("score") >= F.when(F.col("whole"), least_whole).otherwise(least)).select("path", "licence", "score")
     named = F.regexp_replace(F.regexp_extract("text", SPDX, 1), r"(?i)-only\b|-or-later\b|\+", "")
     spdx = cued.select("path", named.alias("licence"), F.lit(2.0).alias("score")).where("licence != ''")
-    own = scored.unionByName(spdx).groupBy("path").agg(F.min(F.struct((-F.col("score")).alias("score"), "licence")).alias("own"))
+    titled = F.coalesce(*[F.when(F.col("text").rlike(rf"(?i)\A\s*{title}"), name) for name, title in TITLES.items()])
+    titled = cued.where(F.col("path").rlike(LICENCE_FILE)).select("path", titled.alias("licence"), F.lit(2.0).alias("score")).where("licence is not null")
+    own = scored.unionByName(spdx).unionByName(titled).groupBy("path").agg(F.min(F.struct((-F.col("score")).alias("score"), "licence")).alias("own"))
     own = own.select("path", F.struct(F.greatest("own.score", F.lit(-1.0)).alias("score"), "own.licence").alias("own"))
 
     folder = F.regexp_extract("path", r"(?s)\A(.*)/[^/]*\z", 1)
-    by_folder = own.where(F.col("path").rlike(LICENCE_FILE)).groupBy(folder.alias("above")).agg(F.min("own").alias("given"))
+    by_folder = own.where(F.col("path").rlike(LICENCE_FILE)).groupBy(F.regexp_replace(folder, r"(?i)(?:\A|/)licen[cs]es\z", "").alias("above")).agg(F.min("own").alias("given"))
     folders = files.select(folder.alias("folder")).distinct()
     parts = F.split("folder", "/")
     upwards = folders.select("folder", F.explode(F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))).alias("above")).distinct()
