@@ -21,7 +21,7 @@ from keyflow.session import cut_lineage
 LEVEL_STEP = 2
 #: Cubes are opened once that makes no more than this many distances for each
 #: home, want and offer, so the work stays in proportion to the input.
-DISTANCES_PER_ROW = 16
+DISTANCES_PER_ROW = 64
 
 
 def _cube(level: int) -> Column:
