@@ -34,6 +34,25 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = N
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def answered_questions(conversations: DataFrame) -> DataFrame:
+    """Every answer of a conversation (conv_id, turn, text), with the turn just
+    before it as ``question``: null where there is none or it is an answer too.
+    Where a turn is stored repeatedly, the question is its smallest text."""
+    answer = F.col("role") == "assistant"
+    asked = conversations.where(~answer).groupBy("conv_id", (F.col("turn") + 1).alias("turn")).agg(F.min("text").alias("question"))
+    return conversations.where(answer).select("conv_id", "turn", "text").join(asked, ["conv_id", "turn"], "left")
+
+
+def packed_conversations(spark: SparkSession, folder: str, tokenizer: str | None = None, segments: int = 12, loss_tokens: int = 1536) -> DataFrame:
+    """All answers with their questions, packed for instruction tuning: a
+    sequence holds at most 2,048 ids, ``segments`` answers and ``loss_tokens``
+    ids of answers, as questions bear no loss."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack(answered_questions(read(spark, folder, "conversations")), tokenizer, keep=("conv_id", "turn"), prompt="question",
+                          segments=segments, loss_tokens=loss_tokens)
+    return pieces.select("conv_id", "turn", "start", "length", F.crc32("ids").alias("ids_crc32"), F.col("doc_tokens").alias("example_tokens"), "sequence_id", "offset")
+
+
 def pattern_packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """All documents tokenized and packed, whole where they fit, into as few
     sequences of 2,048 ids as their lengths allow."""
