@@ -10,6 +10,7 @@ tell how far each passage repeats.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from hashlib import blake2b
 from itertools import groupby
 
 import numpy as np
@@ -24,8 +25,9 @@ from keyflow.llm.words import mix
 GRAM = 64
 #: Suffixes with so many equal first bytes are ordered by a blind trie.
 SHALLOW = 16
-#: So many different surroundings of one gram are sorted at once.
-PACK = 20_000
+#: So many places are compared at once. Grams with more different surroundings
+#: than that are compared in ``PARTS`` parts, by where the repeated string begins.
+PACK, PARTS = 20_000, 8
 #: Stands for what lies outside a text; no byte of UTF-8.
 OUTSIDE = 0xFF
 
@@ -124,36 +126,59 @@ def blind_trie(strings: list[bytes], rows: list[int]) -> list[int]:
     return done
 
 
-def reach(forwards: list[bytes], backwards: list[bytes], length: int) -> list[tuple[int, int]]:
-    """For each anchor with these bytes after and (reversed) before it, how far
-    left and right strings of at least ``length`` bytes around it occur at
-    another one; (0, 0) if none does.  Bytes outside the text don't count."""
-    there = [[len(s.rstrip(bytes([OUTSIDE]))) for s in side] for side in (backwards, forwards)]
-    sides = []
-    for own, other in ((backwards, forwards), (forwards, backwards)):
-        order = deep_shallow(own)
-        steps = [common(own[a], own[b]) for a, b in zip(order, order[1:], strict=False)]
-        sides.append((own, other, order, steps, {row: rank for rank, row in enumerate(order)}))
-    nearest = [[min(there[side][i], max(steps[rank[i] - 1] if rank[i] else 0, steps[rank[i]] if rank[i] < len(steps) else 0)) for i in range(len(forwards))] for side, (_, _, _, steps, rank) in enumerate(sides)]
-
-    def longest(side: int, i: int) -> int:
-        _, other, order, steps, rank = sides[side]
-        low = high = rank[i]
-        down = steps[low - 1] if low else -1
-        up = steps[high] if high < len(steps) else -1
-        while (shared := max(down, up)) + nearest[1 - side][i] >= length:
-            if down >= up:
-                low -= 1
-                partner, down = order[low], min(down, steps[low - 1]) if low else -1
-            else:
-                high += 1
-                partner, up = order[high], min(up, steps[high]) if high < len(steps) else -1
-            shared = min(shared, there[side][i])
-            if shared + min(common(other[i], other[partner]), there[1 - side][i]) >= length:
-                return shared
-        return 0
-
-    return [(longest(0, i), longest(1, i)) for i in range(len(forwards))]
+def sorted_side(groups: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All strings of several groups, each sorted by itself: their numbers in
+    this order, how many first bytes each shares with the one before it (-1 at
+    the start of a group), and by number the most it shares with any other.
+    Bytes outside the text don't count."""
+    order: list[int] = []
+    steps: list[int] = []
+    for strings in groups:
+        rows, first = deep_shallow(strings), len(order)
+        order += [first + row for row in rows]
+        steps.append(-1)
+        steps += [min(common(strings[a], strings[b]), len(strings[a].rstrip(bytes([OUTSIDE])))) for a, b in zip(rows, rows[1:], strict=False)]
+    numbers, shared = np.array(order, np.int64), np.array(steps, np.int64)
+    most = np.empty_like(shared)
+    most[numbers] = np.maximum(shared, np.append(shared[1:], -1))
+    return numbers, shared, most
+
+
+def reach(groups: list[tuple[list[bytes], list[bytes]]]) -> tuple[np.ndarray, np.ndarray]:
+    """How far repeated strings reach around places with equal bytes.
+
+    A group holds such places: the bytes after and (reversed) before what they
+    have in common, ``n`` each. A string takes the common bytes and ``n`` more,
+    some before and the rest after them. For each place in turn, the most bytes
+    before and after it that lie in a string found at another place of its
+    group; -1 where there is none.
+
+    Sorting puts strings with equal first bytes side by side, so places that
+    share a string have the same section of both orders: one pass over all
+    places for each division of the ``n`` bytes, however alike they are."""
+    after, shared_after, most_after = sorted_side([forwards for forwards, _ in groups])
+    before, shared_before, most_before = sorted_side([backwards for _, backwards in groups])
+    size = np.repeat([len(forwards[0]) for forwards, _ in groups], [len(forwards) for forwards, _ in groups])
+    left, right = np.full(len(size), -1), np.full(len(size), -1)
+    section = np.empty((2, len(size)), np.int64)
+    for taken in range(int(size.max()) + 1):
+        may = np.flatnonzero((most_before >= taken) & (most_after >= size - taken) & (size >= taken))
+        if not len(may):
+            continue
+        section[0, before] = np.cumsum(shared_before < taken)
+        section[1, after] = np.cumsum(shared_after < size[after] - taken)
+        _, which, count = np.unique(section[0, may] * (len(size) + 1) + section[1, may], return_inverse=True, return_counts=True)
+        found = may[count[which] > 1]
+        left[found] = taken
+        right[found] = np.maximum(right[found], size[found] - taken)
+    return left, right
+
+
+def up_to(groups: Iterator[list], rows: int) -> Iterator[list]:
+    """The next groups, until they have ``rows`` rows."""
+    while rows > 0 and (group := next(groups, None)):
+        rows -= len(group)
+        yield group
 
 
 def remove_repeats(df: DataFrame, text: str = "text", id: str = "doc_id", length: int = 200) -> DataFrame:
@@ -185,31 +210,37 @@ def remove_repeats(df: DataFrame, text: str = "text", id: str = "doc_id", length
         outside = bytes([OUTSIDE])
         for batch in batches:
             for i, body in enumerate(batch.column("text").to_pylist()):
-                rows = batch.column("wanted")[i].as_py()
-                right = [body[r["place"]:r["place"] + length].ljust(length, outside) for r in rows]
-                left = [body[max(r["place"] - before, 0):r["place"]][::-1].ljust(before, outside) for r in rows]
-                yield pa.RecordBatch.from_arrays([pa.array([r["gram"] for r in rows], pa.int64()), pa.array([r["around"] for r in rows], pa.int64()), pa.array([r["packs"] for r in rows], pa.int64()),
-                                                  pa.array(left, pa.binary()), pa.array(right, pa.binary())], ["gram", "around", "packs", "left", "right"])
+                rows = []
+                for r in batch.column("wanted")[i].as_py():
+                    place, edges = r["place"], np.linspace(0, before + 1, r["parts"] + 1).astype(int).tolist()
+                    for low, high in zip(edges, edges[1:], strict=False):
+                        # Strings that begin low to high - 1 bytes before the place have these in common.
+                        begin, end = place - low, place + length - high + 1
+                        if begin < 0 or end > len(body):
+                            continue
+                        more = high - 1 - low
+                        alike = blake2b(body[begin:end], digest_size=16, salt=low.to_bytes(8) + high.to_bytes(8)).digest()
+                        rows.append((alike, r["around"], low, length - high + 1, body[max(begin - more, 0):begin][::-1].ljust(more, outside), body[end:end + more].ljust(more, outside)))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()), strict=True)],
+                                                     ["alike", "around", "back", "ahead", "left", "right"])
 
     def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("gram", "low", "high", "around", "left", "right")), strict=True))
-        out: list[tuple[int, int, int]] = []
-        for _, group in groupby(rows, key=lambda r: r[:3]):
-            group = list(group)
-            out += [(g[3], *r) for g, r in zip(group, reach([g[5] for g in group], [g[4] for g in group], length), strict=True) if r[0] + r[1]]
-            if len(out) > 10_000:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out, strict=True)], ["around", "left", "right"])
-                out = []
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out, strict=True)], ["around", "left", "right"])
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("alike", "around", "back", "ahead", "left", "right")), strict=True))
+        groups = (group for _, rest in groupby(rows, key=lambda r: r[0]) if len(group := list(rest)) > 1)
+        while some := list(up_to(groups, PACK)):
+            left, right = reach([([r[5] for r in group], [r[4] for r in group]) for group in some])
+            around, back, ahead = (np.array([r[c] for group in some for r in group], np.int64) for c in (1, 2, 3))
+            found = left >= 0
+            yield pa.RecordBatch.from_arrays([pa.array(c[found]) for c in (around, back + left, ahead + right)], ["around", "left", "right"])
 
     # Surroundings that occur once, of grams that have others: compare them.
-    wanted = kinds.where("kinds > 1").withColumn("packs", 1 + F.floor(F.col("kinds") / PACK)).groupBy("doc").agg(F.collect_list(F.struct("place", "gram", "around", "packs")).alias("wanted"))
+    # Where very many share a gram, they are compared in parts that have more bytes in common.
+    parts = F.when(F.col("kinds") > PACK, PARTS).otherwise(1)
+    wanted = kinds.where("kinds > 1").groupBy("doc").agg(F.collect_list(F.struct("place", "around", parts.alias("parts"))).alias("wanted"))
     # Both joins with the texts take the same columns, so that these are exchanged once.
-    texts = docs.join(wanted, "doc").select("id", "text", "wanted").mapInArrow(cut, "gram long, around long, packs long, left binary, right binary")
-    pack, other = F.pmod("around", "packs"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("packs") - 1))
-    met = texts.withColumn("other", other).select("gram", F.least(pack, "other").alias("low"), F.greatest(pack, "other").alias("high"), "around", "left", "right")
-    partly = met.repartition("gram", "low", "high").sortWithinPartitions("gram", "low", "high").mapInArrow(measured, "around long, left long, right long")
+    texts = docs.join(wanted, "doc").select("id", "text", "wanted").mapInArrow(cut, "alike binary, around long, back int, ahead int, left binary, right binary")
+    partly = texts.repartition("alike").sortWithinPartitions("alike").mapInArrow(measured, "around long, left long, right long")
     wholly = kinds.where("n > 1").select("around", F.lit(before).cast("long").alias("left"), F.lit(length).cast("long").alias("right"))
     # Stored, so that the join deals both sides anew and can split surroundings with many copies.
     reached = stored(wholly.union(partly).groupBy("around").agg(F.max("left").alias("left"), F.max("right").alias("right")), "reached")
