@@ -1,5 +1,7 @@
 """Physical plan shapes the jobs rely on for scale."""
 
+from pyspark.sql import functions as F
+
 from keyflow.operators import geo, orders
 from keyflow.plans import entity_jobs, geo_jobs, record_jobs
 from tests.conftest import data_dir
@@ -38,3 +40,13 @@ def test_scan_prunes_columns_and_pushes_topic(spark):
     plan = plan_of(entity_jobs.venue_wire_view(spark, data_dir("sf0.001")))
     assert "EqualTo(topic,live-venues)" in plan
     assert "key:" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_knn_join_broadcasts_no_table_of_points(spark):
+    points = geo.with_xyz(spark.range(300).select(F.col("id").alias("site_id"), (F.col("id") % 90).alias("lat"), (F.col("id") % 170).alias("lon")))
+    probes = points.withColumnRenamed("site_id", "probe")
+    nodes, _ = geo.octree_index(points, 8)
+    located = probes.select("probe", *[F.col(a).alias(f"p{a}") for a in geo.AXES])
+    for found in (geo.start_frontier(located, nodes, 3, ["probe"]), geo.knn_join(probes, points, 3, ["probe"], ["site_id"])):
+        found.collect()
+        assert "Broadcast" not in plan_of(found)
