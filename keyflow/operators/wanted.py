@@ -1,15 +1,18 @@
 """The nearest offers among those that suit each person.
 
 People have several homes and want several kinds of offer; an offer's distance
-is that from the person's nearest home.  Joining people with all offers of
-their kinds, and those with all their homes, would make a person with thousands
-of both quadratic.  Instead both sides descend an octree together: pairs of a
-cube with homes and a cube with wanted offers are kept only while they may hold
-one of the person's nearest, then split into smaller cubes.
+is that from the person's nearest home.  Kinds with few offers are met offer by
+offer.  A kind with very many may be wanted by nearly everybody, so its offers
+are never joined with all who want it: cubes of space that hold homes are split,
+with the cubes that hold offers, until each cube of homes has a short list of
+offers that can be among the nearest, whoever lives there.  A person with very
+many homes and wants is searched in the same way, as a crowd of their own.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +22,8 @@ from keyflow.session import cut_lineage
 
 #: Levels that a cube is split by at once.
 LEVEL_STEP = 2
-#: Cubes are opened once that makes no more than this many distances for each
-#: home, want and offer, so the work stays in proportion to the input.
+#: Distances that a home may be measured for at once, so the work stays in
+#: proportion to the input.
 DISTANCES_PER_ROW = 64
 
 
@@ -38,9 +41,39 @@ def _distances(level: int) -> tuple[Column, Column]:
     return length([F.greatest(s - 1, F.lit(0)) for s in steps]), length([s + 1 for s in steps])
 
 
-def _total(pairs: DataFrame) -> int:
-    """How many distances there are between the homes and offers of all pairs."""
-    return int(pairs.agg(F.sum(F.col("homes").cast("decimal(38)") * F.col("offers"))).first()[0] or 0)
+def nearest_in_crowds(homes: DataFrame, offers: DataFrame, k: int) -> DataFrame:
+    """For every home, the ``k`` nearest offers of its crowd: owner, offer, distance_km.
+
+    ``homes`` has crowd, owner, x, y, z; ``offers`` has crowd, offer, x, y, z.
+    Equal distances go to the smaller ``offer``.
+
+    A cube with n offers whose farthest point is r away proves n offers within
+    r.  So each round bounds the k-th distance for every cube of homes, and
+    keeps only the cubes of offers that reach within it."""
+    level, found = 0, []
+    around = homes.select("crowd", _cube(0).alias("home_cube"), _cube(0).alias("offer_cube")).distinct()
+    cube = Window.partitionBy("crowd", "home_cube")
+    while level < OCTREE_LEVELS and not around.isEmpty():
+        above, level = _cube(level), level + LEVEL_STEP
+        housed = homes.select("crowd", above.alias("home_cube"), _cube(level).alias("home_below")).distinct()
+        offered = offers.groupBy("crowd", above.alias("offer_cube"), _cube(level).alias("offer_below")).agg(F.count("*").alias("offers"))
+        split = around.join(offered, ["crowd", "offer_cube"]).join(housed, ["crowd", "home_cube"])
+        split = split.select("crowd", F.col("home_below").alias("home_cube"), F.col("offer_below").alias("offer_cube"), "offers")
+        near, far = _distances(level)
+        split = split.withColumns({"near": near, "far": far}).withColumn("held", F.sum("offers").over(cube.orderBy("far", "offer_cube")))
+        split = split.withColumn("bound", F.min(F.when(F.col("held") >= k, F.col("far"))).over(cube))
+        near_enough = F.col("bound").isNull() | (F.col("near") <= F.col("bound") + F.lit(_SLACK_KM))  # no bound: fewer than k offers
+        split = cut_lineage(split.where(near_enough).select("crowd", "home_cube", "offer_cube", F.sum("offers").over(cube).alias("left")))
+
+        short = F.col("left") <= (DISTANCES_PER_ROW if level < OCTREE_LEVELS else 2**62)
+        here = offers.select("crowd", _cube(level).alias("offer_cube"), F.struct("offer", *AXES).alias("at"))
+        lists = split.where(short).join(here, ["crowd", "offer_cube"]).groupBy("crowd", "home_cube").agg(F.collect_list("at").alias("offers"))
+        measured = F.transform("offers", lambda o: F.struct(chord_km(*map(F.col, AXES), *(o[a] for a in AXES)).alias("distance_km"), o["offer"].alias("offer")))
+        nearest = homes.withColumn("home_cube", _cube(level)).join(lists, ["crowd", "home_cube"])
+        found.append(nearest.select("owner", F.inline(F.slice(F.array_sort(measured), 1, k))))
+        around = split.where(~short).select("crowd", "home_cube", "offer_cube")
+    empty = homes.join(offers, "crowd").where("false").select("owner", F.lit(0.0).alias("distance_km"), "offer")
+    return reduce(DataFrame.unionByName, found, empty).select("owner", "offer", "distance_km")
 
 
 def nearest_wanted(homes: DataFrame, wants: DataFrame, offers: DataFrame, k: int, order: list[str]) -> DataFrame:
@@ -53,52 +86,34 @@ def nearest_wanted(homes: DataFrame, wants: DataFrame, offers: DataFrame, k: int
     ``order``, which must tell offers apart.  Repeated homes and wants count
     once; rows with a null owner, kind or position are left out.
 
-    Each round keeps, for every owner, the cubes that may hold one of their k
-    nearest: a cube with n offers whose farthest point is r away proves n
-    offers within r, so the k cubes with the least r bound the k-th distance.
-    Only these k leave each task.  At one position only the first k offers of
-    a kind can be among the nearest, so a site with countless offers of one
-    kind adds k rows for each owner who wants it."""
+    At one position only the first k offers of a kind can be among the
+    nearest, so the others are left out at once.  Offers are numbered in
+    ``order``, and only numbers and positions meet the people."""
     homes = cut_lineage(homes.select("owner", *AXES).na.drop().distinct())
-    wants = cut_lineage(wants.select("owner", "kind").na.drop().distinct().join(homes.select("owner").distinct(), "owner", "left_semi"))
     here = Window.partitionBy("kind", *AXES).orderBy(*order)
-    offers = cut_lineage(offers.na.drop(subset=["kind", *AXES]).withColumn("_nth", F.row_number().over(here)).where(F.col("_nth") <= k).drop("_nth"))
-
-    fits = wants.withColumn("offer_cube", _cube(0))
-    pairs = homes.select("owner", _cube(0).alias("home_cube"), _cube(0).alias("offer_cube")).distinct()
-    allowed = DISTANCES_PER_ROW * (homes.count() + wants.count() + offers.count())
-    meet = wants.join(offers.groupBy("kind").agg(F.count("*").alias("offers")), "kind").groupBy("owner").agg(F.sum("offers").alias("offers"))
-    distances = _total(meet.join(homes.groupBy("owner").agg(F.count("*").alias("homes")), "owner"))
-
-    level = 0
-    nearest_cubes = Window.partitionBy("owner").orderBy("far", "offer_cube")
-    while distances > allowed and level < OCTREE_LEVELS:
-        above, level = _cube(level), level + LEVEL_STEP
-        housed = homes.groupBy("owner", above.alias("home_cube"), _cube(level).alias("home_below")).agg(F.count("*").alias("homes"))
-        offered = offers.groupBy("kind", above.alias("offer_cube"), _cube(level).alias("offer_below")).agg(F.count("*").alias("offers"))
-        fits = cut_lineage(fits.select("owner", "kind", "offer_cube").join(offered, ["kind", "offer_cube"]))
-        around = fits.groupBy("owner", "offer_cube", "offer_below").agg(F.sum("offers").alias("offers"))
-        split = pairs.select("owner", "home_cube", "offer_cube").join(around, ["owner", "offer_cube"]).join(housed, ["owner", "home_cube"])
-        near, far = _distances(level)
-        split = split.select("owner", F.col("home_below").alias("home_cube"), F.col("offer_below").alias("offer_cube"), "homes", "offers")
-        split = cut_lineage(split.withColumns({"near": near, "far": far}))
-
-        # An offer's nearest home is no farther than the far point of any home's cube.
-        reach = split.groupBy("owner", "offer_cube").agg(F.min("far").alias("far"), F.first("offers").alias("offers"))
-        first = reach.withColumn("nth", F.row_number().over(nearest_cubes)).where(F.col("nth") <= k)
-        first = first.withColumn("held", F.sum("offers").over(nearest_cubes))
-        bound = first.groupBy("owner").agg(F.min(F.when(F.col("held") >= k, F.col("far"))).alias("bound"))
-        limits = reach.select("owner", "offer_cube", F.col("far").alias("reach")).join(bound, "owner")
-        within = F.least("reach", "bound") + F.lit(_SLACK_KM)  # least skips a null bound: fewer than k offers
-        pairs = cut_lineage(split.join(limits, ["owner", "offer_cube"]).where(F.col("near") <= within).select("owner", "home_cube", "offer_cube", "homes", "offers"))
-        fits = fits.select("owner", "kind", F.col("offer_below").alias("offer_cube")).join(pairs, ["owner", "offer_cube"], "left_semi")
-        distances = _total(pairs)
-
-    suiting = cut_lineage(fits.join(offers.withColumn("offer_cube", _cube(level)), ["kind", "offer_cube"]))
-    spots = suiting.select("owner", "offer_cube", *AXES).distinct()
-    from_homes = homes.select("owner", _cube(level).alias("home_cube"), *[F.col(a).alias(f"home_{a}") for a in AXES])
-    met = spots.join(pairs.select("owner", "home_cube", "offer_cube"), ["owner", "offer_cube"]).join(from_homes, ["owner", "home_cube"])
-    away = met.groupBy("owner", *AXES).agg(F.min(chord_km(*map(F.col, (*AXES, *(f"home_{a}" for a in AXES))))).alias("distance_km"))
-    best = Window.partitionBy("owner").orderBy("distance_km", *order)
-    ranked = suiting.join(away, ["owner", *AXES]).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return ranked.select("owner", "rank", *[c for c in offers.columns if c not in AXES], "distance_km")
+    offers = offers.na.drop(subset=["kind", *AXES]).withColumn("_nth", F.row_number().over(here)).where(F.col("_nth") <= k).drop("_nth")
+    offers = cut_lineage(offers.orderBy(*order).withColumn("_offer", F.monotonically_increasing_id()))
+    spots = offers.select("kind", F.col("_offer").alias("offer"), *AXES)
+    kinds = spots.groupBy("kind").agg(F.count("*").alias("offers"))
+    housed = homes.groupBy("owner").agg(F.count("*").alias("homes"))
+    wants = cut_lineage(wants.select("owner", "kind").na.drop().join(kinds, "kind").join(housed, "owner").distinct())
+
+    crowded = F.col("offers") > DISTANCES_PER_ROW
+    few = wants.where(~crowded)
+    many = few.groupBy("owner", "homes").agg(F.sum("offers").alias("offers"))
+    many = cut_lineage(many.where(F.col("homes") * F.col("offers") > DISTANCES_PER_ROW * (F.col("homes") + F.col("offers"))).select("owner"))
+    single = few.join(many, "owner", "left_anti").join(spots, "kind").select("owner", "offer", *AXES)
+    from_homes = homes.select("owner", *[F.col(a).alias(f"home_{a}") for a in AXES])
+    away = chord_km(*map(F.col, (*AXES, *(f"home_{a}" for a in AXES))))
+    single = single.join(from_homes, "owner").groupBy("owner", "offer").agg(F.min(away).alias("distance_km"))
+
+    of_kind, of_owner = F.concat(F.lit("kind "), "kind").alias("crowd"), F.concat(F.lit("owner "), "owner").alias("crowd")
+    crowd_homes = wants.where(crowded).join(homes, "owner").select(of_kind, "owner", *AXES).unionByName(homes.join(many, "owner").select(of_owner, "owner", *AXES))
+    crowd_offers = spots.join(kinds.where(crowded), "kind").select(of_kind, "offer", *AXES).unionByName(
+        few.join(many, "owner", "left_semi").join(spots, "kind").select(of_owner, "offer", *AXES))
+    shared = nearest_in_crowds(cut_lineage(crowd_homes), cut_lineage(crowd_offers), k).groupBy("owner", "offer").agg(F.min("distance_km").alias("distance_km"))
+
+    best = Window.partitionBy("owner").orderBy("distance_km", "offer")
+    first = lambda found: found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    ranked = first(first(single).drop("rank").unionByName(first(shared).drop("rank")))
+    return ranked.join(offers.withColumnRenamed("_offer", "offer"), "offer").select("owner", "rank", *[c for c in offers.columns if c not in (*AXES, "_offer")], "distance_km")

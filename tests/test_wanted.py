@@ -29,7 +29,7 @@ def nearest(homes, wants, offers, k):
     return sorted(out)
 
 
-@pytest.mark.parametrize(("k", "distances"), [(1, 3), (3, 0), (5, 10**9)])
+@pytest.mark.parametrize(("k", "distances"), [(1, 3), (3, 0), (5, 10**9), (2, 40)])
 def test_nearest_wanted_equals_all_pairs(spark, monkeypatch, k, distances):
     monkeypatch.setattr(wanted, "DISTANCES_PER_ROW", distances)
     draw = random.Random(k)
