@@ -1,79 +1,51 @@
 """Which items share their users: exact overlaps of user sets.
 
-Most users have few items, and each pair of their items is one row.  A user
-with very many items would give too many pairs, so such users are numbered,
-and the overlaps of their items are counted as products of 0/1 matrices, a
-tile of items against a tile of items per task.
+Two items that share a user make a row, so a user costs the square of their
+items.  That is little for nearly everybody.  The few busiest users, who may
+have used everything, make no rows: each item remembers which of them it has,
+and what they add to an overlap is read from that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.session import cut_lineage
 
-#: Users with more items than this are counted in matrices.
-MANY_ITEMS = 128
-#: Items of a tile, and users multiplied at once.
-TILE_ITEMS, USERS_AT_ONCE = 1024, 4096
-
-TOP = "item string, other string, shared long, similarity double"
-
-
-def shared_users(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """For each two of the given lists of user numbers, how many both hold."""
-    out = np.zeros((len(left), len(right)))
-    users = np.unique(np.concatenate([*left, np.zeros(0, np.int64)]))
-    for at in range(0, len(users), USERS_AT_ONCE):
-        some = users[at:at + USERS_AT_ONCE]
-        out += has_user(left, some) @ has_user(right, some).T
-    return out
-
-
-def has_user(lists: list[np.ndarray], users: np.ndarray) -> np.ndarray:
-    """A row per list and a column per user: 1 where the list holds the user."""
-    item, user = np.repeat(np.arange(len(lists)), [len(x) for x in lists]), np.concatenate([*lists, np.zeros(0, np.int64)])
-    place = np.minimum(np.searchsorted(users, user), len(users) - 1)
-    there = users[place] == user
-    out = np.zeros((len(lists), len(users)), np.float32)  # exact: at most USERS_AT_ONCE users are added up
-    out[item[there], place[there]] = 1
-    return out
-
-
-def best_of_tile(k: int, least: int) -> Callable[[pa.Table], pa.Table]:
-    """The ``k`` most similar items of one tile for each item of another."""
-
-    def best(group: pa.Table) -> pa.Table:
-        side = group["side"].to_numpy()
-        own, others, pairs = (group.filter(pa.array(side == s)) for s in (0, 1, 2))
-        names, partners = (np.array(t["item"].to_pylist(), object) for t in (own, others))
-        users = [[np.asarray(x, np.int64) for x in t["users"].to_pylist()] for t in (own, others)]
-        row, column = (lambda some, t=t: pc.index_in(some, t["item"].combine_chunks()).to_numpy() for t in (own, others))
-        if not len(own) or not len(others):
-            return pa.Table.from_arrays([pa.array([], t) for t in (pa.string(), pa.string(), pa.int64(), pa.float64())], ["item", "other", "shared", "similarity"])
-        shared = shared_users(*users)
-        shared[row(pairs["item"]), column(pairs["other"])] += pairs["n"].to_numpy()
-        either = own["n"].to_numpy()[:, None] + others["n"].to_numpy() - shared
-        similarity = np.where(shared >= least, shared / either, 0)
-        itself = pc.index_in(own["item"], others["item"].combine_chunks())
-        similarity[np.flatnonzero(itself.is_valid()), itself.drop_null().to_numpy()] = 0
-        cut = max(len(partners) - k, 0)
-        i, j = np.nonzero((similarity > 0) & (similarity >= np.partition(similarity, cut, axis=1)[:, cut, None]))
-        by_name = np.argsort(np.argsort(np.array([p.encode() for p in partners], object)))
-        order = np.lexsort((by_name[j], -shared[i, j], -similarity[i, j], i))
-        i, j = i[order], j[order]
-        top = np.arange(len(i)) - np.searchsorted(i, i) < k
-        i, j = i[top], j[top]
-        return pa.Table.from_arrays([pa.array(names[i], pa.string()), pa.array(partners[j], pa.string()), pa.array(shared[i, j].astype(np.int64)), pa.array(similarity[i, j])],
-                                    ["item", "other", "shared", "similarity"])
-
-    return best
+#: Users with more items than this may count as busy, and how many of them do.
+MANY_ITEMS, USERS_AT_ONCE = 4096, 10
+#: A task counts about as many pairs of items as a square tile of this side has.
+TILE_ITEMS = 1024
+#: Parts that the partners of one item are dealt to, as some items have very many.
+PARTS = 8
+
+
+def first_partners(pairs: DataFrame, k: int, *within: str) -> DataFrame:
+    """The ``k`` most similar partners of each item, ranked from 1; numbers of items are in the order of their names."""
+    similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
+    order = Window.partitionBy("item_id", *within).orderBy(F.desc("similarity"), F.desc("shared"), "other_id")
+    return pairs.withColumn("similarity", similarity).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def only_busy(items: DataFrame, k: int, least: int) -> DataFrame:
+    """Pairs of items that share ``least`` busy users or more, enough to hold
+    the ``k`` most similar of those that share nobody else.
+
+    Of the partners with the same number of busy users in common, those with
+    fewest users are the most similar, so ``k`` of them besides the item itself
+    will do.  Items differ only by which busy users they have, so these are
+    found once for each such set, not for each item."""
+    fewest = lambda *by: Window.partitionBy(*by).orderBy("other_n", "other_id")
+    first = lambda df, *by: df.withColumn("nth", F.row_number().over(fewest(*by))).where(F.col("nth") <= k + 1).drop("nth")
+    some = items.where(F.bit_count("busy") >= least)
+    partners = first(some.select(F.col("busy").alias("other_busy"), F.col("n").alias("other_n"), F.col("id").alias("other_id")), "other_busy")
+    shared = F.bit_count(F.col("busy").bitwiseAND(F.col("other_busy"))).cast("long")
+    near = some.select("busy").distinct().crossJoin(partners).withColumn("shared", shared).where(F.col("shared") >= least)
+    found = some.join(first(near, "busy", "shared"), "busy").where("id != other_id")
+    return found.select(F.col("id").alias("item_id"), "other_id", (F.col("n") + F.col("other_n")).alias("sizes"), "shared")
 
 
 def similar_items(uses: DataFrame, item: str, user: str, k: int = 10, least: int = 2, many: int = MANY_ITEMS) -> DataFrame:
@@ -86,22 +58,26 @@ def similar_items(uses: DataFrame, item: str, user: str, k: int = 10, least: int
     a null item or user not at all."""
     sets = cut_lineage(uses.select(F.col(item).alias("item"), F.col(user).alias("user")).na.drop().distinct())
     by_user = sets.groupBy("user").agg(F.count(F.lit(1)).alias("items"))
-    heavy = cut_lineage(by_user.where(F.col("items") > many).select("user", F.monotonically_increasing_id().alias("number")))
-    light = sets.join(by_user.where(F.col("items") <= many), "user", "left_semi")
-    pairs = light.join(light.withColumnRenamed("item", "other"), "user").where("item != other").groupBy("item", "other").agg(F.count(F.lit(1)).alias("n"))
-
-    items = sets.join(heavy, "user", "left").groupBy("item").agg(F.count(F.lit(1)).alias("n"), F.collect_list("number").alias("users"))
-    items = cut_lineage(items)
-    tiles = items.count() // TILE_ITEMS + 1
-    tile = lambda name: F.pmod(F.xxhash64(name), F.lit(tiles)).alias(f"{name}_tile")
-    every = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)).cast("array<bigint>"))
-    none, no_users = F.lit(None).cast("string").alias("other"), F.array().cast("array<bigint>").alias("users")
-    own = items.select(tile("item"), every.alias("other_tile"), F.lit(0).alias("side"), "item", none, "n", "users")
-    others = items.select(every.alias("item_tile"), tile("item").alias("other_tile"), F.lit(1).alias("side"), "item", none, "n", "users")
-    rows = own.unionByName(others).unionByName(pairs.select(tile("item"), tile("other"), F.lit(2).alias("side"), "item", "other", "n", no_users))
-    best = rows.groupBy("item_tile", "other_tile").applyInArrow(best_of_tile(k, least), TOP)
-    order = Window.partitionBy("item").orderBy(F.desc("similarity"), F.desc("shared"), "other")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("item", "rank", "other", "shared", "similarity")
+    busiest = by_user.where(F.col("items") > many).orderBy(F.desc("items"), "user").limit(USERS_AT_ONCE)
+    busy = [row["user"] for row in busiest.collect()]  # at most USERS_AT_ONCE rows
+    is_busy = F.col("user").isin(busy) if busy else F.lit(False)
+    bit = reduce(lambda rest, i: F.when(F.col("user") == busy[i], 1 << i).otherwise(rest), range(len(busy)), F.lit(0))
+    items = sets.groupBy("item").agg(F.count(F.lit(1)).alias("n"), F.sum(bit).alias("busy"))
+    items = cut_lineage(items.orderBy("item").withColumn("id", F.monotonically_increasing_id()))
+
+    others = sets.where(~is_busy).join(items, "item").select("user", "id", "n", "busy")
+    others = cut_lineage(others)
+    tiles = (by_user.where(~is_busy).agg(F.sum(F.col("items") * F.col("items"))).first()[0] or 0) // TILE_ITEMS**2 + 1
+    partners = others.select("user", F.col("id").alias("other_id"), F.col("n").alias("other_n"), F.col("busy").alias("other_busy"))
+    pairs = others.join(partners, "user").where("id != other_id").select(
+        F.col("id").alias("item_id"), F.pmod("other_id", F.lit(PARTS)).alias("part"), "other_id", (F.col("n") + F.col("other_n")).alias("sizes"),
+        F.bit_count(F.col("busy").bitwiseAND(F.col("other_busy"))).alias("busy"))
+    counted = pairs.repartition(tiles, "item_id", "part").groupBy("item_id", "part", "other_id", "sizes", "busy").agg(F.count(F.lit(1)).alias("shared"))
+    counted = counted.withColumn("shared", F.col("shared") + F.col("busy")).where(F.col("shared") >= least)
+    near = first_partners(counted, k, "part").select("item_id", "other_id", "sizes", "shared").unionByName(only_busy(items, k, least))
+    best = first_partners(near.groupBy("item_id", "other_id", "sizes").agg(F.max("shared").alias("shared")), k)
+    name = lambda number, alias: items.select(F.col("id").alias(number), F.col("item").alias(alias))
+    return best.join(name("item_id", "item"), "item_id").join(name("other_id", "other"), "other_id").select("item", "rank", "other", "shared", "similarity")
 
 
 def recommended_items(uses: DataFrame, similar: DataFrame, item: str, user: str, k: int = 10) -> DataFrame:
