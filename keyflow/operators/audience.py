@@ -86,8 +86,15 @@ def recommended_items(uses: DataFrame, similar: DataFrame, item: str, user: str,
     similarities, to nine decimals.  ``similar`` is what ``similar_items``
     gives; ties go to the smaller name."""
     sets = uses.select(F.col(user).alias("user"), F.col(item).alias("item")).na.drop().distinct()
-    near = similar.select("item", "other", F.col("similarity").cast("decimal(28,18)").alias("similarity"))
-    scores = sets.join(near, "item").groupBy("user", F.col("other").alias("item")).agg(F.round(F.sum("similarity"), 9).alias("score"))
+    exact = F.col("similarity").cast("decimal(28,18)")
+    high = F.floor(exact * 10**9).cast("long")
+    near = similar.select("item", "other", high.alias("high"), ((exact * 10**9 - high) * 10**9).cast("long").alias("low"))
+    found = sets.join(near, "item").select("user", F.col("other").alias("item"), "high", "low", F.lit(0).alias("used"))
+    every = found.unionByName(sets.select("user", "item", F.lit(0).cast("long").alias("high"), F.lit(0).cast("long").alias("low"), F.lit(1).alias("used")))
+    tasks = sets.count() * k // TILE_ITEMS**2 + 1
+    sums = every.repartition(tasks, "user", "item").groupBy("user", "item").agg(F.sum("high").alias("high"), F.sum("low").alias("low"), F.max("used").alias("used"))
+    # Whole numbers of billionths, and of billionths of these: half of one rounds up.
+    score = F.col("high") + F.floor((F.col("low") + 5 * 10**8) / F.lit(10**9).cast("decimal(10,0)")).cast("long")
     order = Window.partitionBy("user").orderBy(F.desc("score"), "item")
-    ranked = scores.join(sets, ["user", "item"], "left_anti").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("user", "rank", "item", F.col("score").cast("double").alias("score"))
+    ranked = sums.where("used = 0").select("user", "item", score.alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("user", "rank", "item", (F.col("score").cast("decimal(19,0)") / F.lit(10**9).cast("decimal(10,0)")).cast("double").alias("score"))
