@@ -5,9 +5,11 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from keyflow.operators import tables
 from keyflow.plans import olap_jobs
+from keyflow.sources import topics
 from tests.conftest import data_dir
 from tests.strict_json import is_object, loads
 
@@ -89,3 +91,12 @@ def test_flagship_plan_parses_once_and_partially_aggregates(spark):
     assert plan.count("parseJson") == 1
     assert "partial_sum" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_copies_are_dropped_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(topics, "TASK_RECORDS", 10)
+    sent = [("live-venues", i % 3, i, None, f"V{i}", f'{{"id": "V{i}"}}') for i in range(400)]
+    log = spark.createDataFrame(sent * 2, "topic string, partition int, offset long, timestamp timestamp, key string, value string")
+    rows = tables.object_rows(log, "live-venues", F.col("partition"), F.col("offset"))
+    assert rows.rdd.getNumPartitions() == 81
+    assert sorted(r["offset"] for r in rows.collect()) == list(range(400))
