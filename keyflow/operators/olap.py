@@ -219,9 +219,11 @@ def approx_histogram(rows: DataFrame, group: str, value: str, bins: int = 10, k:
 
 PROFILE_COLUMNS = (("id", "STRING"), ("customerid", "STRING"), ("artistid", "STRING"), ("streamtime", "STRING"),
                    ("count", "INT"), ("timestamp", "LONG"))
+#: Values that a task counts at once, and offsets whose values are counted together first.
+TASK_VALUES, PROFILE_BLOCK = 1 << 19, 1 << 13
 
 
-def segment_profile(table: DataFrame, columns=PROFILE_COLUMNS) -> DataFrame:
+def segment_profile(table: DataFrame, columns=PROFILE_COLUMNS, records: int = 0) -> DataFrame:
     """Per daily segment and column: type, rows, distinct values, defaulted
     nulls, minimum and maximum as text (strings by code point, numbers
     numerically).
@@ -229,7 +231,16 @@ def segment_profile(table: DataFrame, columns=PROFILE_COLUMNS) -> DataFrame:
     Columns are unpivoted, then aggregated in two steps: rows per distinct
     value (a hash aggregation that also folds repeated values inside each
     task, such as a hot artist), then per column over the distinct values,
-    where the text minimum and maximum are taken from far fewer rows."""
+    where the text minimum and maximum are taken from far fewer rows.
+
+    Where the number of ``records`` is given, tasks grow in number with it, not
+    in size.  Values are then counted per block of offsets first, so that one
+    which all rows share is a single row per block."""
+    tasks = records * len(columns) // TASK_VALUES + 1
+    block = []
+    if tasks > 1:
+        block = ["partition", "block"]
+        table = table.withColumn("block", F.floor(F.col("offset") / F.lit(PROFILE_BLOCK))).repartition(tasks, *block)
     entries = []
     for name, typ in columns:
         numeric = typ != "STRING"
@@ -239,10 +250,14 @@ def segment_profile(table: DataFrame, columns=PROFILE_COLUMNS) -> DataFrame:
             (F.col(name).cast("bigint") if numeric else F.lit(None).cast("bigint")).alias("num"),
             is_null.alias("is_null"),
         ))
-    long = table.select(segment_day(F.col("timestamp")).alias("segment_day"), F.explode(F.array(*entries)).alias("e")) \
-        .select("segment_day", "e.*")
-    values = long.groupBy("segment_day", "column", "type", "text").agg(
+    long = table.select(*block, segment_day(F.col("timestamp")).alias("segment_day"), F.explode(F.array(*entries)).alias("e")) \
+        .select(*block, "segment_day", "e.*")
+    value = ["segment_day", "column", "type", "text"]
+    values = long.groupBy(*block, *value).agg(
         F.count(F.lit(1)).alias("n"), F.min("num").alias("num"), F.max("is_null").alias("is_null"))
+    if block:
+        values = values.repartition(tasks, *value).groupBy(*value).agg(
+            F.sum("n").alias("n"), F.min("num").alias("num"), F.max("is_null").alias("is_null"))
     agg = values.groupBy("segment_day", "column", "type").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("cardinality"),

@@ -12,7 +12,7 @@ from keyflow.functions.time import parse_time, shape_of, utc_day, utc_hour
 from keyflow.operators import olap, records, tables, wire
 from keyflow.plans.olap_jobs import concert_table_ingest, play_table_ingest
 from keyflow.session import new_work_path, read_table
-from keyflow.sources.topics import anchored, distinct_records, entity_type, read_log
+from keyflow.sources.topics import anchored, distinct_records, entity_type, of_topic, read_log
 
 DEFAULT_CUBE_VENUE = "VN999000000001"
 PLAY_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -210,7 +210,8 @@ def concert_capacity_histogram(spark: SparkSession, base: str, bins: int = 10) -
 
 
 def segment_profile(spark: SparkSession, base: str) -> DataFrame:
-    return olap.segment_profile(play_table_ingest(spark, base))
+    plays = of_topic(read_log(spark, base), "live-streams").count()
+    return olap.segment_profile(play_table_ingest(spark, base), records=plays)
 
 
 def artist_inverted_index(spark: SparkSession, base: str) -> DataFrame:

@@ -197,6 +197,15 @@ def test_segment_profile_matches_pandas(spark, scale):
     assert got == expected
 
 
+def test_profile_tasks_grow_in_number_with_the_records(spark):
+    plays = olap_jobs.play_table_ingest(spark, data_dir("odd")).cache()
+    profile = olap.segment_profile(plays)
+    many = olap.segment_profile(plays, records=2_000_000)
+    assert sorted(map(tuple, many.collect())) == sorted(map(tuple, profile.collect()))
+    tasks = 2_000_000 * len(olap.PROFILE_COLUMNS) // olap.TASK_VALUES + 1
+    assert many._jdf.queryExecution().toString().count(f", {tasks})") >= 2
+
+
 def test_days_and_default_cube_do_not_depend_on_session_or_size(spark):
     from keyflow.plans import entity_jobs, order_jobs
 
