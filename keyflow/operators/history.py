@@ -111,7 +111,8 @@ def unsound_references(records: DataFrame, references: dict[str, tuple[str, tupl
     per record and member.
 
     An entity exists when the newest record of its key has a value.  Only
-    JSON strings are references."""
+    JSON strings are references.  A task keeps its entities in a hash table and
+    reads the references past it, so it never holds or sorts those."""
     references = references or REFERENCES
     topic, doc = F.col("topic"), F.col("doc")
 
@@ -129,5 +130,5 @@ def unsound_references(records: DataFrame, references: dict[str, tuple[str, tupl
     newest = records.filter(topic.isin(targets) & F.col("key").isNotNull()).groupBy(topic.alias("target"), F.col("key").alias("reference")).agg(
         F.max_by(F.col("value").isNull(), F.struct("partition", "offset")).alias("deleted"))
     reason = F.when(F.col("deleted").isNull(), "unknown").when(F.col("deleted"), "deleted")
-    joined = refs.join(newest, ["target", "reference"], "left").withColumn("reason", reason)
+    joined = refs.join(newest.hint("shuffle_hash"), ["target", "reference"], "left").withColumn("reason", reason)
     return joined.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "field", "reference", "reason")

@@ -79,6 +79,11 @@ def test_orphan_references(spark, log):
     assert want and {tuple(r) for r in history_jobs.orphan_references(spark, data_dir("odd")).collect()} == want
 
 
+def test_references_are_not_sorted_to_find_their_entities(spark):
+    plan = history_jobs.orphan_references(spark, data_dir("odd"))._jdf.queryExecution().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_computed_play_columns(spark, log):
     want = {}
     for _, partition, offset, time, _, doc in objects(log, "live-streams"):
