@@ -1,8 +1,9 @@
 """Phrases whose words stand together more often than chance explains.
 
 Phrases are counted exactly, one word longer in each step.  A phrase of k words
-is a pair of numbers, that of its first k - 1 words and that of its last word,
-and is counted only where its first and its last k - 1 words are frequent.
+is a pair of numbers, that of its first and that of its last k - 1 words, and is
+counted only where both are frequent.  A pair has as many bits as the largest
+number needs twice.
 Each block of text counts its pairs in a counting quotient filter: a pair is
 permuted by an invertible function, its high bits (the quotient) say where it
 is kept, and only the low bits (the remainder) are stored, so nothing is lost
@@ -14,8 +15,8 @@ per block, however often it occurs.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -27,10 +28,10 @@ from pyspark.sql import functions as F
 from keyflow.llm.tables import blocks, stored
 from keyflow.llm.words import mix, unmix
 
-#: Words in a block of text, and words of text for each range of quotients.
+#: Words in a block of text, and how many words or phrases are merged at once.
 BLOCK_WORDS, RANGE_WORDS = 1 << 20, 1 << 20
-#: Remainders have 48 bits, quotients 16.
-REMAINDER_BITS = np.uint64(48)
+#: Bits of a quotient; all others of a pair are its remainder.
+QUOTIENT_BITS = 16
 
 #: ``A`` to ``Z`` become small letters, and what ends a piece a full stop.
 FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz.........")
@@ -82,55 +83,77 @@ def numbered_words(df: DataFrame, text: str, lang: str) -> DataFrame:
     return source.mapInArrow(encode, "block long, lang string, word string, code long, n long, codes binary")
 
 
-def dense_numbers(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` stored with a column ``id``: small numbers from 1, unique, almost without gaps."""
-    rows = stored(df.withColumn("_at", F.monotonically_increasing_id()), purpose)
-    part, nth = F.shiftright("_at", 33), F.col("_at").bitwiseAND((1 << 33) - 1)
-    parts = (rows.agg(F.max(part)).first()[0] or 0) + 1
-    return rows.withColumn("id", nth * parts + part + 1).drop("_at")
-
-
-def to_filter(pairs: np.ndarray, times: np.ndarray) -> tuple[bytes, bytes, bytes]:
-    """A counting quotient filter of sorted permuted pairs: the first quotient
-    and how many remainders each has from there on, six bytes for each
-    remainder, and a byte for each counter, with those of 255 and more after them."""
-    quotients = (pairs >> REMAINDER_BITS).astype(np.int64)
+def number_words(entries: DataFrame, least: int, ranges: int) -> DataFrame:
+    """Words that occur ``least`` times or more in a language, and a number for
+    each.  A row with a block lists the codes and numbers of those that occur
+    there; a row without one is a word (id, lang, word, n)."""
+
+    def numbered(group: pa.Table) -> pa.Table:
+        langs, words = (group[name].combine_chunks().dictionary_encode() for name in ("lang", "word"))
+        keys = langs.indices.to_numpy().astype(np.int64) * len(words.dictionary) + words.indices.to_numpy()
+        _, first, at = np.unique(keys, return_index=True, return_inverse=True)
+        times = np.zeros(len(first), np.int64)
+        np.add.at(times, at, group["n"].to_numpy())
+        frequent = np.flatnonzero(times >= least)
+        ids = np.zeros(len(first), np.uint32)
+        ids[frequent] = np.arange(len(frequent)) * ranges + group["range"][0].as_py() + 1
+        every = group.select(["lang", "word"]).take(first[frequent])
+        found = pa.table({"id": ids[frequent].astype(np.int64), "lang": every["lang"], "word": every["word"], "n": times[frequent]})
+
+        own, blocks_of, codes = ids[at], group["block"].to_numpy(), group["code"].to_numpy().astype(np.uint32)
+        order = np.flatnonzero(own)
+        order = order[np.argsort(blocks_of[order], kind="stable")]
+        there, begins = np.unique(blocks_of[order], return_index=True)
+        lists = {name: [part.tobytes() for part in np.split(column[order], begins[1:])][:len(there)] for name, column in (("codes", codes), ("ids", own))}
+        listed = pa.table({"block": pa.array(there, pa.int64()), **{name: pa.array(column, pa.binary()) for name, column in lists.items()}})
+        return pa.concat_tables([found, listed], promote_options="default").select(["block", "codes", "ids", "id", "lang", "word", "n"])
+
+    dealt = entries.select(F.pmod(F.xxhash64("lang", "word"), F.lit(ranges)).alias("range"), "block", "lang", "word", "code", "n")
+    return dealt.groupBy("range").applyInArrow(numbered, "block long, codes binary, ids binary, id long, lang string, word string, n long")
+
+
+def to_filter(pairs: np.ndarray, times: np.ndarray, bits: int = 64) -> tuple[bytes, bytes, bytes]:
+    """A counting quotient filter of sorted permuted pairs of ``bits`` bits: the
+    first quotient and how many remainders each has from there on, the
+    remainders in as few bytes as they need, and a byte for each counter, with
+    those of 255 and more after them."""
+    quotients = (pairs >> np.uint64(bits - QUOTIENT_BITS)).astype(np.int64)
     runs = np.concatenate([quotients[:1], np.bincount(quotients - quotients[0])]).astype(np.uint32)
-    remainders = pairs.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+    remainders = (pairs & np.uint64((1 << bits - QUOTIENT_BITS) - 1)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :remainder_bytes(bits)]
     return runs.tobytes(), remainders.tobytes(), np.minimum(times, 255).astype(np.uint8).tobytes() + times[times >= 255].astype(np.int64).tobytes()
 
 
-def from_filter(runs: bytes, remainders: bytes, counters: bytes) -> tuple[np.ndarray, np.ndarray]:
+def from_filter(runs: bytes, remainders: bytes, counters: bytes, bits: int = 64) -> tuple[np.ndarray, np.ndarray]:
     first, *lengths = np.frombuffer(runs, np.uint32)
-    pairs = np.zeros((len(remainders) // 6, 8), np.uint8)
-    pairs[:, :6] = np.frombuffer(remainders, np.uint8).reshape(-1, 6)
+    width = remainder_bytes(bits)
+    pairs = np.zeros((len(remainders) // width, 8), np.uint8)
+    pairs[:, :width] = np.frombuffer(remainders, np.uint8).reshape(-1, width)
     quotients = np.repeat(np.arange(len(lengths), dtype=np.uint64) + np.uint64(first), lengths)
     times = np.frombuffer(counters, np.uint8, len(pairs)).astype(np.int64)
     times[times == 255] = np.frombuffer(counters, np.int64, offset=len(pairs))
-    return pairs.view("<u8").ravel() | quotients << REMAINDER_BITS, times
+    return pairs.view("<u8").ravel() | quotients << np.uint64(bits - QUOTIENT_BITS), times
 
 
-def pairs_at(words: np.ndarray, phrases: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where phrases of ``size`` words may begin, and their permuted pairs."""
-    at = np.flatnonzero((phrases[:-1] > 0) & (phrases[1:] > 0))
-    return at, mix(phrases[at].astype(np.uint64) << np.uint64(32) | words[at + size - 1].astype(np.uint64))
+def remainder_bytes(bits: int) -> int:
+    return (bits - QUOTIENT_BITS + 7) // 8
 
 
-def numbers_of(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    words = np.frombuffer(row["words"], np.uint32)
-    return words, words if row["phrases"] is None else np.frombuffer(row["phrases"], np.uint32)
+def pairs_at(phrases: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where phrases one word longer may begin, and their permuted pairs."""
+    at = np.flatnonzero((phrases[:-1] > 0) & (phrases[1:] > 0))
+    return at, mix(phrases[at].astype(np.uint64) << np.uint64(bits // 2) | phrases[at + 1].astype(np.uint64), bits)
 
 
-def count_pairs(state: DataFrame, size: int, ranges: int) -> DataFrame:
+def count_pairs(state: DataFrame, bits: int, ranges: int) -> DataFrame:
     """The filters of all blocks, cut at equal ranges of permuted pairs."""
-    edges = np.array([(r << 64) // ranges for r in range(ranges)], np.uint64)
+    edges = np.array([(r << bits) // ranges for r in range(ranges)], np.uint64)
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
-            pairs, times = np.unique(pairs_at(*numbers_of(row), size)[1], return_counts=True)
+            pairs, times = np.unique(pairs_at(np.frombuffer(row["phrases"], np.uint32), bits)[1], return_counts=True)
             cuts = [*np.searchsorted(pairs, edges), len(pairs)]
             filled = [r for r in range(ranges) if cuts[r] < cuts[r + 1]]
-            filters = [to_filter(pairs[cuts[r]:cuts[r + 1]], times[cuts[r]:cuts[r + 1]]) for r in filled]
+            filters = [to_filter(pairs[cuts[r]:cuts[r + 1]], times[cuts[r]:cuts[r + 1]], bits) for r in filled]
             parts = zip(*filters, strict=True) if filters else [[], [], []]
             yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array([row["block"]] * len(filled), pa.int64()), *(pa.array(p, pa.binary()) for p in parts)],
                                              ["range", "block", "runs", "remainders", "counters"])
@@ -138,14 +161,14 @@ def count_pairs(state: DataFrame, size: int, ranges: int) -> DataFrame:
     return state.mapInArrow(counted, "range int, block long, runs binary, remainders binary, counters binary")
 
 
-def merge_filters(filters: DataFrame, least: int, ranges: int) -> DataFrame:
+def merge_filters(filters: DataFrame, least: int, bits: int, ranges: int) -> DataFrame:
     """Pairs that occur ``least`` times or more in all blocks together, and a
     number for each.  A row with a block lists those that occur there; a row
     without one lists all of its range, with their counts."""
 
     def merged(group: pa.Table) -> pa.Table:
         rows = group.to_pylist()
-        shards = [from_filter(r["runs"], r["remainders"], r["counters"]) for r in rows]
+        shards = [from_filter(r["runs"], r["remainders"], r["counters"], bits) for r in rows]
         every, times = (np.concatenate(part) for part in zip(*shards, strict=True))
         order = np.argsort(every, kind="stable")
         begins = np.flatnonzero(np.diff(every[order], prepend=~every[order[:1]]))
@@ -164,57 +187,57 @@ def merge_filters(filters: DataFrame, least: int, ranges: int) -> DataFrame:
     return filters.groupBy("range").applyInArrow(merged, "block long, pairs binary, ids binary, times binary")
 
 
-STATE = "block long, words binary, phrases binary"
+def joined(known: pa.StructArray, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(known.field(name).to_pylist()), kind)
 
 
-def word_numbers(codes: bytes, known: pa.StructArray | None) -> tuple[np.ndarray, None]:
-    """A block's words by their numbers in the whole corpus; one 0 for each gap."""
-    codes = np.frombuffer(codes, np.uint32)
+def word_numbers(codes: np.ndarray, known: pa.StructArray) -> np.ndarray:
+    """A block's words by their numbers in the whole corpus, 0 for rare ones."""
     numbers = np.zeros(int(codes.max(initial=0)) + 1, np.uint32)
-    if known is not None:
-        numbers[known.field("code").to_numpy()] = known.field("id").to_numpy()
-    words = numbers[codes]
-    return np.append(words[(words > 0) | (np.append(0, words[:-1]) > 0)], np.uint32(0)), None
-
-
-def phrase_numbers(words: np.ndarray, shorter: np.ndarray, known: pa.StructArray | None, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Puts the numbers of frequent phrases of ``size`` words where they begin,
-    and leaves out the words in none of them."""
-    at, pairs = pairs_at(words, shorter, size)
-    phrases = np.zeros(len(words), np.uint32)
-    if known is not None:
-        every, ids = (np.frombuffer(b"".join(known.field(name).to_pylist()), kind) for name, kind in (("pairs", np.uint64), ("ids", np.uint32)))
-        order = np.argsort(every)
-        place = order[np.minimum(np.searchsorted(every, pairs, sorter=order), len(every) - 1)]
-        phrases[at] = np.where(every[place] == pairs, ids[place], 0)
-    used = reduce(np.logical_or, (np.append(np.zeros(k, bool), phrases[:len(phrases) - k] > 0) for k in range(size)))
-    keep = used | np.append(False, used[:-1])
-    return np.where(used, words, np.uint32(0))[keep], phrases[keep]
-
-
-def renumbered(state: DataFrame, known: DataFrame, size: int) -> DataFrame:
-    """Every block with the numbers of its words, or of its phrases of ``size``
-    words.  ``known`` has a list of numbered words or phrases for each block."""
+    numbers[joined(known, "codes", np.uint32)] = joined(known, "ids", np.uint32)
+    return numbers[codes]
+
+
+def phrase_numbers(shorter: np.ndarray, known: pa.StructArray, bits: int) -> np.ndarray:
+    """The numbers of frequent phrases where they begin, 0 elsewhere."""
+    at, pairs = pairs_at(shorter, bits)
+    every, ids = joined(known, "pairs", np.uint64), joined(known, "ids", np.uint32)
+    order = np.argsort(every)
+    place = order[np.minimum(np.searchsorted(every, pairs, sorter=order), len(every) - 1)]
+    phrases = np.zeros(len(shorter), np.uint32)
+    phrases[at] = np.where(every[place] == pairs, ids[place], 0)
+    return phrases
+
+
+def renumbered(state: DataFrame, lists: DataFrame, number: Callable[[np.ndarray, pa.StructArray], np.ndarray]) -> DataFrame:
+    """Every block with the numbers that ``number`` gives its words or phrases,
+    and one 0 for each gap; blocks without any are left out.  ``lists`` has
+    the numbered ones of each block; they grow with the corpus, so they are
+    never broadcast."""
+    before, key = state.columns[1], "codes" if "codes" in lists.columns else "pairs"
 
     def renumber(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i] for name in batch.schema.names}
-                own = row.pop("known").values
-                row = {name: value.as_py() for name, value in row.items()}
-                words, phrases = word_numbers(row["codes"], own) if size == 1 else phrase_numbers(*numbers_of(row), own, size)
-                yield pa.RecordBatch.from_arrays([pa.array([row["block"]]), pa.array([words.tobytes()]), pa.array([None if phrases is None else phrases.tobytes()], pa.binary())],
-                                                 ["block", "words", "phrases"])
+                phrases = number(np.frombuffer(batch.column(before)[i].as_py(), np.uint32), batch.column("known")[i].values)
+                phrases = np.append(phrases[(phrases > 0) | (np.append(0, phrases[:-1]) > 0)], np.uint32(0))
+                yield pa.RecordBatch.from_arrays([batch.column("block").slice(i, 1), pa.array([phrases.tobytes()])], ["block", "phrases"])
 
-    return state.join(known, "block", "left").mapInArrow(renumber, "block long, words binary, phrases binary")
+    known = lists.where("block is not null").groupBy("block").agg(F.collect_list(F.struct(key, "ids")).alias("known"))
+    return state.join(known.hint("merge"), "block").mapInArrow(renumber, "block long, phrases binary")
 
 
-def pair_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pair_rows(merged: DataFrame, bits: int) -> DataFrame:
     """Counted pairs as rows: the permutation undone."""
-    for row in (r for batch in batches for r in batch.to_pylist()):
-        pairs = unmix(np.frombuffer(row["pairs"], np.uint64))
-        columns = [np.frombuffer(row["ids"], np.uint32), pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF), np.frombuffer(row["times"], np.int64)]
-        yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["id", "before", "last", "n"])
+    half = np.uint64(bits // 2)
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            pairs = unmix(np.frombuffer(row["pairs"], np.uint64), bits)
+            columns = [np.frombuffer(row["ids"], np.uint32), pairs >> half, pairs & np.uint64((1 << bits // 2) - 1), np.frombuffer(row["times"], np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["id", "before", "last", "n"])
+
+    return merged.where("block is null").mapInArrow(rows, "id long, before long, last long, n long")
 
 
 def frequent_phrases(df: DataFrame, text: str = "text", lang: str = "lang", least: int = 100, longest: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -223,26 +246,23 @@ def frequent_phrases(df: DataFrame, text: str = "text", lang: str = "lang", leas
     words per language (lang, total).  Overlapping occurrences count."""
     encoded = stored(numbered_words(df, text, lang), "numbered-words")
     entries = encoded.where("word is not null")
-    totals = stored(entries.groupBy("lang").agg(F.sum("n").alias("total")), "word-totals")
-    ranges = (totals.agg(F.sum("total")).first()[0] or 0) // RANGE_WORDS + 1
-    words = dense_numbers(entries.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "frequent-words")
-    level = words.select("id", "lang", F.col("word").alias("phrase"), "n")
+    totals = stored(entries.groupBy("lang").agg(F.sum("n").alias("total"), F.count("*").alias("entries")), "word-totals")
+    ranges = 4 * (totals.agg(F.sum("entries")).first()[0] or 0) // RANGE_WORDS + 1  # spelt words take more memory than numbers
+    merged = stored(number_words(entries, least, ranges), "frequent-words")
+    level = merged.where("block is null").select("id", "lang", F.col("word").alias("phrase"), "word", "n")
     found = [level.withColumn("size", F.lit(1))]
-
-    numbers = entries.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("known"))
-    codes = encoded.where("codes is not null").select("block", "codes")
-    state = stored(renumbered(codes, numbers, 1), "word-numbers")
+    state, number = encoded.where("codes is not null").select("block", "codes"), word_numbers
     for size in range(2, longest + 1):
-        merged = stored(merge_filters(count_pairs(state, size, ranges), least, ranges), "phrase-counts")
-        pairs = merged.where("block is null").mapInArrow(pair_rows, "id long, before long, last long, n long")
+        state = stored(renumbered(state, merged, number), "phrase-numbers")
+        times, highest = level.agg(F.sum("n"), F.max("id")).first()
+        ranges, bits = (times or 0) // RANGE_WORDS + 1, 2 * max(12, (highest or 0).bit_length())
+        merged, number = stored(merge_filters(count_pairs(state, bits, ranges), least, bits, ranges), "phrase-counts"), partial(phrase_numbers, bits=bits)
         first = level.select(F.col("id").alias("before"), "lang", F.col("phrase").alias("_first"))
-        end = words.select(F.col("id").alias("last"), "word")
-        level = stored(pairs.join(first, "before").join(end, "last").select("id", "lang", F.concat_ws(" ", "_first", "word").alias("phrase"), "n"), "phrases")
+        end = level.select(F.col("id").alias("last"), "word")
+        pairs = pair_rows(merged, bits).join(first, "before").join(end, "last")
+        level = stored(pairs.select("id", "lang", F.concat_ws(" ", "_first", "word").alias("phrase"), "word", "n"), "phrases")
         found.append(level.withColumn("size", F.lit(size)))
-        if size < longest:
-            known = merged.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("pairs", "ids")).alias("known"))
-            state = stored(renumbered(state, known, size), "phrase-numbers")
-    return reduce(DataFrame.unionByName, found).select("lang", "phrase", "size", "n"), totals
+    return reduce(DataFrame.unionByName, found).select("lang", "phrase", "size", "n"), totals.select("lang", "total")
 
 
 def part(first: Column | int, size: Column | int) -> Column:

@@ -12,7 +12,6 @@ import numpy as np
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _UNMIX = np.uint64(pow(int(_MIX), -1, 1 << 64))
-_HALF = np.uint64(32)
 
 
 def byte_classes(separators: str) -> np.ndarray:
@@ -29,18 +28,24 @@ SPACED = byte_classes(" \t\n\v\f\r")
 ALNUM = byte_classes("".join(chr(c) for c in range(128) if not chr(c).isalnum()))
 
 
-def mix(x: np.ndarray) -> np.ndarray:
-    """Spread every bit of 64-bit values over all of them (a bijection)."""
-    x = (x ^ (x >> _HALF)) * _MIX
-    x = (x ^ (x >> _HALF)) * _MIX
-    return x ^ (x >> _HALF)
+def _permuted(x: np.ndarray, factor: np.uint64, bits: int) -> np.ndarray:
+    half = np.uint64(bits // 2)
+    for _ in range(2):
+        x = (x ^ (x >> half)) * factor
+        if bits < 64:
+            x &= np.uint64((1 << bits) - 1)
+    return x ^ (x >> half)
 
 
-def unmix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray, bits: int = 64) -> np.ndarray:
+    """Spread every bit of values of ``bits`` bits (an even number) over all of
+    them (a bijection)."""
+    return _permuted(x, _MIX, bits)
+
+
+def unmix(x: np.ndarray, bits: int = 64) -> np.ndarray:
     """Undo ``mix``."""
-    x = (x ^ (x >> _HALF)) * _UNMIX
-    x = (x ^ (x >> _HALF)) * _UNMIX
-    return x ^ (x >> _HALF)
+    return _permuted(x, _UNMIX, bits)
 
 
 def hash_words(texts: list[bytes], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

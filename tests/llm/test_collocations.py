@@ -84,3 +84,35 @@ def test_filters_lose_nothing():
         again = collocations.from_filter(*collocations.to_filter(pairs[part], times[part]))
         assert (again[0] == pairs[part]).all() and (again[1] == times[part]).all()
     assert (unmix(mix(pairs)) == pairs).all()
+
+
+@pytest.mark.parametrize("bits", [24, 34, 40, 64])
+def test_pairs_of_small_numbers_take_few_bytes(bits):
+    pairs = np.unique(np.random.default_rng(bits).integers(0, 1 << bits, 3000, np.uint64))
+    permuted = np.sort(mix(pairs, bits))
+    assert (np.sort(unmix(permuted, bits)) == pairs).all() and int(permuted.max()) < 1 << bits
+    stored = collocations.to_filter(permuted, np.ones(len(pairs), np.int64), bits)
+    assert len(stored[1]) == len(pairs) * {24: 1, 34: 3, 40: 3, 64: 6}[bits]
+    assert (collocations.from_filter(*stored, bits)[0] == permuted).all()
+
+
+def test_frequent_words_are_listed_once_for_each_block_and_range(spark):
+    words = [(block, lang, f"w{i}", i + 1, 1 + i % 3) for block in range(5) for lang in ("en", "fr") for i in range(block, 40)]
+    entries = spark.createDataFrame(words, "block long, lang string, word string, code long, n long")
+    times = Counter()
+    for _, lang, word, _, n in words:
+        times[lang, word] += n
+    rows = collocations.number_words(entries, 9, 3).collect()
+    found = {(r["lang"], r["word"]): r for r in rows if r["block"] is None}
+    assert {key: r["n"] for key, r in found.items()} == {key: n for key, n in times.items() if n >= 9}
+    lists = [r for r in rows if r["block"] is not None]
+    assert len({r["id"] for r in found.values()}) == len(found) and len(lists) <= 5 * 3
+    listed = [(r["block"], int(code), int(i)) for r in lists for code, i in zip(np.frombuffer(r["codes"], np.uint32), np.frombuffer(r["ids"], np.uint32), strict=True)]
+    assert sorted(listed) == sorted((block, code, found[lang, word]["id"]) for block, lang, word, code, _ in words if (lang, word) in found)
+
+
+def test_lists_of_blocks_are_never_broadcast(spark):
+    state = spark.createDataFrame([(1, b"")], "block long, codes binary")
+    lists = spark.createDataFrame([(1, b"", b"")], "block long, codes binary, ids binary")
+    plan = collocations.renumbered(state, lists, collocations.word_numbers)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
